@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from kontor.session import new_output_path
 
@@ -71,6 +72,15 @@ def write_report_by_sheet(
     )
 
 
-def read_report_by_sheet(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a per-sheet output back; the sheet comes back as a column."""
-    return spark.read.format(fmt).load(path)
+def read_report_by_sheet(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None
+) -> DataFrame:
+    """Read a per-sheet output back; the sheet comes back as a column.
+
+    Pass the schema (sheet column included) so sheet names are not re-typed
+    from folder names and an output with no sheets still reads as empty.
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
