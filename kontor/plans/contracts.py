@@ -62,3 +62,17 @@ cust AS (SELECT DISTINCT company, customer_i_d, customer_since, x_xbestandskunde
 SELECT rd.*, cust.customer_since, cust.x_xbestandskunde_seit
 FROM rd LEFT JOIN cust ON cust.company = rd.firma_vertrag AND cust.customer_i_d = rd.kunde
 """
+
+
+def latest_contracts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest-version table built by merging the contracts year by year
+    (by year of validity start, oldest first)."""
+    from kontor.session import new_output_path
+    from kontor.streaming.contracts import run_contract_merge
+
+    work = new_output_path(spark, "latest_contracts_merge")
+    return run_contract_merge(spark, union_contract_shards(spark, tables_dir), work)
+
+
+# DuckDB: the merged target equals the latest contracts without the rank.
+LATEST_CONTRACTS_MERGE_SQL = f"SELECT {_CONTRACT_COLS} FROM ({LATEST_CONTRACTS_SQL})"

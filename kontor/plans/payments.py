@@ -95,3 +95,18 @@ FROM (SELECT pur_inv_doc_date, {_FLAGS_SQL} FROM pa_export
 GROUP BY pur_inv_doc_date
 HAVING COUNT(e) > 0
 """
+
+
+def payment_rates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rates over the whole ledger kept by a stream over the ledger
+    files; runs until every file present is processed, then returns the
+    current rates."""
+    from kontor.session import new_output_path
+    from kontor.streaming.payments import current_payment_rates, start_payment_rates_stream
+
+    work = new_output_path(spark, "payment_rates_stream")
+    query = start_payment_rates_stream(
+        spark, tables_dir, work, LEDGER_START, LEDGER_END, file_glob="pa_export.parquet"
+    )
+    query.awaitTermination()
+    return current_payment_rates(spark, work)
