@@ -63,20 +63,24 @@ def neighbour_triples(
 ) -> DataFrame:
     """One row per interior month of each revenue row with its previous,
     actual and next values, read from adjacent cells of the row."""
-    values = [parse_revenue_cell(name) for name in period_cols]
+    # Parse every cell once; each parsed value then feeds up to three triples.
+    parsed = wide.select(
+        *id_cols,
+        *[parse_revenue_cell(name).alias(f"_v{i}") for i, name in enumerate(period_cols)],
+    )
     triples = F.array(
         *[
             F.struct(
                 F.lit(i + 1).alias("pos"),
                 F.lit(period_cols[i]).alias("bp"),
-                values[i - 1].alias("previous"),
-                values[i].alias("actual"),
-                values[i + 1].alias("next"),
+                F.col(f"_v{i - 1}").alias("previous"),
+                F.col(f"_v{i}").alias("actual"),
+                F.col(f"_v{i + 1}").alias("next"),
             )
             for i in range(1, len(period_cols) - 1)
         ]
     )
-    return wide.select(*id_cols, F.inline(triples))
+    return parsed.select(*id_cols, F.inline(triples))
 
 
 def flag_triples(triples: DataFrame, tolerance: float = 0.02) -> DataFrame:
