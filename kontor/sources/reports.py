@@ -60,11 +60,13 @@ def write_report_by_sheet(
 ) -> None:
     """Write one output per sheet below ``path`` (``<path>/<sheet_col>=<name>``).
 
-    A sheet without rows writes nothing. Rows are clustered by sheet before
-    the write so each sheet lands in few files.
+    A sheet without rows writes nothing. Rows are sorted by sheet inside each
+    task, not shuffled by sheet: with a handful of sheets a shuffle would send
+    a whole sheet (possibly a large share of all rows) to one task. Each task
+    writes at most one file per sheet.
     """
     (
-        df.repartition(sheet_col)
+        df.sortWithinPartitions(sheet_col)
         .write.format(fmt)
         .mode("errorifexists")
         .partitionBy(sheet_col)
