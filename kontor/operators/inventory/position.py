@@ -132,18 +132,20 @@ def history_months(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def stock_position(
-    snapshots: DataFrame, periodic: DataFrame, months: DataFrame | None = None
-) -> DataFrame:
+def stock_position(snapshots: DataFrame, periodic: DataFrame) -> DataFrame:
     """Per item and attributes: latest order status and date, mean lead time
     and deviation, latest stock, value, price, safety stock and delivery cost,
-    historic monthly use (usage / mean history months), posting count, the
-    periodic figures and the largest order multiple and minimum quantity.
+    historic monthly use (usage / history months of the part id), posting
+    count, the periodic figures and the largest order multiple and minimum
+    quantity.
 
     A tie on the latest order date goes to the highest movement id.
+
+    The history length of a part id spans all its items (every company and
+    area). It is taken from the first and last movement time of each item,
+    reduced per part id after the item aggregate, so the movement snapshots
+    are scanned once and no task ever holds all movements of one part.
     """
-    months = months if months is not None else history_months(snapshots)
-    with_months = snapshots.join(months.select("part_i_d", "number_of_months"), "part_i_d", "left")
     per = periodic.select(
         "company",
         "part_i_d",
@@ -153,7 +155,7 @@ def stock_position(
         "number_of_movements_postings_periodic",
         "avg_stock_periodic",
     )
-    joined = with_months.join(per, ["company", "part_i_d", "mvmt_m_r_p_area"], "left")
+    joined = snapshots.join(per, ["company", "part_i_d", "mvmt_m_r_p_area"], "left")
     order_key = F.struct(
         "last_order_date", "mvmt_object_i_d", "mvmt_creation_date_time", "avg_lead_days", "stddev_lead_days"
     )
@@ -164,11 +166,16 @@ def stock_position(
     agg = joined.groupBy(*ITEM_ATTRIBUTES).agg(
         F.max_by("pur_order_doc_open", order_key).alias("pur_order_doc_open"),
         F.max("last_order_date").alias("last_order_date"),
-        F.avg("avg_lead_days").alias("avg_general_replenishment_time"),
-        F.avg("stddev_lead_days").alias("stddev_repl_time"),
+        # The lead times are already rounded (0 and 2 places); averaged as
+        # decimals the result does not depend on the order of summation.
+        F.avg(F.col("avg_lead_days").cast("decimal(30,10)")).cast("double").alias(
+            "avg_general_replenishment_time"
+        ),
+        F.avg(F.col("stddev_lead_days").cast("decimal(30,10)")).cast("double").alias("stddev_repl_time"),
         F.max_by(latest, id_key).alias("_l"),
         F.sum("part_consumption").alias("_consumption"),
-        F.avg("number_of_months").alias("_months"),
+        F.min("mvmt_creation_date_time").alias("_first"),
+        F.max("mvmt_creation_date_time").alias("_last"),
         F.count("mvmt_usage").alias("number_of_consumption_postings"),
         F.min("min_period_date").alias("min_period_date"),
         F.min("consumption_periodic").alias("consumption_periodic"),
@@ -177,8 +184,14 @@ def stock_position(
         F.max("part_supp_order_multiple").alias("part_supp_order_multiple"),
         F.max("part_supp_min_order_qty").alias("part_supp_min_order_qty"),
     )
+    months = (
+        agg.groupBy("part_i_d")
+        .agg(F.min("_first").alias("_f"), F.max("_last").alias("_t"))
+        .select("part_i_d", whole_months_between("_f", "_t").alias("_months"))
+    )
+    with_months = agg.join(months, "part_i_d", "left")
     per_month = F.when(F.col("_months") != 0, F.col("_consumption").cast("double") / F.col("_months"))
-    return agg.select(
+    return with_months.select(
         *ITEM_ATTRIBUTES,
         "pur_order_doc_open",
         "last_order_date",

@@ -3,6 +3,7 @@ savings report and the comparison with the part master."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -119,16 +120,31 @@ def stock_stages(
     forecast: DataFrame,
     validation: DataFrame,
     params: StockParams = DEFAULT_PARAMS,
+    store: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> StockStages:
-    """Build every stage of the stock model up to the policy inputs."""
+    """Build every stage of the stock model up to the policy inputs.
+
+    ``store(df, name)`` materializes a stage and returns it read back (for
+    example :func:`kontor.sources.reports.write_table`). It is applied to the
+    two per-item stages that several later stages read: the lead-time
+    statistics and the stock position. Each is then computed once per run,
+    and a retry after a lost executor restarts from the stored table instead
+    of from the ledger. Without ``store`` the whole model stays one lazy plan.
+    """
+    keep = store or (lambda df, name: df)
     moves = demand.prepare_movements(ledger, demand.order_constraints(part_supplier))
     fc = demand.forecast_demand(forecast, validation, params)
     default_area = demand.default_planning_area(moves)
-    stats = demand.lead_time_stats(demand.lead_time_observations(moves, default_area))
+    stats = keep(
+        demand.lead_time_stats(demand.lead_time_observations(moves, default_area)),
+        "lead_time_stats",
+    )
     periodic = demand.periodic_consumption(moves, demand.lookback_start(stats, params))
     snaps = position.movement_snapshots(moves, stats)
     months = position.history_months(snaps)
-    pos = position.impute_delivery_costs(position.stock_position(snaps, periodic, months))
+    pos = position.impute_delivery_costs(
+        keep(position.stock_position(snaps, periodic), "stock_position")
+    )
     items = position.select_demand(pos, fc, params)
     return StockStages(moves, fc, stats, snaps, months, periodic, pos, items)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kontor.operators.inventory import demand, policy, position, reports
 from kontor.operators.inventory.params import DEFAULT_PARAMS
+from kontor.sources.reports import write_table
 from kontor.sources.tables import read_table
 
 # Company and part of the one-part drill-down report.
@@ -23,8 +24,11 @@ def _inputs(spark: SparkSession, tables_dir: str):
     )
 
 
-def _stages(spark: SparkSession, tables_dir: str) -> reports.StockStages:
-    return reports.stock_stages(*_inputs(spark, tables_dir), DEFAULT_PARAMS)
+def _stages(spark: SparkSession, tables_dir: str, stored: bool = True) -> reports.StockStages:
+    """The model's stages; with ``stored`` the per-item stages that the
+    policy and reports read several times are written once and read back."""
+    store = write_table if stored else None
+    return reports.stock_stages(*_inputs(spark, tables_dir), DEFAULT_PARAMS, store=store)
 
 
 def _movements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,28 +107,28 @@ def part_master_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movement_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item and movement: stock, price, value, usage and lead-time figures."""
-    return _stages(spark, tables_dir).snapshots
+    return _stages(spark, tables_dir, stored=False).snapshots
 
 
 def inventory_outstanding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days and cash of inventory outstanding per movement."""
-    return position.inventory_outstanding(_stages(spark, tables_dir).snapshots)
+    return position.inventory_outstanding(_stages(spark, tables_dir, stored=False).snapshots)
 
 
 def history_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole months between first and last surviving movement per part id."""
-    return _stages(spark, tables_dir).months
+    return _stages(spark, tables_dir, stored=False).months
 
 
 def periodic_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage, postings and mean stock per item since its look-back start."""
-    return _stages(spark, tables_dir).periodic
+    return _stages(spark, tables_dir, stored=False).periodic
 
 
 def stock_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest stock, value, price, order status, lead time and monthly use per item."""
-    st = _stages(spark, tables_dir)
-    return position.stock_position(st.snapshots, st.periodic, st.months)
+    st = _stages(spark, tables_dir, stored=False)
+    return position.stock_position(st.snapshots, st.periodic)
 
 
 def impute_delivery_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,30 +158,41 @@ def next_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_optimization_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full stock model with quantities rounded to the order multiple."""
-    return reports.stock_model(*_inputs(spark, tables_dir), DEFAULT_PARAMS, policy.MULTIPLE)
+    inputs = _inputs(spark, tables_dir)
+    return reports.stock_model(
+        *inputs, DEFAULT_PARAMS, policy.MULTIPLE, stages=_stages(spark, tables_dir)
+    )
 
 
 def stock_model_min_order_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full stock model with quantities rounded to the minimum order quantity."""
-    return reports.stock_model(*_inputs(spark, tables_dir), DEFAULT_PARAMS, policy.MIN_ORDER)
+    inputs = _inputs(spark, tables_dir)
+    return reports.stock_model(
+        *inputs, DEFAULT_PARAMS, policy.MIN_ORDER, stages=_stages(spark, tables_dir)
+    )
 
 
 def stock_savings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lead-time delta, multiple minus minimum quantity and potential savings."""
-    return reports.savings_report(*_inputs(spark, tables_dir), DEFAULT_PARAMS)
+    inputs = _inputs(spark, tables_dir)
+    return reports.savings_report(*inputs, DEFAULT_PARAMS, stages=_stages(spark, tables_dir))
 
 
 def master_data_delta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stock model compared with the part-master summary."""
     ledger, supp, fc, val = _inputs(spark, tables_dir)
-    model = reports.stock_model(ledger, supp, fc, val, DEFAULT_PARAMS)
+    model = reports.stock_model(
+        ledger, supp, fc, val, DEFAULT_PARAMS, stages=_stages(spark, tables_dir)
+    )
     return reports.master_data_delta_report(model, reports.part_master_summary(ledger, supp))
 
 
 def part_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The master-data delta report with product manager for one part."""
     ledger, supp, fc, val = _inputs(spark, tables_dir)
-    model = reports.stock_model(ledger, supp, fc, val, DEFAULT_PARAMS)
+    model = reports.stock_model(
+        ledger, supp, fc, val, DEFAULT_PARAMS, stages=_stages(spark, tables_dir)
+    )
     summary = reports.part_master_summary(ledger, supp, extra=("s_artikel_sb_produktmanager",))
     return reports.part_drilldown(model, summary, DRILLDOWN_COMPANY, DRILLDOWN_PART)
 
