@@ -150,3 +150,49 @@ def test_snapshot_days_outstanding_only_for_listed_types(spark):
     assert unlisted.where(F.col("cash_inventory_outstanding").isNotNull()).count() == 0
     assert snaps.where(F.col("last_stock_value").isNull() & F.col("unit_price").isNotNull()
                        & F.col("last_stock_amount").isNotNull()).count() == 0
+
+
+def test_missing_delivery_cost_takes_the_unrounded_mean_of_all_items(spark):
+    pos = spark.createDataFrame(
+        [("100", "A", 1.004), ("200", "B", 2.0), ("100", "C", None)],
+        "company string, part_i_d string, last_delivery_costs double",
+    )
+    got = {r["part_i_d"]: r["delivery_costs"] for r in position.impute_delivery_costs(pos).collect()}
+    assert got["A"] == pytest.approx(1.0)
+    assert got["B"] == pytest.approx(2.0)
+    assert got["C"] == pytest.approx(1.502)
+
+
+def test_demand_comes_from_the_secure_forecast_else_from_history(spark):
+    attrs = {c: None for c in position.ITEM_ATTRIBUTES}
+    base = dict(
+        attrs, pur_order_doc_open=None, last_order_date=None, last_unit_price=1.0, delivery_costs=1.0,
+        avg_general_replenishment_time=10.4, stddev_repl_time=1.005, last_stock_value=2.0,
+        last_stock_amount=3.25, last_safety_stock=1.0, number_of_consumption_postings=1,
+        consumption_per_month=12.34, min_period_date=None, consumption_periodic=1.0,
+        number_of_movements_postings_periodic=1, avg_stock_periodic=1.0,
+        part_supp_order_multiple=1.0, part_supp_min_order_qty=1.0,
+    )
+    schema = (
+        "company string, part_i_d string, mvmt_m_r_p_area string, part_group string, part_type int, "
+        "part_desc1 string, mvmt_m_r_p_group string, mvmt_m_r_p_group_desc string, "
+        "pur_order_doc_open boolean, last_order_date date, last_unit_price double, delivery_costs double, "
+        "avg_general_replenishment_time double, stddev_repl_time double, last_stock_value double, "
+        "last_stock_amount double, last_safety_stock double, number_of_consumption_postings bigint, "
+        "consumption_per_month double, min_period_date date, consumption_periodic double, "
+        "number_of_movements_postings_periodic bigint, avg_stock_periodic double, "
+        "part_supp_order_multiple double, part_supp_min_order_qty double"
+    )
+    rows = [dict(base, company="100", part_i_d="F"), dict(base, company="100", part_i_d="H")]
+    pos = spark.createDataFrame([tuple(r[c] for c in [f.split()[0] for f in schema.split(", ")]) for r in rows], schema)
+    fc = spark.createDataFrame(
+        [("100", "F", 99.96, 0.5)], "company string, part_i_d string, pred_consumption_per_month_secure double, r2_score double"
+    )
+    got = {r["part_i_d"]: r for r in position.select_demand(pos, fc).collect()}
+    assert got["F"]["consumption_per_month"] == pytest.approx(100.0)
+    assert got["F"]["som_base_indicator"] == "Zukunft"
+    assert got["H"]["consumption_per_month"] == pytest.approx(12.3)
+    assert got["H"]["som_base_indicator"] == "Vergangenheit"
+    assert got["H"]["stddev_replenishment_time"] == pytest.approx(1.01)
+    assert got["H"]["avg_general_replenishment_time"] == pytest.approx(10.0)
+    assert got["H"]["last_stock_amount"] == pytest.approx(3.3)

@@ -163,3 +163,54 @@ def test_within_source_pairs_are_unordered_and_unique(spark):
         F.least("left_id", "right_id").alias("left_id"), F.greatest("left_id", "right_id").alias("right_id")
     )
     assert flipped.subtract(out.select("left_id", "right_id")).count() == 0
+
+
+def test_harmonize_sources_tags_renames_and_warns(spark, caplog):
+    # Made-up party lists of two systems with different column names.
+    crm = spark.createDataFrame([("Alpha GmbH", "Weg 1", "X1")], "Name string, Strasse string, bvd string")
+    erp = spark.createDataFrame([("Beta AG", "Platz 2", 7)], "name string, address1 string, nace int")
+    with caplog.at_level("WARNING"):
+        out = er.harmonize_sources(
+            {"crm": crm, "erp": erp},
+            {"crm": {"Name": "name", "Strasse": "address1", "bvd": "registry_code"}},
+        )
+    assert "registry_code" in caplog.text and "nace" in caplog.text
+    rows = sorted(tuple(r) for r in out.select("source", "name", "address1", "registry_code", "nace").collect())
+    assert rows == [("crm", "Alpha GmbH", "Weg 1", "X1", None), ("erp", "Beta AG", "Platz 2", None, 7)]
+
+
+def test_combine_names_falls_back_to_a_name_column_in_any_case(spark):
+    df = spark.createDataFrame([("  Gamma  KG ",)], "NAME string")
+    assert er.combine_names(df).collect()[0]["full_name"] == "Gamma  KG"
+    parts = spark.createDataFrame([("Delta", None, "Süd")], "name string, name2 string, name3 string")
+    assert er.combine_names(parts).collect()[0]["full_name"] == "Delta Süd"
+
+
+def test_best_match_prefers_exact_on_a_tie_and_keeps_one_row_per_pair(spark):
+    cols = "left_id bigint, right_id bigint, reason string, name_score double, address_score double, total_score double"
+    exact = spark.createDataFrame([(1, 2, "bvd_code_exact", 1.0, 1.0, 1.0)], cols)
+    fuzzy = spark.createDataFrame(
+        [(1, 2, "fuzzy_name_address", 1.0, 1.0, 1.0), (1, 3, "fuzzy_name_address", 0.9, 0.8, 0.87),
+         (4, 3, "fuzzy_name_address", 0.95, 0.9, 0.935)],
+        cols,
+    )
+    got = {(r["left_id"], r["right_id"]): r["reason"] for r in er.best_match_per_pair(exact, fuzzy).collect()}
+    assert got == {(1, 2): "bvd_code_exact", (1, 3): "fuzzy_name_address", (4, 3): "fuzzy_name_address"}
+
+
+def test_enrich_matches_adds_both_sides(spark):
+    parties = er.prepare_parties(
+        spark.createDataFrame(
+            [(1, "crm", "Epsilon", None, None, "Ring 3", "R1"), (2, "erp", "EPSILON", None, None, None, "R1")],
+            "record_id bigint, source string, name string, name2 string, name3 string, "
+            "address1 string, registry_code string",
+        )
+    )
+    left = parties.where("source = 'crm'")
+    right = parties.where("source = 'erp'")
+    pairs = er.exact_id_matches(left, right)
+    row = er.enrich_matches(pairs, parties).collect()[0]
+    assert (row["left_source"], row["left_name"], row["right_source"], row["right_name"]) == (
+        "crm", "Epsilon", "erp", "EPSILON")
+    assert row["left_address1"] == "Ring 3" and row["right_address1"] is None
+    assert row["total_score"] == 1.0
