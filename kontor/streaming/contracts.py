@@ -3,8 +3,7 @@
 Contract rows arrive in batches. Each batch is merged into a target keyed by
 (company, customer): a group's rows are replaced when the batch brings a
 higher version, joined when it brings the same version, and left alone when
-lower; a NULL version ranks below every number. Only the groups a batch
-touches are recomputed; the others pass through.
+lower; a NULL version ranks below every number.
 
 Every merged version of the target is written to its own folder in the work
 folder and then recorded in a commit log. A restart reads the log, resumes
@@ -19,40 +18,41 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.operators.contracts import GROUP, latest_contracts
+from kontor.operators.contracts import latest_contracts
 
 
-def _same_group(a: str, b: str) -> Column:
-    return F.col(f"{a}.{GROUP[0]}").eqNullSafe(F.col(f"{b}.{GROUP[0]}")) & F.col(
-        f"{a}.{GROUP[1]}"
-    ).eqNullSafe(F.col(f"{b}.{GROUP[1]}"))
+def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge one batch of contract rows into the latest-version target.
 
+    The target holds only the top-version rows of each group, so the merged
+    target is the top-version rows of target and batch together: a higher
+    version in the batch replaces the group's rows, an equal one joins them,
+    a lower one drops out, and untouched groups keep their rows. One partial
+    aggregate and one join, with no pass over the target per touched group.
+    """
+    rows = batch if target is None else target.unionByName(batch)
+    return latest_contracts(rows).drop("rownum")
 
-def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one batch of contract rows into the latest-version target."""
-    top = latest_contracts(batch).drop("rownum")
-    if target is None:
-        return top
-    touched = batch.select(*GROUP).distinct().alias("g")
-    t = target.alias("t")
-    untouched = t.join(touched, _same_group("t", "g"), "left_anti")
-    affected = t.join(touched, _same_group("t", "g"), "left_semi")
-    merged = latest_contracts(affected.unionByName(top)).drop("rownum")
-    return untouched.unionByName(merged)
+
+# Commit-log entry of the staged input (batch versions count from 0).
+STAGED = -1
 
 
-def _committed(spark: SparkSession, work_dir: str) -> tuple[int, str | None]:
-    """Index and folder of the last committed target version (-1 if none)."""
+def _commit_log(spark: SparkSession, work_dir: str) -> dict[int, str]:
+    """Committed entries of ``work_dir``: version -> folder (one small row each)."""
     try:
-        log = spark.read.schema("version long, path string").json(f"{work_dir}/commits")
-        last = log.orderBy(F.col("version").desc()).limit(1).collect()
+        rows = spark.read.schema("version long, path string").json(f"{work_dir}/commits").collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return -1, None
+            return {}
         raise
-    if not last:
-        return -1, None
-    return last[0]["version"], last[0]["path"]
+    return {r["version"]: r["path"] for r in rows}
+
+
+def _commit(spark: SparkSession, work_dir: str, version: int, path: str) -> None:
+    spark.createDataFrame([(version, path)], "version long, path string").write.mode("append").json(
+        f"{work_dir}/commits"
+    )
 
 
 def run_contract_merge(
@@ -67,20 +67,28 @@ def run_contract_merge(
 
     Batches are the distinct values of ``batch_key`` (default: year of
     ``gueltig_ab``), oldest first and NULL last, or reversed with
-    ``descending``. ``stop_after`` stops after that many batches (a planned
-    stop); calling again with the same ``work_dir`` resumes.
+    ``descending``. The input is staged once, partitioned by batch key, so
+    each batch reads only its own partition. ``stop_after`` stops after that
+    many batches (a planned stop); calling again with the same ``work_dir``
+    resumes from the staged input and the last committed version.
     Returns the current target.
     """
-    key = batch_key if batch_key is not None else F.year("gueltig_ab")
-    keyed = contracts.withColumn("_batch", key)
+    schema = contracts.schema
+    log = _commit_log(spark, work_dir)
+    staged_path = log.get(STAGED)
+    if staged_path is None:
+        key = batch_key if batch_key is not None else F.year("gueltig_ab")
+        staged_path = f"{work_dir}/staged/{uuid.uuid4().hex}"
+        contracts.withColumn("_batch", key).write.partitionBy("_batch").parquet(staged_path)
+        _commit(spark, work_dir, STAGED, staged_path)
+    staged = spark.read.parquet(staged_path)
     # The batch keys (years) are few; only they come to the driver.
-    keys = [r["_batch"] for r in keyed.select("_batch").distinct().collect()]
+    keys = [r["_batch"] for r in staged.select("_batch").distinct().collect()]
     known = sorted((k for k in keys if k is not None), reverse=descending)
     order = known + [None] * (None in keys)
 
-    version, path = _committed(spark, work_dir)
-    schema = contracts.schema
-    target = spark.read.schema(schema).parquet(path) if path else None
+    version = max((v for v in log if v != STAGED), default=-1)
+    target = spark.read.schema(schema).parquet(log[version]) if version >= 0 else None
     done = 0
     for i, k in enumerate(order):
         if i <= version:
@@ -88,13 +96,11 @@ def run_contract_merge(
         if stop_after is not None and done >= stop_after:
             break
         cond = F.col("_batch").isNull() if k is None else F.col("_batch") == k
-        batch = keyed.where(cond).drop("_batch")
+        batch = staged.where(cond).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         merged = merge_latest(target, batch)
         out = f"{work_dir}/versions/{i}-{uuid.uuid4().hex}"
         merged.select(*schema.names).write.mode("errorifexists").parquet(out)
-        spark.createDataFrame([(i, out)], "version long, path string").write.mode("append").json(
-            f"{work_dir}/commits"
-        )
+        _commit(spark, work_dir, i, out)
         target = spark.read.schema(schema).parquet(out)
         done += 1
     if target is None:
