@@ -76,3 +76,21 @@ def contracts_with_customers(contracts: DataFrame, ledger: DataFrame) -> DataFra
         F.col("p.customer_since"),
         F.col("p.x_xbestandskunde_seit"),
     )
+
+
+def customer_contract_value(contracts: DataFrame) -> DataFrame:
+    """Per company, customer and currency, over the latest contract versions:
+    the number of contract rows and of distinct contract numbers, the summed
+    annual value and the number of rows without an end date.
+
+    Currency codes are compared trimmed and in upper case, so ``'eur'`` and
+    ``'EUR'`` add up; a NULL currency is a group of its own.
+    """
+    latest = latest_contracts(contracts)
+    currency = F.upper(F.trim(F.col("waehrung")))
+    return latest.groupBy(*GROUP, currency.alias("currency")).agg(
+        F.count(F.lit(1)).alias("contract_rows"),
+        F.count_distinct("vertrag_nr").alias("contracts"),
+        F.sum("jahreswert").alias("annual_value"),
+        F.count(F.when(F.col("gueltig_bis").isNull(), F.lit(1))).alias("open_ended_rows"),
+    )

@@ -104,3 +104,32 @@ def monthly_payment_rates(rates: DataFrame) -> DataFrame:
     return payment_rate_rollup(
         rates, F.trunc(F.col(INVOICE), "month"), by_name="invoice_month"
     )
+
+
+SUPPLIER = "supplier_i_d"
+
+
+def supplier_payment_rates(
+    ledger: DataFrame, start: dt.date | str, end: dt.date | str
+) -> DataFrame:
+    """Per supplier and invoice month in ``[start, end]``: the shares of
+    invoices paid early, late and on time among those with a known payment,
+    the number of such invoices (``paid_rows``) and all rows (``_weight``).
+
+    Rows without a supplier form their own group. The aggregate is partial,
+    so a supplier holding a large share of the ledger adds one record per
+    task and month to the shuffle.
+    """
+    n = days_before_due()
+    early, late, on_time = _flags(n)
+    return (
+        ledger.where(F.col(INVOICE).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        .groupBy(F.col(SUPPLIER), F.trunc(F.col(INVOICE), "month").alias("invoice_month"))
+        .agg(
+            F.avg(early).alias("early_rate"),
+            F.avg(late).alias("late_rate"),
+            F.avg(on_time).alias("on_time_rate"),
+            F.count(n).alias("paid_rows"),
+            F.count(F.lit(1)).alias("_weight"),
+        )
+    )

@@ -64,6 +64,22 @@ FROM rd LEFT JOIN cust ON cust.company = rd.firma_vertrag AND cust.customer_i_d
 """
 
 
+def customer_contract_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual value and contract counts of each customer's latest contracts."""
+    return con.customer_contract_value(union_contract_shards(spark, tables_dir))
+
+
+# DuckDB: latest contracts summed per company, customer and currency.
+CUSTOMER_CONTRACT_VALUE_SQL = f"""
+SELECT firma_vertrag, kunde, upper(trim(waehrung)) AS currency,
+       COUNT(*)::BIGINT AS contract_rows, COUNT(DISTINCT vertrag_nr)::BIGINT AS contracts,
+       SUM(jahreswert)::DECIMAL(28,2) AS annual_value,
+       COUNT(*) FILTER (WHERE gueltig_bis IS NULL)::BIGINT AS open_ended_rows
+FROM ({LATEST_CONTRACTS_SQL})
+GROUP BY 1, 2, 3
+"""
+
+
 def latest_contracts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-version table built by merging the contracts year by year
     (by year of validity start, oldest first)."""

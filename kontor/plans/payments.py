@@ -43,6 +43,12 @@ def early_payment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(report, "early_payment_report")
 
 
+def supplier_payment_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly early/late/on-time shares per supplier over the whole ledger."""
+    ledger = read_table(spark, tables_dir, "pa_export")
+    return pay.supplier_payment_rates(ledger, LEDGER_START, LEDGER_END)
+
+
 _FLAGS_SQL = """
     CAST(date_diff('day', payment_last_pay_date, payment_netto_due_date) > 0 AS INT) AS e,
     CAST(date_diff('day', payment_last_pay_date, payment_netto_due_date) < 0 AS INT) AS l,
@@ -97,6 +103,17 @@ HAVING COUNT(e) > 0
 """
 
 
+# DuckDB: monthly shares per supplier over invoice dates 2021-01-01..2025-12-31.
+SUPPLIER_PAYMENT_RATES_SQL = f"""
+SELECT supplier_i_d, date_trunc('month', pur_inv_doc_date)::DATE AS invoice_month,
+       AVG(e)::DOUBLE AS early_rate, AVG(l)::DOUBLE AS late_rate, AVG(o)::DOUBLE AS on_time_rate,
+       COUNT(e)::BIGINT AS paid_rows, COUNT(*)::BIGINT AS _weight
+FROM (SELECT supplier_i_d, pur_inv_doc_date, {_FLAGS_SQL} FROM pa_export
+      WHERE pur_inv_doc_date BETWEEN DATE '2021-01-01' AND DATE '2025-12-31')
+GROUP BY 1, 2
+"""
+
+
 def payment_rates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rates over the whole ledger kept by a stream over the ledger
     files; runs until every file present is processed, then returns the

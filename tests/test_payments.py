@@ -12,6 +12,7 @@ CASES = [
     (jobs.payment_rates, jobs.PAYMENT_RATES_SQL),
     (jobs.payment_rate_rollup_monthly, jobs.PAYMENT_RATE_ROLLUP_MONTHLY_SQL),
     (jobs.early_payment_report, jobs.EARLY_PAYMENT_REPORT_SQL),
+    (jobs.supplier_payment_rates, jobs.SUPPLIER_PAYMENT_RATES_SQL),
 ]
 
 

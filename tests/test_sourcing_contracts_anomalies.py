@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ CASES = [
     (con_jobs.union_contract_shards, con_jobs.UNION_CONTRACT_SHARDS_SQL),
     (con_jobs.latest_contracts, con_jobs.LATEST_CONTRACTS_SQL),
     (con_jobs.contracts_with_customers, con_jobs.CONTRACTS_WITH_CUSTOMERS_SQL),
+    (con_jobs.customer_contract_value, con_jobs.CUSTOMER_CONTRACT_VALUE_SQL),
     (an_jobs.revenue_series, an_jobs.REVENUE_SERIES_SQL),
     (an_jobs.isolated_anomalies, an_jobs.ISOLATED_ANOMALIES_SQL),
     (an_jobs.revenue_anomaly_report, an_jobs.REVENUE_ANOMALY_REPORT_SQL),
@@ -131,3 +133,23 @@ def test_repeated_value_never_flagged(spark):
         .where((F.col("c.value") == F.col("n.value")) & F.col("f.is_anomaly"))
     )
     assert joined.count() == 0
+
+
+def test_contract_value_counts_only_latest_rows_and_merges_currency_case(spark):
+    schema = (
+        "firma_vertrag string, kunde string, x_index int, vertrag_nr string, "
+        "waehrung string, jahreswert decimal(18,2), gueltig_bis date"
+    )
+    rows = [
+        ("100", "K1", 1, "V1", "EUR", 100, None),  # an older version: not counted
+        ("100", "K1", 2, "V1", "EUR", 200, None),
+        ("100", "K1", 2, "V2", " eur", 50, dt.date(2025, 1, 1)),
+        ("100", "K1", 2, "V2", "CHF", 10, None),
+    ]
+    df = spark.createDataFrame(
+        [(a, b, c, d, e, Decimal(f), g) for a, b, c, d, e, f, g in rows], schema
+    )
+    got = {r["currency"]: r for r in con.customer_contract_value(df).collect()}
+    assert got["EUR"]["contract_rows"] == 2 and got["EUR"]["contracts"] == 2
+    assert float(got["EUR"]["annual_value"]) == 250.0 and got["EUR"]["open_ended_rows"] == 1
+    assert got["CHF"]["contract_rows"] == 1
