@@ -100,7 +100,9 @@ def movement_snapshots(movements: DataFrame, lead_stats: DataFrame) -> DataFrame
         F.col("_last.on_hand").alias("last_stock_amount"),
         F.col("_last.safety").alias("last_safety_stock"),
         "part_consumption",
-        F.when(listed, days_out.cast("decimal(38,2)")).alias("days_inventory_outstanding"),
+        F.when(listed, round_half_up(days_out, 2).cast("decimal(38,2)")).alias(
+            "days_inventory_outstanding"
+        ),
         F.when(listed, F.col("sum_cost").cast("decimal(38,2)")).alias("cash_inventory_outstanding"),
         "part_supp_order_multiple",
         "part_supp_min_order_qty",

@@ -314,3 +314,100 @@ FROM pa_export pe JOIN part_supplier s ON pe.company = s.company AND pe.part_i_d
 WHERE pe.part_i_d IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5, 6, 7
 """
+
+_ITEM_KEYS = (
+    "company, part_i_d, mvmt_m_r_p_area, part_group, part_type, part_desc1, "
+    "mvmt_m_r_p_group, mvmt_m_r_p_group_desc"
+)
+_SNAPSHOT_KEYS = f"{_ITEM_KEYS}, mvmt_object_i_d, mvmt_creation_date_time, avg_lead_days, stddev_lead_days"
+# Order of the lines of one movement, NULLs first, as in the Spark struct keys.
+_LINE_ORDER = (
+    "mvmt_object_i_d NULLS FIRST, mvmt_on_hand NULLS FIRST, "
+    "mvmt_average_costs_total_corp_cur NULLS FIRST, mvmt_m_l_m_safety_stock NULLS FIRST, "
+    "delivery_costs NULLS FIRST"
+)
+_LISTED_TYPES = "4, 6, 7, 9, 10, 11, 12, 13, 14, 15, 16, 17, 18, 19"
+
+# DuckDB: one row per item, movement and lead-time statistics, kept when
+# the movement's summed cost is positive.
+MOVEMENT_SNAPSHOTS_SQL = f"""
+WITH m AS (
+  SELECT p.*,
+         p.mvmt_average_costs_del_costs_fix + p.mvmt_average_costs_del_costs_var AS delivery_costs,
+         CASE WHEN CAST(p.mvmt_usage AS DOUBLE) <> 0
+              THEN CAST(p.mvmt_on_hand AS DOUBLE) / CAST(p.mvmt_usage AS DOUBLE) END
+           * CAST(p.mvmt_average_costs_total_corp_cur AS DOUBLE) AS dio_days_weighted,
+         coalesce(c.order_multiple, 1) AS order_multiple,
+         coalesce(c.min_order_qty, 1) AS min_order_qty
+  FROM pa_export p LEFT JOIN ({ORDER_CONSTRAINTS_SQL}) c
+    ON p.company = c.company AND p.part_i_d = c.part_i_d
+  WHERE p.part_i_d IS NOT NULL),
+s AS (SELECT company, part_i_d, area, avg_lead_days, stddev_lead_days FROM ({LEAD_TIME_STATS_SQL})),
+j AS (
+  SELECT m.*, s.avg_lead_days, s.stddev_lead_days
+  FROM m LEFT JOIN s
+    ON m.company = s.company AND m.part_i_d = s.part_i_d AND m.mvmt_m_r_p_area = s.area
+  WHERE m.mvmt_m_r_p_group IS NOT NULL),
+g AS (
+  SELECT {_SNAPSHOT_KEYS},
+         last(pur_order_doc_open ORDER BY pur_order_doc_date NULLS FIRST,
+              pur_order_doc_open NULLS FIRST) AS pur_order_doc_open,
+         max(pur_order_doc_date) AS last_order_date,
+         last(mvmt_average_costs_total_corp_cur ORDER BY {_LINE_ORDER}) AS cost_l,
+         last(mvmt_on_hand ORDER BY {_LINE_ORDER}) AS on_hand_l,
+         last(delivery_costs ORDER BY {_LINE_ORDER}) AS delivery_l,
+         last(mvmt_m_l_m_safety_stock ORDER BY {_LINE_ORDER}) AS safety_l,
+         first(mvmt_on_hand ORDER BY {_LINE_ORDER}) AS first_stock_amount,
+         max(mvmt_usage) AS mvmt_usage,
+         sum(mvmt_usage) AS part_consumption,
+         sum(dio_days_weighted) AS sum_dio,
+         sum(mvmt_average_costs_total_corp_cur) AS sum_cost,
+         max(order_multiple) AS part_supp_order_multiple,
+         max(min_order_qty) AS part_supp_min_order_qty
+  FROM j GROUP BY {_SNAPSHOT_KEYS})
+SELECT {_SNAPSHOT_KEYS}, pur_order_doc_open, last_order_date,
+       cost_l * on_hand_l AS last_stock_value, cost_l AS unit_price,
+       delivery_l AS last_delivery_costs, mvmt_usage, first_stock_amount,
+       on_hand_l AS last_stock_amount, safety_l AS last_safety_stock, part_consumption,
+       CASE WHEN part_type IN ({_LISTED_TYPES})
+            THEN CAST({_half_up('sum_dio / CAST(sum_cost AS DOUBLE)', 2)} AS DECIMAL(38,2)) END
+         AS days_inventory_outstanding,
+       CASE WHEN part_type IN ({_LISTED_TYPES})
+            THEN CAST(sum_cost AS DECIMAL(38,2)) END AS cash_inventory_outstanding,
+       part_supp_order_multiple, part_supp_min_order_qty
+FROM g WHERE sum_cost > 0
+"""
+
+# DuckDB: days and cash outstanding of the listed part types.
+INVENTORY_OUTSTANDING_SQL = f"""
+SELECT {_SNAPSHOT_KEYS}, days_inventory_outstanding, cash_inventory_outstanding
+FROM ({MOVEMENT_SNAPSHOTS_SQL}) WHERE part_type IN ({_LISTED_TYPES})
+"""
+
+# DuckDB: whole months between the first and last surviving movement per part id.
+HISTORY_MONTHS_SQL = f"""
+WITH t AS (
+  SELECT part_i_d, min(mvmt_creation_date_time) AS first_movement,
+         max(mvmt_creation_date_time) AS last_movement
+  FROM ({MOVEMENT_SNAPSHOTS_SQL}) GROUP BY part_i_d)
+SELECT part_i_d, first_movement, last_movement,
+       CAST((year(last_movement) - year(first_movement)) * 12
+            + month(last_movement) - month(first_movement)
+            - CASE WHEN day(last_movement) < day(first_movement) THEN 1 ELSE 0 END AS INT)
+         AS number_of_months
+FROM t
+"""
+
+# DuckDB: usage since the look-back start, per part and movement area; the
+# look-back rows of every area of the part apply.
+PERIODIC_CONSUMPTION_SQL = f"""
+SELECT p.company, p.part_i_d, p.mvmt_m_r_p_area, min(l.start_date) AS min_period_date,
+       sum(p.mvmt_usage) AS consumption_periodic,
+       count(p.mvmt_usage)::BIGINT AS number_of_movements_postings_periodic,
+       {_half_up('avg(p.mvmt_on_hand)', 0)} AS avg_stock_periodic
+FROM pa_export p JOIN ({LOOKBACK_START_SQL}) l
+  ON p.company = l.company AND p.part_i_d = l.part_i_d
+WHERE p.part_i_d IS NOT NULL AND p.mvmt_usage IS NOT NULL
+  AND l.start_date <= p.mvmt_creation_date_time
+GROUP BY 1, 2, 3
+"""

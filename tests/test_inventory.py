@@ -17,6 +17,10 @@ CASES = [
     (jobs.lookback_start, jobs.LOOKBACK_START_SQL),
     (jobs.part_attributes, jobs.PART_ATTRIBUTES_SQL),
     (jobs.part_master_summary, jobs.PART_MASTER_SUMMARY_SQL),
+    (jobs.movement_snapshots, jobs.MOVEMENT_SNAPSHOTS_SQL),
+    (jobs.inventory_outstanding, jobs.INVENTORY_OUTSTANDING_SQL),
+    (jobs.history_months, jobs.HISTORY_MONTHS_SQL),
+    (jobs.periodic_consumption, jobs.PERIODIC_CONSUMPTION_SQL),
 ]
 
 
