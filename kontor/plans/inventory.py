@@ -411,3 +411,94 @@ WHERE p.part_i_d IS NOT NULL AND p.mvmt_usage IS NOT NULL
   AND l.start_date <= p.mvmt_creation_date_time
 GROUP BY 1, 2, 3
 """
+
+_ORDER_KEY = (
+    "last_order_date NULLS FIRST, mvmt_object_i_d NULLS FIRST, mvmt_creation_date_time NULLS FIRST, "
+    "avg_lead_days NULLS FIRST, stddev_lead_days NULLS FIRST"
+)
+_ID_KEY = (
+    "mvmt_object_i_d NULLS FIRST, mvmt_creation_date_time NULLS FIRST, "
+    "avg_lead_days NULLS FIRST, stddev_lead_days NULLS FIRST"
+)
+
+# DuckDB: per item, the latest order status, stock and price, mean lead
+# times, monthly use over the part id's whole history and periodic figures.
+STOCK_POSITION_SQL = f"""
+WITH j AS (
+  SELECT s.*, p.min_period_date, p.consumption_periodic,
+         p.number_of_movements_postings_periodic, p.avg_stock_periodic
+  FROM ({MOVEMENT_SNAPSHOTS_SQL}) s LEFT JOIN ({PERIODIC_CONSUMPTION_SQL}) p
+    ON s.company = p.company AND s.part_i_d = p.part_i_d AND s.mvmt_m_r_p_area = p.mvmt_m_r_p_area),
+g AS (
+  SELECT {_ITEM_KEYS},
+         last(pur_order_doc_open ORDER BY {_ORDER_KEY}) AS pur_order_doc_open,
+         max(last_order_date) AS last_order_date,
+         avg(CAST(avg_lead_days AS DECIMAL(30,10)))::DOUBLE AS avg_general_replenishment_time,
+         avg(CAST(stddev_lead_days AS DECIMAL(30,10)))::DOUBLE AS stddev_repl_time,
+         last(last_stock_value ORDER BY {_ID_KEY}) AS last_stock_value,
+         last(last_safety_stock ORDER BY {_ID_KEY}) AS last_safety_stock,
+         last(last_stock_amount ORDER BY {_ID_KEY}) AS last_stock_amount,
+         last(unit_price ORDER BY {_ID_KEY}) AS last_unit_price,
+         last(last_delivery_costs ORDER BY {_ID_KEY}) AS last_delivery_costs,
+         sum(part_consumption) AS consumption,
+         min(mvmt_creation_date_time) AS first_t, max(mvmt_creation_date_time) AS last_t,
+         count(mvmt_usage)::BIGINT AS number_of_consumption_postings,
+         min(min_period_date) AS min_period_date,
+         min(consumption_periodic) AS consumption_periodic,
+         min(number_of_movements_postings_periodic) AS number_of_movements_postings_periodic,
+         min(avg_stock_periodic) AS avg_stock_periodic,
+         max(part_supp_order_multiple) AS part_supp_order_multiple,
+         max(part_supp_min_order_qty) AS part_supp_min_order_qty
+  FROM j GROUP BY {_ITEM_KEYS}),
+t AS (SELECT part_i_d, min(first_t) AS f, max(last_t) AS l FROM g GROUP BY part_i_d),
+mo AS (
+  SELECT part_i_d,
+         (year(l) - year(f)) * 12 + month(l) - month(f)
+           - CASE WHEN day(l) < day(f) THEN 1 ELSE 0 END AS months
+  FROM t)
+SELECT {_ITEM_KEYS}, pur_order_doc_open, last_order_date, avg_general_replenishment_time,
+       stddev_repl_time, last_stock_value, last_safety_stock, last_stock_amount, last_unit_price,
+       last_delivery_costs,
+       CASE WHEN mo.months <> 0 THEN CAST(consumption AS DOUBLE) / mo.months END AS consumption_per_month,
+       number_of_consumption_postings, min_period_date, consumption_periodic,
+       number_of_movements_postings_periodic, avg_stock_periodic,
+       part_supp_order_multiple, part_supp_min_order_qty
+FROM g LEFT JOIN mo USING (part_i_d)
+"""
+
+# DuckDB: the item's own delivery cost (2 places), else the mean over all items.
+IMPUTE_DELIVERY_COSTS_SQL = f"""
+WITH p AS ({STOCK_POSITION_SQL})
+SELECT {_ITEM_KEYS}, last_delivery_costs,
+       CASE WHEN last_delivery_costs IS NOT NULL THEN {_half_up('last_delivery_costs', 2)}
+            ELSE (SELECT avg(CAST(last_delivery_costs AS DOUBLE)) FROM p) END AS delivery_costs
+FROM p
+"""
+
+# DuckDB: the model's inputs per item, demand from the secure forecast or history.
+SELECT_DEMAND_SQL = f"""
+WITH p AS (
+  SELECT *, CASE WHEN last_delivery_costs IS NOT NULL THEN {_half_up('last_delivery_costs', 2)}
+                 ELSE (SELECT avg(CAST(last_delivery_costs AS DOUBLE)) FROM ({STOCK_POSITION_SQL})) END
+              AS delivery_costs
+  FROM ({STOCK_POSITION_SQL})),
+f AS (SELECT company, part_i_d, pred_consumption_per_month_secure, r2_score FROM ({FORECAST_DEMAND_SQL}))
+SELECT p.company, p.part_i_d, mvmt_m_r_p_area, part_group, part_type, part_desc1,
+       mvmt_m_r_p_group, mvmt_m_r_p_group_desc, pur_order_doc_open, last_order_date,
+       CAST(last_unit_price AS DOUBLE) AS last_unit_price, CAST(delivery_costs AS DOUBLE) AS delivery_costs,
+       {_half_up('avg_general_replenishment_time', 0)} AS avg_general_replenishment_time,
+       {_half_up('stddev_repl_time', 2)} AS stddev_replenishment_time,
+       {_half_up('last_stock_value', 2)} AS last_stock_value,
+       {_half_up('last_stock_amount', 1)} AS last_stock_amount,
+       {_half_up('last_safety_stock', 2)} AS last_safety_stock,
+       number_of_consumption_postings,
+       {_half_up('coalesce(f.pred_consumption_per_month_secure, p.consumption_per_month)', 1)}
+         AS consumption_per_month,
+       CASE WHEN f.r2_score IS NOT NULL THEN 'Zukunft' ELSE 'Vergangenheit' END AS som_base_indicator,
+       min_period_date, CAST(consumption_periodic AS DOUBLE) AS consumption_periodic,
+       number_of_movements_postings_periodic, CAST(avg_stock_periodic AS DOUBLE) AS avg_stock_periodic,
+       34.5 AS order_process_costs, 5 AS min_order_interval, 0.1 AS annual_return,
+       CAST(part_supp_order_multiple AS DOUBLE) AS part_supp_order_multiple,
+       CAST(part_supp_min_order_qty AS DOUBLE) AS part_supp_min_order_qty
+FROM p LEFT JOIN f ON p.company = f.company AND p.part_i_d = f.part_i_d
+"""

@@ -21,6 +21,9 @@ CASES = [
     (jobs.inventory_outstanding, jobs.INVENTORY_OUTSTANDING_SQL),
     (jobs.history_months, jobs.HISTORY_MONTHS_SQL),
     (jobs.periodic_consumption, jobs.PERIODIC_CONSUMPTION_SQL),
+    (jobs.stock_position, jobs.STOCK_POSITION_SQL),
+    (jobs.impute_delivery_costs, jobs.IMPUTE_DELIVERY_COSTS_SQL),
+    (jobs.select_demand, jobs.SELECT_DEMAND_SQL),
 ]
 
 
