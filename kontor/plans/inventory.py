@@ -502,3 +502,58 @@ SELECT p.company, p.part_i_d, mvmt_m_r_p_area, part_group, part_type, part_desc1
        CAST(part_supp_min_order_qty AS DOUBLE) AS part_supp_min_order_qty
 FROM p LEFT JOIN f ON p.company = f.company AND p.part_i_d = f.part_i_d
 """
+
+
+def _trunc(x: str) -> str:
+    return f"CAST(trunc({x}) AS BIGINT)"
+
+
+# DuckDB: the order policy with quantities rounded to the order multiple.
+ORDER_POLICY_MULTIPLE_SQL = f"""
+WITH i AS ({SELECT_DEMAND_SQL}),
+a AS (
+  SELECT *, consumption_per_month / 30.0 AS d,
+         (order_process_costs + delivery_costs) * consumption_per_month * 365
+           / NULLIF(30 * annual_return * last_unit_price, 0) AS rad
+  FROM i),
+b AS (SELECT *, CASE WHEN rad > 0 THEN {_half_up('sqrt(rad)', 0)} END AS opt_order_qty_som FROM a),
+c AS (
+  SELECT *, CASE WHEN opt_order_qty_som <= part_supp_order_multiple THEN part_supp_order_multiple
+                 WHEN opt_order_qty_som > part_supp_order_multiple
+                 THEN part_supp_order_multiple
+                      * (floor(opt_order_qty_som / NULLIF(part_supp_order_multiple, 0)) + 1) END AS q
+  FROM b),
+e AS (
+  SELECT *, {_half_up('q / NULLIF(d, 0)', 0)} AS ratio,
+         q + d * (3 * stddev_replenishment_time) + last_safety_stock AS target,
+         d * (avg_general_replenishment_time + 3 * stddev_replenishment_time) + last_safety_stock AS base,
+         last_unit_price + (order_process_costs + delivery_costs) / NULLIF(q, 0) AS unit_value
+  FROM c),
+f AS (
+  SELECT *, CASE WHEN min_order_interval < ratio THEN ratio
+                 ELSE CAST(min_order_interval AS DOUBLE) END AS order_interval,
+         {_half_up('(last_stock_amount - base) / NULLIF(d, 0)', 0)} AS t
+  FROM e)
+SELECT company, part_i_d, mvmt_m_r_p_area, part_group, part_type, part_desc1,
+       mvmt_m_r_p_group, mvmt_m_r_p_group_desc, pur_order_doc_open, last_order_date,
+       last_unit_price, delivery_costs, avg_general_replenishment_time, stddev_replenishment_time,
+       last_stock_value, last_stock_amount, last_safety_stock, number_of_consumption_postings,
+       consumption_per_month, som_base_indicator, min_period_date, consumption_periodic,
+       number_of_movements_postings_periodic, avg_stock_periodic, order_process_costs,
+       min_order_interval, annual_return, part_supp_order_multiple, part_supp_min_order_qty,
+       opt_order_qty_som, q AS opt_order_qty, order_interval,
+       {_half_up('target', 0)} AS recommended_min_stock_value,
+       {_half_up('(last_stock_amount - target) * unit_value', 2)} AS optimization_value,
+       {_half_up('(avg_stock_periodic - target) * unit_value', 2)} AS periodic_optimization_value,
+       {_half_up(f'''CASE WHEN avg_general_replenishment_time <= order_interval
+                 THEN base - {_trunc('avg_general_replenishment_time / NULLIF(order_interval, 0)')}
+                             * d * order_interval
+                 WHEN avg_general_replenishment_time > order_interval
+                 THEN base - {_trunc('avg_general_replenishment_time / NULLIF(q, 0) * d')} * q END''', 0)}
+         AS reporting_stock_level,
+       CASE WHEN t < 0 AND pur_order_doc_open THEN avg_general_replenishment_time ELSE t END
+         AS time_to_next_order,
+       {_half_up('order_interval + avg_general_replenishment_time + stddev_replenishment_time', 0)}
+         AS viewing_horizon
+FROM f
+"""

@@ -24,6 +24,7 @@ CASES = [
     (jobs.stock_position, jobs.STOCK_POSITION_SQL),
     (jobs.impute_delivery_costs, jobs.IMPUTE_DELIVERY_COSTS_SQL),
     (jobs.select_demand, jobs.SELECT_DEMAND_SQL),
+    (jobs.order_policy_multiple, jobs.ORDER_POLICY_MULTIPLE_SQL),
 ]
 
 
