@@ -508,26 +508,41 @@ def _trunc(x: str) -> str:
     return f"CAST(trunc({x}) AS BIGINT)"
 
 
-# DuckDB: the order policy with quantities rounded to the order multiple.
-ORDER_POLICY_MULTIPLE_SQL = f"""
+def _order_policy_sql(rounding: str) -> str:
+    """DuckDB: the order policy; ``rounding`` is ``multiple`` or ``min_order``."""
+    m, moq, eoq = "part_supp_order_multiple", "part_supp_min_order_qty", "opt_order_qty_som"
+    by_multiple = (
+        f"CASE WHEN {eoq} <= {m} THEN {m} "
+        f"WHEN {eoq} > {m} THEN {m} * (floor({eoq} / NULLIF({m}, 0)) + 1) END"
+    )
+    whole = f"{m} * {_trunc(f'{eoq} / NULLIF({m}, 0)')}"
+    by_min = (
+        f"CASE WHEN {eoq} <= {moq} THEN {moq} "
+        f"WHEN {eoq} > {moq} AND {eoq} > {whole} THEN {m} * ({_trunc(f'{eoq} / NULLIF({m}, 0)')} + 1) "
+        f"WHEN {eoq} > {moq} AND {eoq} <= {whole} THEN {whole} END"
+    )
+    if rounding == "multiple":
+        q, periodic_target, periodic_value = "q_multiple", "target", "unit_value"
+    else:
+        q = "q_min"
+        periodic_target = (
+            "q_multiple + consumption_periodic / 30.0 * (3 * stddev_replenishment_time) + last_safety_stock"
+        )
+        periodic_value = "last_unit_price + (order_process_costs + delivery_costs) / NULLIF(q_multiple, 0)"
+    return f"""
 WITH i AS ({SELECT_DEMAND_SQL}),
 a AS (
   SELECT *, consumption_per_month / 30.0 AS d,
          (order_process_costs + delivery_costs) * consumption_per_month * 365
            / NULLIF(30 * annual_return * last_unit_price, 0) AS rad
   FROM i),
-b AS (SELECT *, CASE WHEN rad > 0 THEN {_half_up('sqrt(rad)', 0)} END AS opt_order_qty_som FROM a),
-c AS (
-  SELECT *, CASE WHEN opt_order_qty_som <= part_supp_order_multiple THEN part_supp_order_multiple
-                 WHEN opt_order_qty_som > part_supp_order_multiple
-                 THEN part_supp_order_multiple
-                      * (floor(opt_order_qty_som / NULLIF(part_supp_order_multiple, 0)) + 1) END AS q
-  FROM b),
+b AS (SELECT *, CASE WHEN rad > 0 THEN {_half_up('sqrt(rad)', 0)} END AS {eoq} FROM a),
+c AS (SELECT *, {by_multiple} AS q_multiple, {by_min} AS q_min FROM b),
 e AS (
-  SELECT *, {_half_up('q / NULLIF(d, 0)', 0)} AS ratio,
-         q + d * (3 * stddev_replenishment_time) + last_safety_stock AS target,
+  SELECT *, {q} AS q, {_half_up(f'{q} / NULLIF(d, 0)', 0)} AS ratio,
+         {q} + d * (3 * stddev_replenishment_time) + last_safety_stock AS target,
          d * (avg_general_replenishment_time + 3 * stddev_replenishment_time) + last_safety_stock AS base,
-         last_unit_price + (order_process_costs + delivery_costs) / NULLIF(q, 0) AS unit_value
+         last_unit_price + (order_process_costs + delivery_costs) / NULLIF({q}, 0) AS unit_value
   FROM c),
 f AS (
   SELECT *, CASE WHEN min_order_interval < ratio THEN ratio
@@ -541,15 +556,16 @@ SELECT company, part_i_d, mvmt_m_r_p_area, part_group, part_type, part_desc1,
        consumption_per_month, som_base_indicator, min_period_date, consumption_periodic,
        number_of_movements_postings_periodic, avg_stock_periodic, order_process_costs,
        min_order_interval, annual_return, part_supp_order_multiple, part_supp_min_order_qty,
-       opt_order_qty_som, q AS opt_order_qty, order_interval,
+       {eoq}, q AS opt_order_qty, order_interval,
        {_half_up('target', 0)} AS recommended_min_stock_value,
        {_half_up('(last_stock_amount - target) * unit_value', 2)} AS optimization_value,
-       {_half_up('(avg_stock_periodic - target) * unit_value', 2)} AS periodic_optimization_value,
-       {_half_up(f'''CASE WHEN avg_general_replenishment_time <= order_interval
+       {_half_up(f'(avg_stock_periodic - ({periodic_target})) * ({periodic_value})', 2)}
+         AS periodic_optimization_value,
+       {_half_up(f"""CASE WHEN avg_general_replenishment_time <= order_interval
                  THEN base - {_trunc('avg_general_replenishment_time / NULLIF(order_interval, 0)')}
                              * d * order_interval
                  WHEN avg_general_replenishment_time > order_interval
-                 THEN base - {_trunc('avg_general_replenishment_time / NULLIF(q, 0) * d')} * q END''', 0)}
+                 THEN base - {_trunc('avg_general_replenishment_time / NULLIF(q, 0) * d')} * q END""", 0)}
          AS reporting_stock_level,
        CASE WHEN t < 0 AND pur_order_doc_open THEN avg_general_replenishment_time ELSE t END
          AS time_to_next_order,
@@ -557,3 +573,127 @@ SELECT company, part_i_d, mvmt_m_r_p_area, part_group, part_type, part_desc1,
          AS viewing_horizon
 FROM f
 """
+
+
+# DuckDB: the order policy with quantities rounded to the order multiple.
+ORDER_POLICY_MULTIPLE_SQL = _order_policy_sql("multiple")
+
+_POLICY_COLS = (
+    "mvmt_m_r_p_group, mvmt_m_r_p_group_desc, consumption_per_month, som_base_indicator, "
+    "min_period_date, consumption_periodic, number_of_movements_postings_periodic, "
+    "last_safety_stock, delivery_costs, order_process_costs, min_order_interval, order_interval, "
+    "last_unit_price, part_supp_order_multiple, part_supp_min_order_qty, "
+    "avg_general_replenishment_time, stddev_replenishment_time, last_stock_amount, opt_order_qty, "
+    "optimization_value, periodic_optimization_value, recommended_min_stock_value, "
+    "time_to_next_order, reporting_stock_level, viewing_horizon"
+)
+_ATTR_COLS = "part_desc1, part_group, part_group_desc, part_type, part_type_description, export_date_to"
+_SAVINGS_EXTRA_COLS = (
+    "part_desc2, part_selection, s_artikel_sb_produktmanager, part_replenishment_time, "
+    "mvmt_average_costs_total_corp_cur"
+)
+
+
+def _next_order_date_sql(rounding: str, extra: str = "") -> str:
+    """DuckDB: policy rows joined to the item attributes, next order date."""
+    attrs = f"{_ATTR_COLS}, {extra}" if extra else _ATTR_COLS
+    pol_cols = ", ".join(f"p.{c.strip()}" for c in _POLICY_COLS.split(","))
+    attr_cols = ", ".join(f"a.{c.strip()}" for c in attrs.split(","))
+    return f"""
+SELECT DISTINCT p.company, p.part_i_d, p.mvmt_m_r_p_area, {attr_cols}, {pol_cols},
+       a.export_date_to + CAST(CASE WHEN p.time_to_next_order IS NULL THEN NULL
+                                    ELSE least(p.time_to_next_order, 5000.0) END AS INTEGER)
+         AS next_order_date
+FROM ({_order_policy_sql(rounding)}) p
+JOIN (SELECT DISTINCT company, part_i_d, mvmt_m_r_p_area, {attrs}
+      FROM pa_export WHERE part_i_d IS NOT NULL AND part_desc1 IS NOT NULL) a
+  ON p.company = a.company AND p.part_i_d = a.part_i_d AND p.mvmt_m_r_p_area = a.mvmt_m_r_p_area
+"""
+
+
+# DuckDB: next order date per item with the order-multiple policy.
+NEXT_ORDER_DATE_SQL = _next_order_date_sql("multiple")
+
+
+def _date_text_sql(x: str) -> str:
+    return f"coalesce(strftime({x}, '%Y-%m-%d'), '')"
+
+
+def _stock_model_sql(rounding: str) -> str:
+    """DuckDB: the 34-column stock model."""
+    return f"""
+SELECT DISTINCT company, part_i_d, mvmt_m_r_p_area, part_desc1, part_group, part_group_desc,
+       part_type, part_type_description, mvmt_m_r_p_group, consumption_per_month,
+       som_base_indicator, min_period_date, consumption_periodic,
+       number_of_movements_postings_periodic, last_safety_stock, delivery_costs,
+       order_process_costs, min_order_interval, order_interval, last_unit_price,
+       part_supp_order_multiple, part_supp_min_order_qty, avg_general_replenishment_time,
+       stddev_replenishment_time, {_half_up('last_stock_amount', 0)} AS last_stock_amount,
+       recommended_min_stock_value, opt_order_qty,
+       CASE WHEN optimization_value < 0 THEN 0.0 ELSE optimization_value END AS optimization_value,
+       CASE WHEN periodic_optimization_value < 0 THEN 0.0 ELSE periodic_optimization_value END
+         AS periodic_optimization_value,
+       time_to_next_order, reporting_stock_level, viewing_horizon,
+       {_date_text_sql('next_order_date')} AS next_order_point_calc,
+       {_date_text_sql('CASE WHEN next_order_date < export_date_to THEN export_date_to ELSE next_order_date END')}
+         AS next_order_point
+FROM ({_next_order_date_sql(rounding)})
+"""
+
+
+# DuckDB: the stock model with quantities rounded to the order multiple.
+STOCK_OPTIMIZATION_MODEL_SQL = _stock_model_sql("multiple")
+
+# DuckDB: the stock model with quantities rounded to the minimum order quantity.
+STOCK_MODEL_MIN_ORDER_POLICY_SQL = _stock_model_sql("min_order")
+
+# DuckDB: lead-time delta, multiple minus minimum quantity and potential savings.
+STOCK_SAVINGS_REPORT_SQL = f"""
+SELECT company, part_i_d, part_type, part_selection, part_desc1, part_desc2, mvmt_m_r_p_group,
+       mvmt_m_r_p_group_desc, s_artikel_sb_produktmanager, part_replenishment_time,
+       avg_general_replenishment_time,
+       avg_general_replenishment_time - part_replenishment_time AS diff_replenishment_time,
+       part_supp_min_order_qty, part_supp_order_multiple,
+       part_supp_order_multiple - part_supp_min_order_qty AS diff_moq,
+       (part_supp_order_multiple - part_supp_min_order_qty)
+         * CAST(mvmt_average_costs_total_corp_cur AS DOUBLE) AS potential_savings
+FROM ({_next_order_date_sql("multiple", _SAVINGS_EXTRA_COLS)})
+"""
+
+
+def _delta_sql(extra: str = "") -> str:
+    """DuckDB: the stock model joined to the part-master summary on part."""
+    summary_keys = "company, part_i_d, part_type, part_selection, part_desc1, part_desc2"
+    keys = f"{summary_keys}, {extra}, part_replenishment_time" if extra else (
+        f"{summary_keys}, part_replenishment_time"
+    )
+    extra_sel = f"s.{extra}, " if extra else ""
+    return f"""
+WITH s AS (
+  SELECT p.*, q.part_supp_min_order_qty
+  FROM (SELECT {keys}, max(mvmt_m_r_p_group) AS mvmt_m_r_p_group,
+               max(mvmt_m_r_p_group_desc) AS mvmt_m_r_p_group_desc
+        FROM pa_export WHERE part_i_d IS NOT NULL GROUP BY ALL) p
+  JOIN (SELECT company, part_i_d, max(part_supp_min_order_qty) AS part_supp_min_order_qty
+        FROM part_supplier WHERE part_i_d IS NOT NULL GROUP BY ALL) q
+    ON p.company = q.company AND p.part_i_d = q.part_i_d)
+SELECT m.company, m.part_i_d, s.part_type, s.part_selection, s.part_desc1, s.part_desc2,
+       s.mvmt_m_r_p_group, s.mvmt_m_r_p_group_desc, {extra_sel}s.part_replenishment_time,
+       m.avg_general_replenishment_time,
+       m.avg_general_replenishment_time - s.part_replenishment_time AS delta_part_replenishment_time,
+       s.part_supp_min_order_qty, m.part_supp_order_multiple,
+       m.part_supp_order_multiple - CAST(s.part_supp_min_order_qty AS DOUBLE)
+         AS delta_part_supp_order_multiple,
+       m.optimization_value
+FROM ({STOCK_OPTIMIZATION_MODEL_SQL}) m JOIN s ON m.company = s.company AND m.part_i_d = s.part_i_d
+"""
+
+
+# DuckDB: the stock model compared with the part-master summary.
+MASTER_DATA_DELTA_REPORT_SQL = _delta_sql()
+
+# DuckDB: the delta report with product manager for company 100, part 9000001.
+PART_DRILLDOWN_SQL = (
+    f"SELECT * FROM ({_delta_sql('s_artikel_sb_produktmanager')}) "
+    f"WHERE company = '{DRILLDOWN_COMPANY}' AND part_i_d = '{DRILLDOWN_PART}'"
+)

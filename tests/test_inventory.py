@@ -25,6 +25,12 @@ CASES = [
     (jobs.impute_delivery_costs, jobs.IMPUTE_DELIVERY_COSTS_SQL),
     (jobs.select_demand, jobs.SELECT_DEMAND_SQL),
     (jobs.order_policy_multiple, jobs.ORDER_POLICY_MULTIPLE_SQL),
+    (jobs.next_order_date, jobs.NEXT_ORDER_DATE_SQL),
+    (jobs.stock_optimization_model, jobs.STOCK_OPTIMIZATION_MODEL_SQL),
+    (jobs.stock_model_min_order_policy, jobs.STOCK_MODEL_MIN_ORDER_POLICY_SQL),
+    (jobs.stock_savings_report, jobs.STOCK_SAVINGS_REPORT_SQL),
+    (jobs.master_data_delta_report, jobs.MASTER_DATA_DELTA_REPORT_SQL),
+    (jobs.part_drilldown, jobs.PART_DRILLDOWN_SQL),
 ]
 
 
