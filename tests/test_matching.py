@@ -17,6 +17,10 @@ CASES = [
     (jobs.party_blocking_keys, jobs.PARTY_BLOCKING_KEYS_SQL),
     (jobs.exact_registry_matches, jobs.EXACT_REGISTRY_MATCHES_SQL),
     (jobs.candidate_pairs, jobs.CANDIDATE_PAIRS_SQL),
+    (jobs.name_address_scores, jobs.NAME_ADDRESS_SCORES_SQL),
+    (jobs.fuzzy_matches, jobs.FUZZY_MATCHES_SQL),
+    (jobs.cross_source_duplicates, jobs.CROSS_SOURCE_DUPLICATES_SQL),
+    (jobs.within_source_duplicates, jobs.WITHIN_SOURCE_DUPLICATES_SQL),
 ]
 
 
