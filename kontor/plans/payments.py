@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kontor.operators import payments as pay
+from kontor.session import is_local_path, local_path, new_output_path
 from kontor.sources.reports import write_table
-from kontor.sources.tables import read_table
+from kontor.sources.tables import read_table, table_path
+from kontor.streaming.payments import current_payment_rates, start_payment_rates_stream
 
 # Invoice-date window of the daily report, both ends included.
 REPORT_START = dt.date(2022, 6, 11)
@@ -117,13 +120,20 @@ GROUP BY 1, 2
 def payment_rates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rates over the whole ledger kept by a stream over the ledger
     files; runs until every file present is processed, then returns the
-    current rates."""
-    from kontor.session import new_output_path
-    from kontor.streaming.payments import current_payment_rates, start_payment_rates_stream
-
+    current rates.
+
+    A ledger stored as a folder of files is streamed from that folder. A
+    ledger stored as one local file is streamed from its parent folder,
+    filtered to that file name, since a file stream reads folders.
+    """
+    path = table_path(tables_dir, "pa_export")
+    if is_local_path(path) and os.path.isfile(local_path(path)):
+        source, only = tables_dir, os.path.basename(local_path(path))
+    else:
+        source, only = path, None
     work = new_output_path(spark, "payment_rates_stream")
     query = start_payment_rates_stream(
-        spark, tables_dir, work, LEDGER_START, LEDGER_END, file_glob="pa_export.parquet"
+        spark, source, work, LEDGER_START, LEDGER_END, file_glob=only
     )
     query.awaitTermination()
     return current_payment_rates(spark, work)

@@ -125,3 +125,11 @@ def test_merge_rules_higher_replaces_equal_joins_lower_ignored(spark):
         ],
         key=key,
     )
+
+
+def test_stream_job_reads_a_ledger_stored_as_a_folder(spark, scratch):
+    ledger = read_table(spark, tables_dir("odd"), "pa_export")
+    ledger.repartition(3).write.parquet(os.path.join(scratch, "pa_export.parquet"))
+    got = payment_jobs.payment_rates_stream(spark, scratch)
+    expected = pay.payment_rates(ledger, START, END)
+    assert_same_rows(got.collect(), expected.select(*got.columns).collect(), got.columns, "folder")
