@@ -218,3 +218,25 @@ def test_enrich_matches_adds_both_sides(spark):
         "crm", "Epsilon", "erp", "EPSILON")
     assert row["left_address1"] == "Ring 3" and row["right_address1"] is None
     assert row["total_score"] == 1.0
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet=st.characters(codec="latin-1") | st.sampled_from("ẞİǅ€—‚"), max_size=30),
+                min_size=1, max_size=40))
+def test_normalization_is_idempotent(spark, texts):
+    from kontor.functions.text import normalize_text
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    once = df.select(normalize_text("t").alias("a"))
+    rows = once.select("a", normalize_text("a").alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in rows)
+
+
+def test_duplicates_do_not_depend_on_the_salting_bound(spark):
+    parties = spark.read.parquet(f"{tables_dir('sf0.01')}/party_records.parquet")
+    plain = er.find_duplicates(parties, bound=10**9).collect()
+    salted = er.find_duplicates(parties, bound=2).collect()
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, salted))
+    within_plain = er.find_duplicates_within(parties, bound=10**9).collect()
+    within_salted = er.find_duplicates_within(parties, bound=3).collect()
+    assert sorted(map(tuple, within_plain)) == sorted(map(tuple, within_salted))

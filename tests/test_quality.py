@@ -150,3 +150,17 @@ def _breaking_value(rule):
 )
 def test_each_field_rule_fires_on_a_breaking_value(spark, rule):
     assert rule.number in _fired_numbers(spark, {rule.column: _breaking_value(rule)})
+
+
+def test_status_is_ok_exactly_when_no_message_fired(spark):
+    from helpers import tables_dir
+    from kontor.plans import quality as quality_jobs
+
+    out = quality_jobs.customer_validation_status(spark, tables_dir("sf0.01"))
+    bad = out.where(
+        ((out.status == "ok") & (out.deficiency_message != ""))
+        | ((out.status == "check") & (out.deficiency_message == ""))
+        | ~out.status.isin("ok", "check")
+    )
+    assert bad.count() == 0
+    assert out.where(out.status == "check").count() > 0
