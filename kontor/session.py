@@ -52,8 +52,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The folder for tables the jobs write, read from ``spark.checkpoint.dir``.
 
     When the setting is absent on a local master (tests, a laptop), a new
-    temporary folder is created and registered as the session's checkpoint
-    folder. On any other master the setting is required.
+    temporary folder is created and made the context's checkpoint folder. On
+    any other master the setting is required.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if not configured:
@@ -65,10 +65,11 @@ def shared_work_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at shared storage before running jobs"
         )
+    # The setting itself is fixed once the context runs; the context's
+    # checkpoint folder is what later calls read back.
     local = tempfile.mkdtemp(prefix="kontor-work-")
-    spark.conf.set(CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:

@@ -15,9 +15,8 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        work = tempfile.mkdtemp(prefix="kontor-test-work-")
-        session.conf.set("spark.checkpoint.dir", work)
-        session.sparkContext.setCheckpointDir(work)
+        # No shared folder configured: use a fresh one for this test run.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kontor-test-work-"))
     yield session
     session.stop()
 
