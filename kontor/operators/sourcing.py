@@ -78,3 +78,61 @@ def single_source_report(
     parts = ledger.where(F.col("part_type") == part_type).select("part_i_d").distinct()
     probes = parts.select("part_i_d", day.alias("as_of"))
     return single_source_flag(probes, ledger).select("part_i_d", "part_is_single_sourced")
+
+
+def single_source_history(
+    ledger: DataFrame, part_type: int = 10, window_months: int = 12
+) -> DataFrame:
+    """Single-source flag of every part of ``part_type`` at each month end the
+    ledger's process dates cover, counting the distinct suppliers seen in
+    the window ``[as_of - window_months, as_of]`` (both ends included).
+
+    Unlike :func:`single_source_flag` the window has an upper bound, so the
+    flags form a history. Each distinct (part, supplier, date) is expanded
+    to the at most ``window_months + 1`` month ends whose window holds it (a
+    generator, not a join), and suppliers are counted per part and month
+    end. The month ends of each part come from a sequence between the
+    ledger's first and last process month (scalar subqueries), so no product
+    of two tables is planned. A NULL or blank part id gives NULL.
+    """
+    step = F.expr("INTERVAL 1 MONTH")
+    seen = (
+        ledger.where(
+            F.col("part_i_d").isNotNull()
+            & F.col("supplier_i_d").isNotNull()
+            & F.col("process_date").isNotNull()
+        )
+        .select("part_i_d", "supplier_i_d", "process_date")
+        .distinct()
+    )
+    months = F.sequence(
+        F.trunc("process_date", "month"),
+        F.trunc(F.add_months("process_date", window_months), "month"),
+        step,
+    )
+    active = (
+        seen.select("part_i_d", "supplier_i_d", "process_date", F.explode(months).alias("_m"))
+        .select("part_i_d", "supplier_i_d", "process_date", F.last_day("_m").alias("as_of"))
+        .where(F.add_months("as_of", -window_months) <= F.col("process_date"))
+        .select("part_i_d", "supplier_i_d", "as_of")
+        .distinct()
+    )
+    counts = active.groupBy("part_i_d", "as_of").agg(F.count("supplier_i_d").alias("n"))
+
+    dates = ledger.where(F.col("process_date").isNotNull())
+    first = dates.select(F.min(F.trunc("process_date", "month"))).scalar()
+    last = dates.select(F.max(F.trunc("process_date", "month"))).scalar()
+    parts = ledger.where(F.col("part_type") == part_type).select("part_i_d").distinct()
+    probes = parts.select("part_i_d", F.explode(F.sequence(first, last, step)).alias("_m")).select(
+        "part_i_d", F.last_day("_m").alias("as_of")
+    )
+    joined = probes.join(counts, ["part_i_d", "as_of"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    blank = F.col("part_i_d").isNull() | F.col("part_i_d").rlike(r"^\s*$")
+    flag = (
+        F.when(blank | (n == 0), F.lit(None).cast("boolean"))
+        .when(n == 1, F.lit(True))
+        .otherwise(F.lit(False))
+    )
+    return joined.select("part_i_d", "as_of", n.cast("long").alias("supplier_count"),
+                         flag.alias("part_is_single_sourced"))

@@ -30,6 +30,36 @@ def single_source_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(report, "single_source_report")
 
 
+def single_source_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly single-source history of the purchased parts (type 10)."""
+    return src.single_source_history(read_table(spark, tables_dir, "pa_export"), part_type=10)
+
+
+# DuckDB: suppliers seen in the year up to each month end, per type-10 part.
+SINGLE_SOURCE_HISTORY_SQL = """
+WITH parts AS (SELECT DISTINCT part_i_d FROM pa_export WHERE part_type = 10),
+ends AS (
+  SELECT last_day(m) AS as_of
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(process_date)),
+                                      date_trunc('month', max(process_date)),
+                                      INTERVAL 1 MONTH)) AS m
+        FROM pa_export WHERE process_date IS NOT NULL)),
+s AS (
+  SELECT DISTINCT part_i_d, supplier_i_d, process_date FROM pa_export
+  WHERE part_i_d IS NOT NULL AND supplier_i_d IS NOT NULL AND process_date IS NOT NULL),
+c AS (
+  SELECT p.part_i_d, CAST(e.as_of AS DATE) AS as_of, count(DISTINCT s.supplier_i_d) AS n
+  FROM parts p CROSS JOIN ends e
+  LEFT JOIN s ON s.part_i_d = p.part_i_d AND s.process_date <= e.as_of
+             AND s.process_date >= CAST(e.as_of - INTERVAL 12 MONTH AS DATE)
+  GROUP BY 1, 2)
+SELECT part_i_d, as_of, n::BIGINT AS supplier_count,
+       CASE WHEN part_i_d IS NULL OR regexp_matches(part_i_d, '^\\s*$') OR n = 0 THEN NULL
+            WHEN n = 1 THEN TRUE ELSE FALSE END AS part_is_single_sourced
+FROM c
+"""
+
+
 _FLAG_SQL = """
 CASE WHEN p.part_i_d IS NULL OR regexp_matches(p.part_i_d, '^\\s*$') THEN NULL
      ELSE CASE (SELECT count(DISTINCT l.supplier_i_d) FROM pa_export l

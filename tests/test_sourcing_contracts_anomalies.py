@@ -15,6 +15,7 @@ from kontor.plans import sourcing as src_jobs
 CASES = [
     (src_jobs.single_source_flag, src_jobs.SINGLE_SOURCE_FLAG_SQL),
     (src_jobs.single_source_report, src_jobs.SINGLE_SOURCE_REPORT_SQL),
+    (src_jobs.single_source_history, src_jobs.SINGLE_SOURCE_HISTORY_SQL),
     (con_jobs.union_contract_shards, con_jobs.UNION_CONTRACT_SHARDS_SQL),
     (con_jobs.latest_contracts, con_jobs.LATEST_CONTRACTS_SQL),
     (con_jobs.contracts_with_customers, con_jobs.CONTRACTS_WITH_CUSTOMERS_SQL),
@@ -153,3 +154,27 @@ def test_contract_value_counts_only_latest_rows_and_merges_currency_case(spark):
     assert got["EUR"]["contract_rows"] == 2 and got["EUR"]["contracts"] == 2
     assert float(got["EUR"]["annual_value"]) == 250.0 and got["EUR"]["open_ended_rows"] == 1
     assert got["CHF"]["contract_rows"] == 1
+
+
+def test_single_source_history_window_is_bounded_on_both_sides(spark):
+    ledger = _ledger(
+        spark,
+        [
+            ("P", "S1", dt.date(2023, 1, 15), 10),
+            ("P", "S2", dt.date(2023, 3, 31), 10),
+            ("P", "S1", dt.date(2024, 2, 29), 10),
+            (" ", "S1", dt.date(2023, 2, 1), 10),
+        ],
+    )
+    got = {
+        (r["part_i_d"], r["as_of"]): (r["supplier_count"], r["part_is_single_sourced"])
+        for r in src.single_source_history(ledger).collect()
+    }
+    assert got[("P", dt.date(2023, 1, 31))] == (1, True)
+    assert got[("P", dt.date(2023, 2, 28))] == (1, True)  # S2 is not seen yet
+    assert got[("P", dt.date(2023, 3, 31))] == (2, False)
+    assert got[("P", dt.date(2024, 1, 31))] == (1, True)  # S1 of 2023-01-15 has left the window
+    assert got[("P", dt.date(2024, 2, 29))] == (2, False)  # window from 2023-02-28
+    assert got[(" ", dt.date(2023, 2, 28))] == (1, None)  # a blank part is never flagged
+    assert min(a for _, a in got) == dt.date(2023, 1, 31)
+    assert max(a for _, a in got) == dt.date(2024, 2, 29)
