@@ -104,6 +104,11 @@ def optimization_value(q: Column, stock: Column | None = None, d: Column | None
     return round_half_up((stock - target) * (x.P + div(x.K + x.D, q)), 2)
 
 
+def periodic_optimization_value(q: Column) -> Column:
+    """The optimization value with the mean periodic stock ``Sp`` in place of ``S``."""
+    return optimization_value(q, x.SP)
+
+
 def reorder_base() -> Column:
     """``B = d * (L + 3 * sigma) + SS``."""
     return daily_demand() * (x.L + F.lit(3) * x.SIGMA) + x.SS
@@ -152,7 +157,7 @@ def order_policy(items: DataFrame, policy: str = MULTIPLE) -> DataFrame:
     )
     if policy == MULTIPLE:
         q = F.col("_q_multiple")
-        periodic = optimization_value(q, x.SP)
+        periodic = periodic_optimization_value(q)
     elif policy == MIN_ORDER:
         q = F.col("_q_min")
         periodic = optimization_value(
@@ -173,3 +178,8 @@ def order_policy(items: DataFrame, policy: str = MULTIPLE) -> DataFrame:
         }
     )
     return out.drop("_q_multiple", "_q_min")
+
+
+def min_order_policy(items: DataFrame) -> DataFrame:
+    """The order policy with quantities rounded to the minimum order quantity."""
+    return order_policy(items, MIN_ORDER)

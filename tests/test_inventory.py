@@ -210,3 +210,15 @@ def test_demand_comes_from_the_secure_forecast_else_from_history(spark):
     assert got["H"]["stddev_replenishment_time"] == pytest.approx(1.01)
     assert got["H"]["avg_general_replenishment_time"] == pytest.approx(10.0)
     assert got["H"]["last_stock_amount"] == pytest.approx(3.3)
+
+
+def test_min_order_policy_and_periodic_value_helpers(spark):
+    items = spark.createDataFrame(
+        [("100", "P", "A", False, 300.0, 10.0, 5.5, 34.5, 0.1, 5, 50.0, 500.0, 10.0, 2.0,
+          1000.0, 800.0, 20.0, 450.0)],
+        ITEM,
+    )
+    row = policy.min_order_policy(items).collect()[0]
+    assert row["opt_order_qty"] == 500
+    value = items.select(policy.periodic_optimization_value(F.lit(400.0)).alias("v")).collect()[0]["v"]
+    assert value == pytest.approx(3232.00)

@@ -240,3 +240,15 @@ def test_duplicates_do_not_depend_on_the_salting_bound(spark):
     within_plain = er.find_duplicates_within(parties, bound=10**9).collect()
     within_salted = er.find_duplicates_within(parties, bound=3).collect()
     assert sorted(map(tuple, within_plain)) == sorted(map(tuple, within_salted))
+
+
+def test_normalize_parties_and_blocking_keys_add_columns(spark):
+    df = spark.createDataFrame(
+        [(1, "Müller-Lüdenscheidt GmbH", " Hauptstraße 5 "), (2, "", None)],
+        "record_id bigint, full_name string, address1 string",
+    )
+    out = {r["record_id"]: r for r in er.blocking_keys(er.normalize_parties(df)).collect()}
+    assert out[1]["name_norm"] == "mueller luedenscheidt gmbh"
+    assert out[1]["address_norm"] == "hauptstrasse 5"
+    assert out[1]["block_key"] == "muellerl"
+    assert (out[2]["name_norm"], out[2]["address_norm"], out[2]["block_key"]) == ("", "", "")
