@@ -402,7 +402,7 @@ FROM t
 # look-back rows of every area of the part apply.
 PERIODIC_CONSUMPTION_SQL = f"""
 SELECT p.company, p.part_i_d, p.mvmt_m_r_p_area, min(l.start_date) AS min_period_date,
-       sum(p.mvmt_usage) AS consumption_periodic,
+       sum(p.mvmt_usage)::DECIMAL(28,4) AS consumption_periodic,
        count(p.mvmt_usage)::BIGINT AS number_of_movements_postings_periodic,
        {_half_up('avg(p.mvmt_on_hand)', 0)} AS avg_stock_periodic
 FROM pa_export p JOIN ({LOOKBACK_START_SQL}) l
@@ -435,7 +435,7 @@ g AS (
          max(last_order_date) AS last_order_date,
          avg(CAST(avg_lead_days AS DECIMAL(30,10)))::DOUBLE AS avg_general_replenishment_time,
          avg(CAST(stddev_lead_days AS DECIMAL(30,10)))::DOUBLE AS stddev_repl_time,
-         last(last_stock_value ORDER BY {_ID_KEY}) AS last_stock_value,
+         last(last_stock_value ORDER BY {_ID_KEY})::DECIMAL(37,8) AS last_stock_value,
          last(last_safety_stock ORDER BY {_ID_KEY}) AS last_safety_stock,
          last(last_stock_amount ORDER BY {_ID_KEY}) AS last_stock_amount,
          last(unit_price ORDER BY {_ID_KEY}) AS last_unit_price,
@@ -497,7 +497,7 @@ SELECT p.company, p.part_i_d, mvmt_m_r_p_area, part_group, part_type, part_desc1
        CASE WHEN f.r2_score IS NOT NULL THEN 'Zukunft' ELSE 'Vergangenheit' END AS som_base_indicator,
        min_period_date, CAST(consumption_periodic AS DOUBLE) AS consumption_periodic,
        number_of_movements_postings_periodic, CAST(avg_stock_periodic AS DOUBLE) AS avg_stock_periodic,
-       34.5 AS order_process_costs, 5 AS min_order_interval, 0.1 AS annual_return,
+       34.5::DOUBLE AS order_process_costs, 5 AS min_order_interval, 0.1::DOUBLE AS annual_return,
        CAST(part_supp_order_multiple AS DOUBLE) AS part_supp_order_multiple,
        CAST(part_supp_min_order_qty AS DOUBLE) AS part_supp_min_order_qty
 FROM p LEFT JOIN f ON p.company = f.company AND p.part_i_d = f.part_i_d
