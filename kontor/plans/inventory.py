@@ -197,7 +197,7 @@ def part_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.part_drilldown(model, summary, DRILLDOWN_COMPANY, DRILLDOWN_PART)
 
 
-# ---- DuckDB reference SQL --------------------------------------------------
+# ---- DuckDB SQL stating what each job returns -------------------------------
 
 def _half_up(x: str, places: int) -> str:
     return f"CAST(round(CAST({x} AS DECIMAL(38,9)), {places}) AS DOUBLE)"

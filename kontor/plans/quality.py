@@ -68,7 +68,7 @@ def customer_deficiency_report(spark: SparkSession, tables_dir: str) -> DataFram
     return dq.deficiency_report(_staging(spark, tables_dir), _verdicts(spark, tables_dir))
 
 
-# ---- DuckDB reference SQL, generated from the same rule table -------------
+# ---- DuckDB SQL, generated from the same rule table -----------------------
 
 def _no_minus(c: str) -> str:
     return f"replace({c}, '-', '')"

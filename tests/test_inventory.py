@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, job, sql, folder):
+def test_job_matches_duckdb_sql(spark, job, sql, folder):
     d = tables_dir(folder)
     assert_matches_sql(job(spark, d), sql, d, f"{job.__name__}@{folder}")
 

@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, job, sql, folder):
+def test_job_matches_duckdb_sql(spark, job, sql, folder):
     d = tables_dir(folder)
     assert_matches_sql(job(spark, d), sql, d, f"{job.__name__}@{folder}")
 
@@ -106,7 +106,7 @@ def test_salted_pairs_equal_plain_join_on_a_hot_key(spark):
 
 
 def _brute_force_cross_source(folder):
-    """All crm-erp pairs scored in plain Python from the reference SQL views."""
+    """All crm-erp pairs scored in plain Python from the DuckDB views of the tables."""
     _, names = duckdb_rows(
         f"SELECT n.record_id, p.source, n.name_norm, n.address_norm, k.block_key, "
         f"regexp_replace(p.registry_code, '^\\s+|\\s+$', '', 'g') "
