@@ -222,3 +222,43 @@ def test_min_order_policy_and_periodic_value_helpers(spark):
     assert row["opt_order_qty"] == 500
     value = items.select(policy.periodic_optimization_value(F.lit(400.0)).alias("v")).collect()[0]["v"]
     assert value == pytest.approx(3232.00)
+
+
+def test_model_is_right_when_one_part_holds_a_third_of_the_ledger(spark, scratch):
+    import os
+
+    from helpers import assert_matches_sql as matches
+
+    src = tables_dir("sf0.01")
+    ledger = spark.read.parquet(f"{src}/pa_export.parquet")
+    hot = ledger.where(F.col("part_i_d") == "9000001")
+    n_hot, n_all = hot.count(), ledger.count()
+    copies = max(1, (n_all - n_hot) // (2 * max(n_hot, 1)) - 1)
+    # Extra movements of the hot part with new ids, so it holds about a third of all rows.
+    extra = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("_k"))
+    extra = extra.withColumn("mvmt_object_i_d", F.col("mvmt_object_i_d") + F.col("_k") * 10**9)
+    skewed = ledger.unionByName(extra.drop("_k"))
+    skewed.write.parquet(os.path.join(scratch, "pa_export.parquet"))
+    for t in ("part_supplier", "forecast", "forecast_validation"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.parquet(os.path.join(scratch, f"{t}.parquet"))
+    written = spark.read.parquet(os.path.join(scratch, "pa_export.parquet"))
+    assert written.where(F.col("part_i_d") == "9000001").count() / written.count() > 0.25
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        matches(jobs.stock_optimization_model(spark, scratch), jobs.STOCK_OPTIMIZATION_MODEL_SQL, scratch, "skewed")
+        matches(jobs.stock_savings_report(spark, scratch), jobs.STOCK_SAVINGS_REPORT_SQL, scratch, "skewed")
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
