@@ -236,7 +236,7 @@ def test_model_is_right_when_one_part_holds_a_third_of_the_ledger(spark, scratch
     copies = max(1, (n_all - n_hot) // (2 * max(n_hot, 1)) - 1)
     # Extra movements of the hot part with new ids, so it holds about a third of all rows.
     extra = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("_k"))
-    extra = extra.withColumn("mvmt_object_i_d", F.col("mvmt_object_i_d") + F.col("_k") * 10**9)
+    extra = extra.withColumn("mvmt_object_i_d", F.col("mvmt_object_i_d") + F.col("_k").cast("long") * 10**9)
     skewed = ledger.unionByName(extra.drop("_k"))
     skewed.write.parquet(os.path.join(scratch, "pa_export.parquet"))
     for t in ("part_supplier", "forecast", "forecast_validation"):
