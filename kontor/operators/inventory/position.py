@@ -8,7 +8,7 @@ themselves; the results are deterministic whatever the partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.expr import round_half_up, whole_months_between
@@ -145,8 +145,9 @@ def stock_position(snapshots: DataFrame, periodic: DataFrame) -> DataFrame:
 
     The history length of a part id spans all its items (every company and
     area). It is taken from the first and last movement time of each item,
-    reduced per part id after the item aggregate, so the movement snapshots
-    are scanned once and no task ever holds all movements of one part.
+    reduced per part id over the item rows after the item aggregate, so the
+    movement snapshots are computed once and no task ever holds all
+    movements of one part.
     """
     per = periodic.select(
         "company",
@@ -186,12 +187,14 @@ def stock_position(snapshots: DataFrame, periodic: DataFrame) -> DataFrame:
         F.max("part_supp_order_multiple").alias("part_supp_order_multiple"),
         F.max("part_supp_min_order_qty").alias("part_supp_min_order_qty"),
     )
-    months = (
-        agg.groupBy("part_i_d")
-        .agg(F.min("_first").alias("_f"), F.max("_last").alias("_t"))
-        .select("part_i_d", whole_months_between("_f", "_t").alias("_months"))
+    # A window over the item rows (not the movements) of each part id: the
+    # item aggregate is computed once, and a part has few items however many
+    # movements it holds.
+    part = Window.partitionBy("part_i_d")
+    with_months = agg.withColumn(
+        "_months",
+        whole_months_between(F.min("_first").over(part), F.max("_last").over(part)),
     )
-    with_months = agg.join(months, "part_i_d", "left")
     per_month = F.when(F.col("_months") != 0, F.col("_consumption").cast("double") / F.col("_months"))
     return with_months.select(
         *ITEM_ATTRIBUTES,
