@@ -107,3 +107,17 @@ def test_tenant_scan_by_folder_and_by_catalog(spark):
     read_table(spark, d, "part_supplier").createOrReplaceTempView("part_supplier_view")
     n = scan_tenant_table(spark, d, "part_supplier").count()
     assert n == spark.table("part_supplier_view").count()
+
+
+def test_command_line_lists_jobs_and_writes_a_result(spark, scratch, capsys):
+    from kontor.__main__ import jobs, main
+
+    assert {"stock_optimization_model", "early_payment_report", "cross_source_duplicates"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "payment_rates" in capsys.readouterr().out.split()
+    out = os.path.join(scratch, "rates")
+    assert main(["payment_rates", tables_dir("odd"), out]) == 0
+    d = tables_dir("odd")
+    from kontor.plans import payments
+
+    assert spark.read.parquet(out).count() == payments.payment_rates(spark, d).count()
