@@ -18,6 +18,9 @@ Layout:
                         that read the tables and compose the operators
 - ``kontor.streaming``  incremental jobs (streamed payment rates, batch-wise
                         contract merge)
+
+``python -m kontor --list`` names the jobs; ``python -m kontor JOB TABLES_DIR
+OUTPUT`` runs one and writes its result.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
