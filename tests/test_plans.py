@@ -1,31 +1,20 @@
 """Physical-plan checks over every job: no product of two tables, no window
 over all rows in one task, and Python only where the similarity scorer runs."""
 
-import inspect
 import re
 
 import pytest
 
 from helpers import tables_dir
-from kontor.plans import anomalies, contracts, inventory, io, matching, payments, quality, sourcing
+from kontor.__main__ import jobs
 
-MODULES = (anomalies, contracts, inventory, io, matching, payments, quality, sourcing)
 # Jobs that run a stream or a batch loop to completion before returning.
 INCREMENTAL = {"payment_rates_stream", "latest_contracts_merge"}
-
-
-def _jobs():
-    for module in MODULES:
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith("_") or fn.__module__ != module.__name__:
-                continue
-            sig = inspect.signature(fn)
-            returns_frame = sig.return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
-            if list(sig.parameters) == ["spark", "tables_dir"] and returns_frame and name not in INCREMENTAL:
-                yield module.__name__.rsplit(".", 1)[1], name, fn
-
-
-JOBS = list(_jobs())
+JOBS = [
+    (fn.__module__.rsplit(".", 1)[1], name, fn)
+    for name, fn in sorted(jobs().items())
+    if name not in INCREMENTAL
+]
 
 
 def _plan(df) -> str:
