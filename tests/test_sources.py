@@ -104,9 +104,12 @@ def test_report_by_sheet_writes_one_output_per_sheet(spark, scratch):
 def test_tenant_scan_by_folder_and_by_catalog(spark):
     d = tables_dir("odd")
     assert_matches_sql(io_jobs.tenant_table_scan(spark, d), io_jobs.TENANT_TABLE_SCAN_SQL, d, "scan")
-    read_table(spark, d, "part_supplier").createOrReplaceTempView("part_supplier_view")
-    n = scan_tenant_table(spark, d, "part_supplier").count()
-    assert n == spark.table("part_supplier_view").count()
+    stored = read_table(spark, d, "part_supplier")
+    # A catalog namespace: Spark's global temporary views live in one.
+    stored.createOrReplaceGlobalTempView("part_supplier")
+    by_name = scan_tenant_table(spark, "global_temp", "part_supplier")
+    assert by_name.columns == stored.columns
+    assert sorted(map(tuple, by_name.collect()), key=str) == sorted(map(tuple, stored.collect()), key=str)
 
 
 def test_command_line_lists_jobs_and_writes_a_result(spark, scratch, capsys):
