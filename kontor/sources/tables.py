@@ -204,11 +204,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def scan_tenant_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """Scan a table whose tenant namespace and name are parameters.
 
-    ``namespace`` is either a catalog database (when the session catalog knows
-    it) or a folder holding ``<table>.parquet``. Catalog names are passed
-    through ``IDENTIFIER`` so no text is spliced into SQL.
+    ``namespace`` is either a catalog namespace that holds ``table`` (a
+    database, or Spark's global temporary views) or a folder holding
+    ``<table>.parquet``. Catalog names are passed through ``IDENTIFIER`` so no
+    text is spliced into SQL.
     """
-    if "/" not in namespace and spark.catalog.databaseExists(namespace):
+    if "/" not in namespace and spark.catalog.tableExists(table, namespace):
         return spark.sql(
             "SELECT * FROM IDENTIFIER(:name)", args={"name": f"{namespace}.{table}"}
         )
