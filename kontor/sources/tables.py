@@ -209,7 +209,7 @@ def scan_tenant_table(spark: SparkSession, namespace: str, table: str) -> DataFr
     ``<table>.parquet``. Catalog names are passed through ``IDENTIFIER`` so no
     text is spliced into SQL.
     """
-    if "/" not in namespace and spark.catalog.tableExists(table, namespace):
+    if "/" not in namespace and spark.catalog.tableExists(f"{namespace}.{table}"):
         return spark.sql(
             "SELECT * FROM IDENTIFIER(:name)", args={"name": f"{namespace}.{table}"}
         )
