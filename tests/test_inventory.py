@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, assert_same_rows, tables_dir
@@ -262,3 +264,28 @@ def test_model_is_right_when_one_part_holds_a_third_of_the_ledger(spark, scratch
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.floats(min_value=-1e9, max_value=1e9, allow_nan=False, allow_infinity=False),
+            st.integers(min_value=-10**6, max_value=10**6).map(lambda n: n / 1000 + 0.0005),
+        ),
+        min_size=1,
+        max_size=50,
+    ),
+    st.integers(min_value=0, max_value=3),
+)
+def test_round_half_up_equals_decimal_rounding(spark, values, places):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from kontor.functions.expr import round_half_up
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r["r"] for r in df.select(round_half_up("x", places).alias("r")).collect()]
+    step = Decimal(1).scaleb(-places)
+    for v, r in zip(values, got):
+        nine = Decimal(repr(v)).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP)
+        assert r == float(nine.quantize(step, rounding=ROUND_HALF_UP)), v
