@@ -365,3 +365,18 @@ def part_drilldown(
         model, summary_with_manager, extra=("s_artikel_sb_produktmanager",)
     )
     return report.where((F.col("company") == company) & (F.col("part_i_d") == part_id))
+
+
+def excess_capital_by_group(model: DataFrame) -> DataFrame:
+    """Capital in excess stock per company, part group and MRP group: the
+    number of items, the items with excess (optimization value above 0), and
+    the summed optimization values, current and periodic (NULL values are
+    skipped). Built on the model's rows, so partial aggregation keeps the
+    shuffle to one record per group and task."""
+    opt = F.col("optimization_value")
+    return model.groupBy("company", "part_group", "mvmt_m_r_p_group").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count(F.when(opt > 0, F.lit(1))).alias("items_with_excess"),
+        F.sum(opt).alias("excess_capital"),
+        F.sum("periodic_optimization_value").alias("periodic_excess_capital"),
+    )

@@ -172,6 +172,11 @@ def stock_model_min_order_policy(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def excess_capital_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capital in excess stock per company, part group and MRP group."""
+    return reports.excess_capital_by_group(stock_optimization_model(spark, tables_dir))
+
+
 def stock_savings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lead-time delta, multiple minus minimum quantity and potential savings."""
     inputs = _inputs(spark, tables_dir)
@@ -697,3 +702,13 @@ PART_DRILLDOWN_SQL = (
     f"SELECT * FROM ({_delta_sql('s_artikel_sb_produktmanager')}) "
     f"WHERE company = '{DRILLDOWN_COMPANY}' AND part_i_d = '{DRILLDOWN_PART}'"
 )
+
+# DuckDB: the stock model's excess capital per company, part group and MRP group.
+EXCESS_CAPITAL_BY_GROUP_SQL = f"""
+SELECT company, part_group, mvmt_m_r_p_group, count(*)::BIGINT AS items,
+       count(*) FILTER (WHERE optimization_value > 0)::BIGINT AS items_with_excess,
+       sum(optimization_value)::DOUBLE AS excess_capital,
+       sum(periodic_optimization_value)::DOUBLE AS periodic_excess_capital
+FROM ({STOCK_OPTIMIZATION_MODEL_SQL})
+GROUP BY 1, 2, 3
+"""
