@@ -196,3 +196,27 @@ def periodic_consumption(movements: DataFrame, lookback: DataFrame) -> DataFrame
         F.count("mvmt_usage").alias("number_of_movements_postings_periodic"),
         round_half_up(F.avg("mvmt_on_hand"), 0).alias("avg_stock_periodic"),
     )
+
+
+def supplier_lead_times(ledger: DataFrame) -> DataFrame:
+    """Per supplier, over purchase rows (part types 10-19) with both the order
+    line and the receipt date: the number of lines, the mean observed lead
+    time (receipt minus order line plus 1 day), the mean planned lead time,
+    their mean difference and the share of lines with a known plan that took
+    longer than planned. Rows without a supplier form their own group; the
+    aggregate is partial, so a large supplier adds one record per task."""
+    observed = F.datediff("pur_stock_rec_line_creation_date", "pur_order_line_creation_date") + 1
+    planned = F.col("part_replenishment_time")
+    rows = ledger.where(
+        F.col("part_type").between(10, 19)
+        & F.col("pur_order_line_creation_date").isNotNull()
+        & F.col("pur_stock_rec_line_creation_date").isNotNull()
+    ).select("supplier_i_d", observed.alias("_obs"), planned.alias("_plan"))
+    late = F.when(F.col("_plan").isNotNull(), (F.col("_obs") > F.col("_plan")).cast("int"))
+    return rows.groupBy("supplier_i_d").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("_obs").alias("avg_observed_days"),
+        F.avg("_plan").alias("avg_planned_days"),
+        F.avg(F.col("_obs") - F.col("_plan")).alias("avg_delay_days"),
+        F.avg(late).alias("late_share"),
+    )

@@ -172,6 +172,11 @@ def stock_model_min_order_policy(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def supplier_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed against planned lead time of purchase lines, per supplier."""
+    return demand.supplier_lead_times(read_table(spark, tables_dir, "pa_export"))
+
+
 def excess_capital_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capital in excess stock per company, part group and MRP group."""
     return reports.excess_capital_by_group(stock_optimization_model(spark, tables_dir))
@@ -712,3 +717,18 @@ SELECT company, part_group, mvmt_m_r_p_group, count(*)::BIGINT AS items,
 FROM ({STOCK_OPTIMIZATION_MODEL_SQL})
 GROUP BY 1, 2, 3
 """
+
+# DuckDB: observed against planned lead time of purchase lines, per supplier.
+SUPPLIER_LEAD_TIMES_SQL = """
+WITH r AS (
+  SELECT supplier_i_d,
+         date_diff('day', pur_order_line_creation_date, pur_stock_rec_line_creation_date) + 1 AS obs,
+         part_replenishment_time AS plan
+  FROM pa_export
+  WHERE part_type BETWEEN 10 AND 19 AND pur_order_line_creation_date IS NOT NULL
+    AND pur_stock_rec_line_creation_date IS NOT NULL)
+SELECT supplier_i_d, count(*)::BIGINT AS lines, avg(obs)::DOUBLE AS avg_observed_days,
+       avg(plan)::DOUBLE AS avg_planned_days, avg(obs - plan)::DOUBLE AS avg_delay_days,
+       avg(CASE WHEN plan IS NOT NULL THEN CAST(obs > plan AS INT) END)::DOUBLE AS late_share
+FROM r GROUP BY supplier_i_d
+"""

@@ -32,6 +32,7 @@ CASES = [
     (jobs.stock_model_min_order_policy, jobs.STOCK_MODEL_MIN_ORDER_POLICY_SQL),
     (jobs.stock_savings_report, jobs.STOCK_SAVINGS_REPORT_SQL),
     (jobs.excess_capital_by_group, jobs.EXCESS_CAPITAL_BY_GROUP_SQL),
+    (jobs.supplier_lead_times, jobs.SUPPLIER_LEAD_TIMES_SQL),
     (jobs.master_data_delta_report, jobs.MASTER_DATA_DELTA_REPORT_SQL),
     (jobs.part_drilldown, jobs.PART_DRILLDOWN_SQL),
 ]
