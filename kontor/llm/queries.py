@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm import contamination, pieces, token_counts
+from kontor.llm import contamination, line_chunks, pieces, secrets, surrogates, token_counts
 from kontor.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
@@ -61,3 +61,26 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         hex_digest(F.array_join("item_ids", ",")).alias("items_sha256"),
         contamination.is_contaminated().alias("contaminated"),
     )
+
+
+def repeated_line_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages of several lines that occurred earlier in the corpus."""
+    return line_chunks.remove_repeated_chunks(read_table(spark, tables_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: credentials by kind, the recognized forms as a digest, and all spans as text."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("forms", lambda x: x["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind, *_ in secrets.FORMS],
+        hex_digest(secrets.listed(F.col("forms"))).alias("base_sha256"),
+        secrets.listed(F.array_sort(F.concat("forms", "random"))).alias("spans"),
+    )
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with personal data replaced by surrogates; the key comes from the session's settings."""
+    key = spark.conf.get("spark.kontor.surrogateKey", "kontor")
+    return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), key)
