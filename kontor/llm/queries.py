@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm import contamination, line_chunks, pieces, secrets, surrogates, token_counts
+from kontor.llm import (
+    contamination,
+    language_model,
+    line_chunks,
+    pieces,
+    secrets,
+    surrogates,
+    token_counts,
+    top_k,
+)
 from kontor.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
@@ -84,3 +93,19 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame
     """Documents with personal data replaced by surrogates; the key comes from the session's settings."""
     key = spark.conf.get("spark.kontor.surrogateKey", "kontor")
     return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), key)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: perplexity under the model of trusted text, its language's limit, and the verdict."""
+    documents = read_table(spark, tables_dir, "documents")
+    judge = language_model.train_judge(documents, read_table(spark, tables_dir, "labels"))
+    return language_model.judged(documents, judge)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others, in steps of 1/64."""
+    vectors = top_k.whole_vectors(
+        read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", scale=64
+    )
+    found = top_k.search(vectors.filter("id % 20 = 0"), vectors, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
