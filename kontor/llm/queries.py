@@ -15,6 +15,7 @@ from kontor.llm import (
     contamination,
     language_model,
     line_chunks,
+    near_duplicates,
     pieces,
     secrets,
     surrogates,
@@ -109,3 +110,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     found = top_k.search(vectors.filter("id % 20 = 0"), vectors, k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its number of shingles and the lowest document id of its group of near duplicates."""
+    found = near_duplicates.near_duplicate_components(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
+    )
