@@ -17,6 +17,7 @@ from kontor.llm import (
     line_chunks,
     near_duplicates,
     pieces,
+    repeats,
     secrets,
     surrogates,
     token_counts,
@@ -118,3 +119,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
     )
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: bytes, bytes and runs removed as repeats of 200 bytes or more, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        hex_digest("kept").alias("kept_sha256"),
+    )
