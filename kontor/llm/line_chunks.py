@@ -9,6 +9,8 @@ hashes are compared by their text; of equal ones the first stays.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,8 @@ def _chunk_text(chunk: F.Column) -> F.Column:
 
 
 def remove_repeated_chunks(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Texts without the chunks of several lines that occurred earlier in the corpus.
 
@@ -56,12 +59,14 @@ def remove_repeated_chunks(
     and ``n_removed`` (lines). "Earlier" means a lower id, then a lower place in
     the text; null ids come first. Single lines are never removed, nor are null
     texts changed (they have one empty line). Rows that repeat an id and a text
-    count as one document and keep the same lines. Other columns are not read.
+    count as one document and keep the same lines. Columns named in ``carried``
+    follow as they are; others are not read.
     """
     texts = documents.select(
         row_key(id_column, text_column).alias("key"),
         F.col(id_column).alias("id"),
         F.col(text_column).alias("text"),
+        F.struct(F.lit(None).alias("none"), *carried).alias("carried"),
     )
     places = with_chunks(texts).select(
         "key",
@@ -108,4 +113,5 @@ def remove_repeated_chunks(
         .alias("text"),
         (F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1).cast("long").alias("n_lines"),
         F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_removed"),
+        *[F.col("carried")[name].alias(name) for name in carried],
     )
