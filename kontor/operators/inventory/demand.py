@@ -178,17 +178,28 @@ def lookback_start(lead_stats: DataFrame, params: StockParams = DEFAULT_PARAMS)
     return lead_stats.groupBy(*PART, "area").agg(F.min(start).alias("start_date"))
 
 
-def periodic_consumption(movements: DataFrame, lookback: DataFrame) -> DataFrame:
-    """Per part and movement area: usage since the look-back start.
+def periodic_consumption(
+    movements: DataFrame, lookback: DataFrame, params: StockParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Per item (part and planning area): usage since the item's look-back start.
 
-    Movements with a usage are joined to the look-back rows of their part
-    (every area of the part) whose start is not after the movement time; so a
-    movement counts once per area window that covers it. Gives the earliest
-    start, the usage sum and count and the mean stock (0 places).
+    Every movement with a usage counts at most once, in the window of its own
+    area. An item without a look-back start has the longest window, up to its
+    export date. Gives the earliest start, the usage sum and count and the mean
+    stock (0 places).
     """
-    lb = lookback.select(*PART, F.col("start_date"))
-    joined = movements.where(F.col("mvmt_usage").isNotNull()).join(lb, list(PART), "inner").where(
-        F.col("start_date") <= F.col("mvmt_creation_date_time")
+    lb = lookback.select(*PART, F.col("area").alias("_area"), "start_date")
+    longest = F.date_sub("export_date_to", params.lookback_cap_days)
+    moves = movements.where(F.col("mvmt_usage").isNotNull())
+    same_item = F.col("mvmt_m_r_p_area").eqNullSafe(F.col("_area"))
+    for name in PART:
+        same_item = same_item & (moves[name] == lb[name])
+    joined = (
+        moves.join(lb, same_item, "left")
+        .select(*[moves[c] for c in (*PART, "mvmt_m_r_p_area", "mvmt_usage", "mvmt_on_hand",
+                                     "mvmt_creation_date_time")],
+                F.coalesce("start_date", longest).alias("start_date"))
+        .where(F.col("start_date") <= F.col("mvmt_creation_date_time"))
     )
     return joined.groupBy(*PART, "mvmt_m_r_p_area").agg(
         F.min("start_date").alias("min_period_date"),

@@ -82,10 +82,15 @@ GROUP BY 1, 2, 3
 """
 
 
-def latest_contracts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_contracts_merge(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The latest-version table built by merging the contracts year by year
-    (by year of validity start, oldest first)."""
-    work = new_output_path(spark, "latest_contracts_merge")
+    (by year of validity start, oldest first).
+
+    A later call with the same ``work_dir`` resumes a stopped merge, or merges
+    a folder of further contracts into the table."""
+    work = work_dir or new_output_path(spark, "latest_contracts_merge")
     return run_contract_merge(spark, union_contract_shards(spark, tables_dir), work)
 
 

@@ -411,14 +411,15 @@ FROM t
 # DuckDB: usage since the look-back start, per part and movement area; the
 # look-back rows of every area of the part apply.
 PERIODIC_CONSUMPTION_SQL = f"""
-SELECT p.company, p.part_i_d, p.mvmt_m_r_p_area, min(l.start_date) AS min_period_date,
+SELECT p.company, p.part_i_d, p.mvmt_m_r_p_area,
+       min(coalesce(l.start_date, p.export_date_to - 365)) AS min_period_date,
        sum(p.mvmt_usage)::DECIMAL(28,4) AS consumption_periodic,
        count(p.mvmt_usage)::BIGINT AS number_of_movements_postings_periodic,
        {_half_up('avg(p.mvmt_on_hand)', 0)} AS avg_stock_periodic
-FROM pa_export p JOIN ({LOOKBACK_START_SQL}) l
-  ON p.company = l.company AND p.part_i_d = l.part_i_d
+FROM pa_export p LEFT JOIN ({LOOKBACK_START_SQL}) l
+  ON p.company = l.company AND p.part_i_d = l.part_i_d AND l.area IS NOT DISTINCT FROM p.mvmt_m_r_p_area
 WHERE p.part_i_d IS NOT NULL AND p.mvmt_usage IS NOT NULL
-  AND l.start_date <= p.mvmt_creation_date_time
+  AND coalesce(l.start_date, p.export_date_to - 365) <= p.mvmt_creation_date_time
 GROUP BY 1, 2, 3
 """
 

@@ -117,21 +117,24 @@ GROUP BY 1, 2
 """
 
 
-def payment_rates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_rates_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Daily rates over the whole ledger kept by a stream over the ledger
     files; runs until every file present is processed, then returns the
     current rates.
 
     A ledger stored as a folder of files is streamed from that folder. A
     ledger stored as one local file is streamed from its parent folder,
-    filtered to that file name, since a file stream reads folders.
+    filtered to that file name, since a file stream reads folders. A later call
+    with the same ``work_dir`` resumes and reads only new files.
     """
     path = table_path(tables_dir, "pa_export")
     if is_local_path(path) and os.path.isfile(local_path(path)):
         source, only = tables_dir, os.path.basename(local_path(path))
     else:
         source, only = path, None
-    work = new_output_path(spark, "payment_rates_stream")
+    work = work_dir or new_output_path(spark, "payment_rates_stream")
     query = start_payment_rates_stream(
         spark, source, work, LEDGER_START, LEDGER_END, file_glob=only
     )

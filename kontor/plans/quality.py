@@ -180,7 +180,12 @@ SELECT {fields},
        concat_ws(chr(10), {msgs}) AS deficiency_message,
        CASE WHEN {fired} THEN 'check' ELSE 'ok' END AS status
 FROM customer_staging s
-LEFT JOIN verdicts v ON v.classification = 'URL' AND v.value = s.s_adresse_homepage__026_
+LEFT JOIN (
+  SELECT value, CASE WHEN bool_or(status = 'check') THEN 'check' ELSE min(status) END AS status,
+         string_agg(DISTINCT status_message, chr(10) ORDER BY status_message)
+           FILTER (WHERE status = 'check') AS status_message
+  FROM verdicts WHERE classification = 'URL' GROUP BY value
+) v ON v.value = s.s_adresse_homepage__026_
 """
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.operators.contracts import latest_contracts
@@ -34,25 +34,28 @@ def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_contracts(rows).drop("rownum")
 
 
-# Commit-log entry of the staged input (batch versions count from 0).
-STAGED = -1
+_LOG = "step long, delivery string, batch string, path string"
+STAGED = "staged"
 
 
-def _commit_log(spark: SparkSession, work_dir: str) -> dict[int, str]:
-    """Committed entries of ``work_dir``: version -> folder (one small row each)."""
+def _commit_log(spark: SparkSession, work_dir: str) -> list[Row]:
+    """What was committed in ``work_dir``, in order (one small row each)."""
     try:
-        rows = spark.read.schema("version long, path string").json(f"{work_dir}/commits").collect()
+        rows = spark.read.schema(_LOG).json(f"{work_dir}/commits").collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return {}
+            return []
         raise
-    return {r["version"]: r["path"] for r in rows}
+    return sorted(rows, key=lambda r: r["step"])
 
 
-def _commit(spark: SparkSession, work_dir: str, version: int, path: str) -> None:
-    spark.createDataFrame([(version, path)], "version long, path string").write.mode("append").json(
-        f"{work_dir}/commits"
-    )
+def delivery_id(contracts: DataFrame) -> str:
+    """Tells one delivery of rows from another by what it holds, whatever the order of its rows."""
+    row_hash = F.xxhash64(*contracts.columns)
+    count, total = contracts.agg(
+        F.count(F.lit(1)), F.sum(row_hash.cast("decimal(38,0)"))
+    ).first()
+    return f"{count}:{total}"
 
 
 def run_contract_merge(
@@ -69,40 +72,43 @@ def run_contract_merge(
     ``gueltig_ab``), oldest first and NULL last, or reversed with
     ``descending``. The input is staged once, partitioned by batch key, so
     each batch reads only its own partition. ``stop_after`` stops after that
-    many batches (a planned stop); calling again with the same ``work_dir``
-    resumes from the staged input and the last committed version.
-    Returns the current target.
+    many batches (a planned stop).
+
+    Calling again with the same rows and ``work_dir`` resumes after the last
+    committed batch. Calling with other rows merges them as a new delivery; it
+    should hold only rows that weren't delivered before, since equal versions
+    are joined. Returns the current target.
     """
     schema = contracts.schema
     log = _commit_log(spark, work_dir)
-    staged_path = log.get(STAGED)
-    if staged_path is None:
+    delivery = delivery_id(contracts)
+    step = len(log)
+
+    def commit(batch: str, path: str) -> None:
+        nonlocal step
+        entry = spark.createDataFrame([(step, delivery, batch, path)], _LOG)
+        entry.write.mode("append").json(f"{work_dir}/commits")
+        step += 1
+
+    own = {r["batch"]: r["path"] for r in log if r["delivery"] == delivery}
+    if STAGED not in own:
         key = batch_key if batch_key is not None else F.year("gueltig_ab")
-        staged_path = f"{work_dir}/staged/{uuid.uuid4().hex}"
-        contracts.withColumn("_batch", key).write.partitionBy("_batch").parquet(staged_path)
-        _commit(spark, work_dir, STAGED, staged_path)
-    staged = spark.read.parquet(staged_path)
-    # The batch keys (years) are few; only they come to the driver.
-    keys = [r["_batch"] for r in staged.select("_batch").distinct().collect()]
-    known = sorted((k for k in keys if k is not None), reverse=descending)
-    order = known + [None] * (None in keys)
-
-    version = max((v for v in log if v != STAGED), default=-1)
-    target = spark.read.schema(schema).parquet(log[version]) if version >= 0 else None
-    done = 0
-    for i, k in enumerate(order):
-        if i <= version:
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        cond = F.col("_batch").isNull() if k is None else F.col("_batch") == k
-        batch = staged.where(cond).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        merged = merge_latest(target, batch)
-        out = f"{work_dir}/versions/{i}-{uuid.uuid4().hex}"
-        merged.select(*schema.names).write.mode("errorifexists").parquet(out)
-        _commit(spark, work_dir, i, out)
-        target = spark.read.schema(schema).parquet(out)
-        done += 1
-    if target is None:
-        return spark.createDataFrame([], schema)
-    return target
+        own[STAGED] = f"{work_dir}/staged/{uuid.uuid4().hex}"
+        contracts.withColumn("_batch", key).write.partitionBy("_batch").parquet(own[STAGED])
+        commit(STAGED, own[STAGED])
+    merged_paths = [r["path"] for r in log if r["batch"] != STAGED]
+    target = spark.read.schema(schema).parquet(merged_paths[-1]) if merged_paths else None
+    if not contracts.isEmpty():
+        staged = spark.read.parquet(own[STAGED])
+        # The batch keys (years) are few; only they come to the driver.
+        keys = [r["_batch"] for r in staged.select("_batch").distinct().collect()]
+        known = sorted((k for k in keys if k is not None), reverse=descending)
+        waiting = [k for k in known + [None] * (None in keys) if f"batch {k}" not in own]
+        for k in waiting[:stop_after]:
+            cond = F.col("_batch").isNull() if k is None else F.col("_batch") == k
+            batch = staged.where(cond).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            out = f"{work_dir}/versions/{uuid.uuid4().hex}"
+            merge_latest(target, batch).select(*schema.names).write.mode("errorifexists").parquet(out)
+            commit(f"batch {k}", out)
+            target = spark.read.schema(schema).parquet(out)
+    return target if target is not None else spark.createDataFrame([], schema)

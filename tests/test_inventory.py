@@ -291,3 +291,21 @@ def test_round_half_up_equals_decimal_rounding(spark, values, places):
     for v, r in zip(values, got):
         nine = Decimal(repr(v)).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP)
         assert r == float(nine.quantize(step, rounding=ROUND_HALF_UP)), v
+
+
+def test_periodic_consumption_counts_each_movement_once(spark):
+    """One part in three areas: each movement counts in the window of its own area only."""
+    day = "2024-06-{:02d} 12:00:00".format
+    moves = spark.createDataFrame(
+        [("1", "p", area, 1.0, 5.0, day(n), "2024-06-30") for n, area in enumerate(["a", "b", "b", None, "c"], 1)],
+        "company string, part_i_d string, mvmt_m_r_p_area string, mvmt_usage double, mvmt_on_hand double, "
+        "mvmt_creation_date_time string, export_date_to string",
+    ).selectExpr("* except (mvmt_creation_date_time, export_date_to)",
+                 "timestamp(mvmt_creation_date_time) mvmt_creation_date_time", "date(export_date_to) export_date_to")
+    windows = spark.createDataFrame(
+        [("1", "p", "a", "2024-01-01"), ("1", "p", "b", "2024-06-03")],
+        "company string, part_i_d string, area string, start_date string",
+    ).selectExpr("company", "part_i_d", "area", "date(start_date) start_date")
+    got = demand.periodic_consumption(moves, windows).collect()
+    counts = {r["mvmt_m_r_p_area"]: r["number_of_movements_postings_periodic"] for r in got}
+    assert counts == {"a": 1, "b": 1, None: 1, "c": 1}

@@ -95,6 +95,16 @@ def test_merge_is_independent_of_batch_order_and_resumes(spark, scratch):
     assert_same_rows(again.collect(), expected, cols, "again")
 
 
+def test_merge_takes_in_later_deliveries(spark, scratch):
+    contracts = contract_jobs.union_contract_shards(spark, tables_dir("odd"))
+    later = F.crc32(F.coalesce("kunde", F.lit(""))) % 3 == 0
+    work = os.path.join(scratch, "kept")
+    run_contract_merge(spark, contracts.where(~later), work)
+    got = run_contract_merge(spark, contracts.where(later), work)
+    expected = con.latest_contracts(contracts).drop("rownum")
+    assert_same_rows(got.collect(), expected.collect(), contracts.columns, "two deliveries")
+
+
 def test_merge_rules_higher_replaces_equal_joins_lower_ignored(spark):
     schema = "firma_vertrag string, kunde string, x_index int, vertrag_nr string"
     target = spark.createDataFrame(
