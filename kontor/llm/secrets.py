@@ -84,10 +84,10 @@ def _tagged(kind: str, order: int) -> Callable[[F.Column], F.Column]:
     )
 
 
-def _two_sided(z: F.Column) -> F.Column:
-    """Probability of a standard normal value at least this far from 0 (logistic approximation)."""
-    z = F.least(F.abs(z), F.lit(8.0))
-    return 2 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
+def _above(z: F.Column) -> F.Column:
+    """Probability that a standard normal value is this high (logistic approximation)."""
+    z = F.greatest(F.least(z, F.lit(8.0)), F.lit(-8.0))
+    return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
 def randomness(value: F.Column) -> F.Column:
@@ -120,7 +120,7 @@ def randomness(value: F.Column) -> F.Column:
     runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
     # The places of uniform symbols have variance 1/12.
     serial = F.aggregate(pairs, F.lit(0.0), lambda s, x: s + x["a"] * x["b"]) * 12 / F.sqrt(n - 1)
-    worst = F.least(_two_sided(uniform), _two_sided(runs), _two_sided(serial))
+    worst = F.least(_above(uniform), 2 * _above(F.abs(runs)), 2 * _above(F.abs(serial)))
     return F.least(3 * worst, F.lit(1.0))
 
 
