@@ -192,42 +192,41 @@ def candidates(sets: DataFrame, buckets: int) -> DataFrame:
 
     def count(table: pa.Table) -> pa.Table:
         ids, hashes, times = _counted(table)
-        order = np.argsort(ids, kind="stable")
-        ids, hashes, times = ids[order], hashes[order], times[order]
-        cut = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else order
-        ends = pa.array(np.append(cut, len(ids)), pa.int32())
+        # A row for each lane of documents, not for each document: it holds all that this bucket knows.
+        lanes = ids % buckets
+        order = np.argsort(lanes, kind="stable")
+        cut = np.flatnonzero(np.diff(np.concatenate(([-1], lanes[order])))) if len(ids) else order
+        packed = lambda x: pa.array([part.tobytes() for part in np.split(x[order], cut[1:])] if len(ids) else [], pa.binary())
         return pa.table({
-            "id": pa.array(ids[cut], pa.int64()),
-            "hashes": pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64))),
-            "times": pa.ListArray.from_arrays(ends, pa.array(times)),
+            "lane": pa.array(lanes[order][cut], pa.int64()),
+            "ids": packed(ids), "hashes": packed(hashes), "times": packed(times),
         })
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners, keys = [], []
-            for row in range(len(batch)):
-                size = batch.column("size")[row].as_py()
-                hashes = batch.column("hashes")[row].values.to_numpy()
-                times = batch.column("times")[row].values.to_numpy()
-                # Shingles of this document alone come first in the order and take up places.
-                places = size - required(size) + 1 - (size - len(hashes))
-                if places > 0:
-                    found = hashes[np.lexsort((hashes, times))[:places]]
-                    keys.append(found)
-                    owners.append(np.full(len(found), batch.column("id")[row].as_py(), np.int64))
-            if keys:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(owners)), pa.array(np.concatenate(keys))], names=["id", "hash"]
-                )
-
+    def rarest(found: pa.Table, sizes: pa.Table) -> pa.Table:
+        joined = lambda name, kind: np.frombuffer(
+            b"".join(x.as_py() for x in found.column(name)), kind
+        )
+        ids, hashes, times = joined("ids", np.int64), joined("hashes", np.uint64), joined("times", np.int32)
+        order = np.lexsort((hashes, times, ids))
+        ids, hashes = ids[order], hashes[order]
+        own, first, shared = np.unique(ids, return_index=True, return_counts=True)
+        known, size = sizes.column("id").to_numpy(), sizes.column("size").to_numpy()
+        by_id = np.argsort(known)
+        size = size[by_id][np.searchsorted(known[by_id], own)]
+        # Shingles of one document alone come first in the order and take up places.
+        places = size - required(size) + 1 - (size - shared)
+        keep = np.arange(len(ids)) - np.repeat(first, shared) < np.repeat(places, shared)
+        return pa.table({"id": pa.array(ids[keep]), "hash": pa.array(hashes[keep].view(np.int64))})
+
+    lane = F.pmod("id", F.lit(buckets)).cast("long").alias("lane")
     shared = (
         sets.select("id", "hashes").mapInArrow(send, _DEALT).groupBy("bucket")
-        .applyInArrow(count, "id long, hashes array<long>, times array<int>")
-        .groupBy("id")
-        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"), F.flatten(F.collect_list("times")).alias("times"))
-        .join(sets.select("id", "size"), "id")
+        .applyInArrow(count, "lane long, ids binary, hashes binary, times binary")
+    )
+    keys = cut_lineage(
+        shared.groupBy("lane").cogroup(sets.select(lane, "id", "size").groupBy("lane"))
+        .applyInArrow(rarest, "id long, hash long")
     )
-    keys = cut_lineage(shared.mapInArrow(rarest, "id long, hash long"))
     lowest = keys.groupBy("hash").agg(F.min("id").alias("low"), F.count("*").alias("n")).filter("n > 1")
     return keys.join(lowest, "hash").filter("id <> low").select("id", "low").distinct()
 
