@@ -146,8 +146,19 @@ def summarize(texts: DataFrame, buckets: int) -> DataFrame:
             yield from _deal(np.concatenate(ids), np.concatenate(hashes), buckets, 1)
 
     def count(table: pa.Table) -> pa.Table:
+        # One row for each lane of documents, not for each document.
         ids, times = np.unique(_counted(table)[0], return_counts=True)
-        return pa.table({"id": pa.array(ids, pa.int64()), "elsewhere": pa.array(times, pa.int64())})
+        lanes = ids % buckets
+        order = np.argsort(lanes, kind="stable")
+        cut = np.flatnonzero(np.diff(np.concatenate(([-1], lanes[order])))) if len(ids) else order
+        packed = lambda x: pa.array([x[order][a:b].tobytes() for a, b in zip(cut, np.append(cut[1:], len(ids)), strict=False)], pa.binary())
+        return pa.table({"lane": pa.array(lanes[order][cut], pa.int64()), "ids": packed(ids), "times": packed(times)})
+
+    def total(table: pa.Table) -> pa.Table:
+        joined = lambda name: np.frombuffer(b"".join(x.as_py() for x in table.column(name)), np.int64)
+        ids, place = np.unique(joined("ids"), return_inverse=True)
+        times = np.bincount(place, joined("times"), len(ids)).astype(np.int64)
+        return pa.table({"id": pa.array(ids), "elsewhere": pa.array(times)})
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,8 +172,8 @@ def summarize(texts: DataFrame, buckets: int) -> DataFrame:
 
     elsewhere = (
         texts.mapInArrow(send, _DEALT).groupBy("bucket")
-        .applyInArrow(count, "id long, elsewhere long")
-        .groupBy("id").agg(F.sum("elsewhere").alias("elsewhere"))
+        .applyInArrow(count, "lane long, ids binary, times binary")
+        .groupBy("lane").applyInArrow(total, "id long, elsewhere long")
     )
     sizes = texts.mapInArrow(measure, "id long, size long, digest1 long, digest2 long")
     return sizes.join(elsewhere, "id", "left")
