@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kontor.functions.expr import round_half_up
+from kontor.operators.joins import join_null_safe
 from kontor.operators.inventory.params import DEFAULT_PARAMS, StockParams
 
 PART = ("company", "part_i_d")
+ITEM = (*PART, "mvmt_m_r_p_area")
 
 
 def order_constraints(part_supplier: DataFrame) -> DataFrame:
@@ -121,6 +123,17 @@ def default_planning_area(movements: DataFrame) -> DataFrame:
     return counts.groupBy(*PART).agg(F.min_by("mvmt_m_r_p_area", order).alias("default_area"))
 
 
+def place_movements(movements: DataFrame, default_area: DataFrame) -> DataFrame:
+    """Movements with a missing planning area filled from their part's default,
+    so that each belongs to an item. It stays NULL for parts without any area."""
+    area = F.coalesce(F.col("mvmt_m_r_p_area"), F.col("default_area"))
+    return (
+        movements.join(default_area, list(PART), "left")
+        .withColumn("mvmt_m_r_p_area", area)
+        .drop("default_area")
+    )
+
+
 def lead_time_observations(movements: DataFrame, default_area: DataFrame) -> DataFrame:
     """Movements with a complete purchase or production date pair, with the
     planning area filled from the part's default and the observed days
@@ -188,20 +201,14 @@ def periodic_consumption(
     export date. Gives the earliest start, the usage sum and count and the mean
     stock (0 places).
     """
-    lb = lookback.select(*PART, F.col("area").alias("_area"), "start_date")
+    windows = lookback.select(*PART, F.col("area").alias("mvmt_m_r_p_area"), "start_date")
     longest = F.date_sub("export_date_to", params.lookback_cap_days)
-    moves = movements.where(F.col("mvmt_usage").isNotNull())
-    same_item = F.col("mvmt_m_r_p_area").eqNullSafe(F.col("_area"))
-    for name in PART:
-        same_item = same_item & (moves[name] == lb[name])
     joined = (
-        moves.join(lb, same_item, "left")
-        .select(*[moves[c] for c in (*PART, "mvmt_m_r_p_area", "mvmt_usage", "mvmt_on_hand",
-                                     "mvmt_creation_date_time")],
-                F.coalesce("start_date", longest).alias("start_date"))
+        join_null_safe(movements.where(F.col("mvmt_usage").isNotNull()), windows, ITEM)
+        .withColumn("start_date", F.coalesce("start_date", longest))
         .where(F.col("start_date") <= F.col("mvmt_creation_date_time"))
     )
-    return joined.groupBy(*PART, "mvmt_m_r_p_area").agg(
+    return joined.groupBy(*ITEM).agg(
         F.min("start_date").alias("min_period_date"),
         F.sum("mvmt_usage").alias("consumption_periodic"),
         F.count("mvmt_usage").alias("number_of_movements_postings_periodic"),

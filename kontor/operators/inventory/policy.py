@@ -87,21 +87,20 @@ def order_interval(q: Column) -> Column:
     return F.when(x.IMIN < ratio, ratio).otherwise(x.IMIN.cast("double"))
 
 
-def _stock_target(q: Column, d: Column) -> Column:
-    return q + d * (F.lit(3) * x.SIGMA) + x.SS
+def _stock_target(q: Column) -> Column:
+    return q + daily_demand() * (F.lit(3) * x.SIGMA) + x.SS
 
 
 def recommended_stock(q: Column) -> Column:
     """``round(Q + d * 3 * sigma + SS)`` (a quantity)."""
-    return round_half_up(_stock_target(q, daily_demand()), 0)
+    return round_half_up(_stock_target(q), 0)
 
 
-def optimization_value(q: Column, stock: Column | None = None, d: Column | None = None) -> Column:
+def optimization_value(q: Column, stock: Column | None = None) -> Column:
     """Capital in excess stock: ``round((stock - target) * (P + (K + D) / Q), 2)``;
     ``stock`` defaults to ``S``."""
     stock = x.S if stock is None else stock
-    target = _stock_target(q, daily_demand() if d is None else d)
-    return round_half_up((stock - target) * (x.P + div(x.K + x.D, q)), 2)
+    return round_half_up((stock - _stock_target(q)) * (x.P + div(x.K + x.D, q)), 2)
 
 
 def periodic_optimization_value(q: Column) -> Column:
@@ -140,44 +139,28 @@ def order_policy(items: DataFrame, policy: str = MULTIPLE) -> DataFrame:
     """Apply the order policy to the model inputs of :func:`select_demand`.
 
     ``multiple`` rounds the order quantity to the order multiple;
-    ``min_order`` rounds it to the minimum order quantity. In the
-    ``min_order`` policy the periodic value still uses the multiple-rounded
-    quantity and the periodic consumption as daily demand.
+    ``min_order`` rounds it to the minimum order quantity. All values of a row
+    follow from that quantity and the row's own demand.
     """
-    eoq = economic_order_qty()
-    with_q = items.withColumns(
-        {
-            "opt_order_qty_som": eoq,
-        }
-    ).withColumns(
-        {
-            "_q_multiple": round_to_multiple(F.col("opt_order_qty_som")),
-            "_q_min": round_to_min_order(F.col("opt_order_qty_som")),
-        }
-    )
-    if policy == MULTIPLE:
-        q = F.col("_q_multiple")
-        periodic = periodic_optimization_value(q)
-    elif policy == MIN_ORDER:
-        q = F.col("_q_min")
-        periodic = optimization_value(
-            F.col("_q_multiple"), x.SP, div(F.col("consumption_periodic"), F.lit(30.0))
-        )
-    else:
+    rounding = {MULTIPLE: round_to_multiple, MIN_ORDER: round_to_min_order}
+    if policy not in rounding:
         raise ValueError(f"unknown policy {policy}")
-    with_i = with_q.withColumns({"opt_order_qty": q, "order_interval": order_interval(q)})
-    i = F.col("order_interval")
-    out = with_i.withColumns(
-        {
-            "recommended_min_stock_value": recommended_stock(q),
-            "optimization_value": optimization_value(q),
-            "periodic_optimization_value": periodic,
-            "reporting_stock_level": reorder_level(q, i),
-            "time_to_next_order": time_to_next_order(),
-            "viewing_horizon": viewing_horizon(i),
-        }
+    q, i = F.col("opt_order_qty"), F.col("order_interval")
+    return (
+        items.withColumn("opt_order_qty_som", economic_order_qty())
+        .withColumn("opt_order_qty", rounding[policy](F.col("opt_order_qty_som")))
+        .withColumn("order_interval", order_interval(q))
+        .withColumns(
+            {
+                "recommended_min_stock_value": recommended_stock(q),
+                "optimization_value": optimization_value(q),
+                "periodic_optimization_value": periodic_optimization_value(q),
+                "reporting_stock_level": reorder_level(q, i),
+                "time_to_next_order": time_to_next_order(),
+                "viewing_horizon": viewing_horizon(i),
+            }
+        )
     )
-    return out.drop("_q_multiple", "_q_min")
 
 
 def min_order_policy(items: DataFrame) -> DataFrame:

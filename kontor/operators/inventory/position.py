@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.expr import round_half_up, whole_months_between
+from kontor.operators.inventory.demand import ITEM
 from kontor.operators.inventory.params import (
     BASIS_FORECAST,
     BASIS_HISTORY,
@@ -19,6 +20,7 @@ from kontor.operators.inventory.params import (
     OUTSTANDING_PART_TYPES,
     StockParams,
 )
+from kontor.operators.joins import join_null_safe
 
 ITEM_ATTRIBUTES = (
     "company",
@@ -40,22 +42,22 @@ SNAPSHOT_KEYS = (
 
 
 def movement_snapshots(movements: DataFrame, lead_stats: DataFrame) -> DataFrame:
-    """One row per item, attributes, movement, time and lead-time statistics.
+    """One row per item, attributes, movement and time, with lead-time statistics.
 
-    Movements with an MRP group are left-joined to the lead-time statistics
-    of their part and raw area (every part type of the item, so an item with
-    two part types yields two rows per movement) and aggregated; a group is
-    kept when its summed cost is positive.
+    Movements with an MRP group take the lead-time statistics of their own
+    item and part type (at most one row, so no movement repeats) and are
+    aggregated; a group is kept when its summed cost is positive.
     """
     stats = lead_stats.select(
         "company",
         "part_i_d",
         F.col("area").alias("mvmt_m_r_p_area"),
+        "part_type",
         "avg_lead_days",
         "stddev_lead_days",
     )
-    joined = movements.where(F.col("mvmt_m_r_p_group").isNotNull()).join(
-        stats, ["company", "part_i_d", "mvmt_m_r_p_area"], "left"
+    joined = join_null_safe(
+        movements.where(F.col("mvmt_m_r_p_group").isNotNull()), stats, (*ITEM, "part_type")
     )
     cost = F.col("mvmt_average_costs_total_corp_cur")
     line_order = F.struct(
@@ -158,7 +160,7 @@ def stock_position(snapshots: DataFrame, periodic: DataFrame) -> DataFrame:
         "number_of_movements_postings_periodic",
         "avg_stock_periodic",
     )
-    joined = snapshots.join(per, ["company", "part_i_d", "mvmt_m_r_p_area"], "left")
+    joined = join_null_safe(snapshots, per, ITEM)
     order_key = F.struct(
         "last_order_date", "mvmt_object_i_d", "mvmt_creation_date_time", "avg_lead_days", "stddev_lead_days"
     )

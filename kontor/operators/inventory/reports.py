@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kontor.functions.expr import least_keep_null
 from kontor.operators.inventory import demand, policy, position
 from kontor.operators.inventory.params import DEFAULT_PARAMS, StockParams
+from kontor.operators.joins import join_null_safe
 
 # Descriptive attributes of an item, and the extras of the savings report.
 ATTRIBUTES = (
@@ -30,8 +31,9 @@ SAVINGS_EXTRAS = (
     "part_selection",
     "s_artikel_sb_produktmanager",
     "part_replenishment_time",
-    "mvmt_average_costs_total_corp_cur",
 )
+# What tells the described variants of an item apart.
+VARIANT = ("company", "part_i_d", "mvmt_m_r_p_area", "part_desc1", "part_group", "part_type")
 
 MODEL_COLUMNS = (
     "company",
@@ -126,19 +128,20 @@ def stock_stages(
 
     ``store(df, name)`` materializes a stage and returns it read back (for
     example :func:`kontor.sources.reports.write_table`). It is applied to the
-    two per-item stages that several later stages read: the lead-time
-    statistics and the stock position. Each is then computed once per run,
+    small stages that several later stages read: the default planning areas, the
+    lead-time statistics and the stock position. Each is then computed once per run,
     and a retry after a lost executor restarts from the stored table instead
     of from the ledger. Without ``store`` the whole model stays one lazy plan.
     """
     keep = store or (lambda df, name: df)
     moves = demand.prepare_movements(ledger, demand.order_constraints(part_supplier))
     fc = demand.forecast_demand(forecast, validation, params)
-    default_area = demand.default_planning_area(moves)
+    default_area = keep(demand.default_planning_area(moves), "default_planning_area")
     stats = keep(
         demand.lead_time_stats(demand.lead_time_observations(moves, default_area)),
         "lead_time_stats",
     )
+    moves = demand.place_movements(moves, default_area)
     periodic = demand.periodic_consumption(moves, demand.lookback_start(stats, params))
     snaps = position.movement_snapshots(moves, stats)
     months = position.history_months(snaps)
@@ -159,25 +162,35 @@ def part_attributes(movements: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
     )
 
 
+def latest_descriptions(movements: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per described variant of an item: the attributes that its latest
+    movement gives (latest export date, then time, then movement id)."""
+    shown = [c for c in (*ATTRIBUTES, *extra) if c not in (*VARIANT, "export_date_to")]
+    latest = F.struct("export_date_to", "mvmt_creation_date_time", "mvmt_object_i_d", *shown)
+    return (
+        movements.where(F.col("part_desc1").isNotNull())
+        .groupBy(*VARIANT)
+        .agg(F.max(latest).alias("_latest"))
+        .select(*VARIANT, *[F.col(f"_latest.{c}").alias(c) for c in (*shown, "export_date_to")])
+    )
+
+
 def next_order_date(
     policy_df: DataFrame,
-    attributes: DataFrame,
+    descriptions: DataFrame,
     params: StockParams = DEFAULT_PARAMS,
 ) -> DataFrame:
-    """Policy rows joined to the item attributes (inner, so items without an
-    area drop out), duplicates removed, with the next order date
+    """Every described policy row, once, with its own attributes and the next order date
     ``export date + least(T, max_date_delta)`` (NULL when ``T`` is)."""
-    attr_cols = [c for c in attributes.columns if c not in ("company", "part_i_d", "mvmt_m_r_p_area")]
-    pol = policy_df.select(
-        "company", "part_i_d", "mvmt_m_r_p_area", *_POLICY_COLUMNS
-    )
-    joined = pol.join(attributes, ["company", "part_i_d", "mvmt_m_r_p_area"], "inner")
+    further = [c for c in descriptions.columns if c not in ATTRIBUTES]
+    rows = policy_df.select(*VARIANT, *_POLICY_COLUMNS)
     days = least_keep_null(F.col("time_to_next_order"), F.lit(float(params.max_date_delta)))
-    raw = F.date_add(F.col("export_date_to"), days.try_cast("int"))
-    return joined.select(
-        "company", "part_i_d", "mvmt_m_r_p_area", *attr_cols, *_POLICY_COLUMNS,
-        raw.alias("next_order_date"),
-    ).distinct()
+    return join_null_safe(rows, descriptions, VARIANT, "inner").select(
+        *ATTRIBUTES,
+        *further,
+        *_POLICY_COLUMNS,
+        F.date_add(F.col("export_date_to"), days.try_cast("int")).alias("next_order_date"),
+    )
 
 
 def _date_text(c) -> F.Column:
@@ -201,14 +214,14 @@ def stock_model(
     """
     st = stages or stock_stages(ledger, part_supplier, forecast, validation, params)
     pol = policy.order_policy(st.items, order_policy)
-    dated = next_order_date(pol, part_attributes(st.movements), params)
+    dated = next_order_date(pol, latest_descriptions(st.movements), params)
     raw = F.col("next_order_date")
     floored = F.when(raw < F.col("export_date_to"), F.col("export_date_to")).otherwise(raw)
 
     def not_negative(c: str) -> F.Column:
         return F.when(F.col(c) < 0, F.lit(0.0)).otherwise(F.col(c)).alias(c)
 
-    out = dated.select(
+    return dated.select(
         *MODEL_COLUMNS[:24],
         F.round("last_stock_amount", 0).alias("last_stock_amount"),
         "recommended_min_stock_value",
@@ -221,7 +234,6 @@ def stock_model(
         _date_text(raw).alias("next_order_point_calc"),
         _date_text(floored).alias("next_order_point"),
     )
-    return out.distinct()
 
 
 def savings_report(
@@ -233,18 +245,16 @@ def savings_report(
     stages: StockStages | None = None,
 ) -> DataFrame:
     """Per item: observed minus planned lead time, order multiple minus
-    minimum quantity and the potential savings ``(m - moq) * movement cost``.
-
-    The attributes include the movement cost, so an item yields one row per
-    distinct cost.
-    """
+    minimum quantity and the potential savings ``(m - moq) * latest unit cost``."""
     st = stages or stock_stages(ledger, part_supplier, forecast, validation, params)
     pol = policy.order_policy(st.items, policy.MULTIPLE)
-    dated = next_order_date(pol, part_attributes(st.movements, SAVINGS_EXTRAS), params)
+    dated = next_order_date(pol, latest_descriptions(st.movements, SAVINGS_EXTRAS), params)
     m, moq = F.col("part_supp_order_multiple"), F.col("part_supp_min_order_qty")
     return dated.select(
         "company",
         "part_i_d",
+        "mvmt_m_r_p_area",
+        "part_group",
         "part_type",
         "part_selection",
         "part_desc1",
@@ -260,7 +270,7 @@ def savings_report(
         "part_supp_min_order_qty",
         "part_supp_order_multiple",
         (m - moq).alias("diff_moq"),
-        ((m - moq) * F.col("mvmt_average_costs_total_corp_cur").cast("double")).alias(
+        ((m - moq) * F.col("last_unit_price")).alias(
             "potential_savings"
         ),
     )
@@ -308,33 +318,35 @@ def part_master_summary(
 def master_data_delta_report(
     model: DataFrame, summary: DataFrame, extra: tuple[str, ...] = ()
 ) -> DataFrame:
-    """The stock model joined to the part-master summary on part: lead-time
-    delta, order multiple minus minimum quantity, optimization value."""
-    mdl = model.select(
-        "company",
-        "part_i_d",
-        "avg_general_replenishment_time",
-        F.col("part_supp_order_multiple").alias("_m"),
-        "optimization_value",
+    """The stock model compared with the part master, one row per model row:
+    lead-time delta, order multiple minus minimum quantity, optimization value.
+
+    Of several master rows with the same part, type and description, the one
+    with the longest planned lead time counts.
+    """
+    keys = ("company", "part_i_d", "part_type", "part_desc1")
+    shown = ("part_selection", "part_desc2", "mvmt_m_r_p_group_desc", *extra)
+    master = (
+        summary.groupBy(*keys)
+        .agg(
+            F.max(F.struct("part_replenishment_time", *shown)).alias("_master"),
+            F.max("part_supp_min_order_qty").alias("_moq"),
+        )
+        .select(*keys, "_master.*", "_moq")
     )
-    s = summary.select(
-        "company",
-        "part_i_d",
-        F.col("part_type").alias("_type"),
-        "part_selection",
-        "part_desc1",
-        "part_desc2",
+    rows = model.select(
+        *VARIANT,
         "mvmt_m_r_p_group",
-        "mvmt_m_r_p_group_desc",
-        *extra,
-        "part_replenishment_time",
-        F.col("part_supp_min_order_qty").alias("_moq"),
+        "avg_general_replenishment_time",
+        "part_supp_order_multiple",
+        "optimization_value",
     )
-    joined = mdl.join(s, ["company", "part_i_d"], "inner")
-    return joined.select(
+    return join_null_safe(rows, master, keys, "inner").select(
         "company",
         "part_i_d",
-        F.col("_type").alias("part_type"),
+        "mvmt_m_r_p_area",
+        "part_group",
+        "part_type",
         "part_selection",
         "part_desc1",
         "part_desc2",
@@ -347,8 +359,10 @@ def master_data_delta_report(
             "delta_part_replenishment_time"
         ),
         F.col("_moq").alias("part_supp_min_order_qty"),
-        F.col("_m").alias("part_supp_order_multiple"),
-        (F.col("_m") - F.col("_moq").cast("double")).alias("delta_part_supp_order_multiple"),
+        "part_supp_order_multiple",
+        (F.col("part_supp_order_multiple") - F.col("_moq").cast("double")).alias(
+            "delta_part_supp_order_multiple"
+        ),
         "optimization_value",
     )
 
@@ -369,14 +383,21 @@ def part_drilldown(
 
 def excess_capital_by_group(model: DataFrame) -> DataFrame:
     """Capital in excess stock per company, part group and MRP group: the
-    number of items, the items with excess (optimization value above 0), and
-    the summed optimization values, current and periodic (NULL values are
-    skipped). Built on the model's rows, so partial aggregation keeps the
-    shuffle to one record per group and task."""
+    distinct items, those with excess (optimization value above 0), and the
+    summed optimization values, current and periodic (NULL values are skipped)."""
     opt = F.col("optimization_value")
-    return model.groupBy("company", "part_group", "mvmt_m_r_p_group").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.count(F.when(opt > 0, F.lit(1))).alias("items_with_excess"),
-        F.sum(opt).alias("excess_capital"),
-        F.sum("periodic_optimization_value").alias("periodic_excess_capital"),
+    return (
+        model.groupBy("company", "part_group", "mvmt_m_r_p_group", "part_i_d", "mvmt_m_r_p_area")
+        .agg(
+            F.max(F.coalesce(opt > 0, F.lit(False))).alias("_excess"),
+            F.sum(opt).alias("_now"),
+            F.sum("periodic_optimization_value").alias("_periodic"),
+        )
+        .groupBy("company", "part_group", "mvmt_m_r_p_group")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.count_if("_excess").alias("items_with_excess"),
+            F.sum("_now").alias("excess_capital"),
+            F.sum("_periodic").alias("periodic_excess_capital"),
+        )
     )

@@ -1,4 +1,4 @@
-"""Join helpers for skewed keys and checked broadcasts.
+"""Join helpers for skewed keys and for keys that may be NULL.
 
 ``pairs_on_key`` emits every left-right pair that shares a key. When one key
 holds many rows on both sides its pairs grow quadratically, yet its input
@@ -13,33 +13,34 @@ each cell holds about ``bound`` pairs. Nothing is dropped or capped.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The count is one cheap job on a small input; beyond the bound the join
-    stays a shuffle join (and AQE may still broadcast at run time).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def join_null_safe(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str = "left") -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL; the keys appear once, from the left side."""
+    other = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    same = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys])
+    return left.join(other, same, how).drop(*[f"_right_{key}" for key in keys])
 
 
 def _salts(left_counts: DataFrame, right_counts: DataFrame, key: str, bound: int) -> DataFrame:
-    """Bucket counts (a, b) for the keys whose pair count reaches ``bound``."""
-    pairs = F.col("nl") * F.col("nr")
-    # a * b ~ pairs / bound, split evenly; each factor at least 1
-    per_side = F.ceil(F.sqrt(pairs / F.lit(float(bound))))
+    """Bucket counts (a, b) for the keys whose pair count reaches ``bound``.
+
+    A side has at most as many buckets as rows; the other side then takes more,
+    so that a cell holds about ``bound`` pairs whatever the two sizes.
+    """
+    cells = F.col("nl") * F.col("nr") / F.lit(float(bound))
     return (
         left_counts.join(right_counts, key)
-        .where(pairs >= bound)
-        .select(
-            key,
-            F.least(per_side, F.col("nl")).cast("int").alias("_a"),
-            F.least(per_side, F.col("nr")).cast("int").alias("_b"),
-        )
+        .where(cells >= 1)
+        .withColumn("_a", F.least(F.ceil(F.sqrt(cells)), F.col("nl")))
+        .withColumn("_b", F.least(F.ceil(cells / F.col("_a")), F.col("nr")))
+        .withColumn("_a", F.least(F.ceil(cells / F.col("_b")), F.col("nl")))
+        .select(key, F.col("_a").cast("int").alias("_a"), F.col("_b").cast("int").alias("_b"))
     )
 
 
@@ -50,7 +51,6 @@ def pairs_on_key(
     left_id: str,
     right_id: str,
     bound: int = 250_000,
-    max_hot_keys: int = 1_000_000,
 ) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on ``key``, salted for hot keys.
 
@@ -62,9 +62,7 @@ def pairs_on_key(
         raise ValueError("bound must be positive")
     lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("nl"))
     rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("nr"))
-    # Number of hot keys is at most (rows of both sides) / (2 * sqrt(bound));
-    # broadcast only after checking it.
-    hot = broadcast_if_small(_salts(lc, rc, key, bound), max_hot_keys)
+    hot = _salts(lc, rc, key, bound)
 
     l = left.join(hot, key, "left").select(
         "*",

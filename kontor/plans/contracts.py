@@ -26,14 +26,19 @@ def union_contract_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return con.union_contract_shards(*contract_shards(spark, tables_dir))
 
 
+def _all_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of all shards in one scan of the stored table."""
+    return read_table(spark, tables_dir, "contract_versions").where(F.col("shard").isin(*SHARDS))
+
+
 def latest_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows carrying the highest version of their company and customer."""
-    return con.latest_contracts(union_contract_shards(spark, tables_dir))
+    return con.latest_contracts(_all_contracts(spark, tables_dir))
 
 
 def contracts_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest contracts with the customers' since-dates, written as a table."""
-    contracts = union_contract_shards(spark, tables_dir)
+    contracts = _all_contracts(spark, tables_dir)
     ledger = read_table(spark, tables_dir, "pa_export")
     return write_table(con.contracts_with_customers(contracts, ledger), "contracts_with_customers")
 
@@ -68,7 +73,7 @@ FROM rd LEFT JOIN cust ON cust.company = rd.firma_vertrag AND cust.customer_i_d
 
 def customer_contract_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual value and contract counts of each customer's latest contracts."""
-    return con.customer_contract_value(union_contract_shards(spark, tables_dir))
+    return con.customer_contract_value(_all_contracts(spark, tables_dir))
 
 
 # DuckDB: latest contracts summed per company, customer and currency.
@@ -91,7 +96,7 @@ def latest_contracts_merge(
     A later call with the same ``work_dir`` resumes a stopped merge, or merges
     a folder of further contracts into the table."""
     work = work_dir or new_output_path(spark, "latest_contracts_merge")
-    return run_contract_merge(spark, union_contract_shards(spark, tables_dir), work)
+    return run_contract_merge(spark, _all_contracts(spark, tables_dir), work)
 
 
 # DuckDB: the merged target equals the latest contracts without the rank.

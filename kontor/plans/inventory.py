@@ -153,7 +153,7 @@ def next_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next order date per item, capped at the largest date offset."""
     st = _stages(spark, tables_dir)
     pol = policy.order_policy(st.items, policy.MULTIPLE)
-    return reports.next_order_date(pol, reports.part_attributes(st.movements), DEFAULT_PARAMS)
+    return reports.next_order_date(pol, reports.latest_descriptions(st.movements), DEFAULT_PARAMS)
 
 
 def stock_optimization_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,6 +270,14 @@ r AS (
 SELECT company, part_i_d, area AS default_area FROM r WHERE rk = 1
 """
 
+# DuckDB: the ledger with missing planning areas filled from the part's default.
+PLACED_LEDGER_SQL = f"""
+SELECT p.* REPLACE (coalesce(p.mvmt_m_r_p_area, d.default_area) AS mvmt_m_r_p_area)
+FROM pa_export p LEFT JOIN ({DEFAULT_PLANNING_AREA_SQL}) d
+  ON p.company = d.company AND p.part_i_d = d.part_i_d
+WHERE p.part_i_d IS NOT NULL
+"""
+
 # DuckDB: observed lead days per movement.
 LEAD_TIME_OBSERVATIONS_SQL = f"""
 SELECT p.mvmt_object_i_d, p.company, p.part_i_d,
@@ -349,14 +357,15 @@ WITH m AS (
            * CAST(p.mvmt_average_costs_total_corp_cur AS DOUBLE) AS dio_days_weighted,
          coalesce(c.order_multiple, 1) AS order_multiple,
          coalesce(c.min_order_qty, 1) AS min_order_qty
-  FROM pa_export p LEFT JOIN ({ORDER_CONSTRAINTS_SQL}) c
+  FROM ({PLACED_LEDGER_SQL}) p LEFT JOIN ({ORDER_CONSTRAINTS_SQL}) c
     ON p.company = c.company AND p.part_i_d = c.part_i_d
   WHERE p.part_i_d IS NOT NULL),
-s AS (SELECT company, part_i_d, area, avg_lead_days, stddev_lead_days FROM ({LEAD_TIME_STATS_SQL})),
+s AS (SELECT company, part_i_d, area, part_type, avg_lead_days, stddev_lead_days FROM ({LEAD_TIME_STATS_SQL})),
 j AS (
   SELECT m.*, s.avg_lead_days, s.stddev_lead_days
   FROM m LEFT JOIN s
-    ON m.company = s.company AND m.part_i_d = s.part_i_d AND m.mvmt_m_r_p_area = s.area
+    ON m.company = s.company AND m.part_i_d = s.part_i_d AND m.mvmt_m_r_p_area IS NOT DISTINCT FROM s.area
+   AND m.part_type IS NOT DISTINCT FROM s.part_type
   WHERE m.mvmt_m_r_p_group IS NOT NULL),
 g AS (
   SELECT {_SNAPSHOT_KEYS},
@@ -408,15 +417,14 @@ SELECT part_i_d, first_movement, last_movement,
 FROM t
 """
 
-# DuckDB: usage since the look-back start, per part and movement area; the
-# look-back rows of every area of the part apply.
+# DuckDB: usage since the item's own look-back start.
 PERIODIC_CONSUMPTION_SQL = f"""
 SELECT p.company, p.part_i_d, p.mvmt_m_r_p_area,
        min(coalesce(l.start_date, p.export_date_to - 365)) AS min_period_date,
        sum(p.mvmt_usage)::DECIMAL(28,4) AS consumption_periodic,
        count(p.mvmt_usage)::BIGINT AS number_of_movements_postings_periodic,
        {_half_up('avg(p.mvmt_on_hand)', 0)} AS avg_stock_periodic
-FROM pa_export p LEFT JOIN ({LOOKBACK_START_SQL}) l
+FROM ({PLACED_LEDGER_SQL}) p LEFT JOIN ({LOOKBACK_START_SQL}) l
   ON p.company = l.company AND p.part_i_d = l.part_i_d AND l.area IS NOT DISTINCT FROM p.mvmt_m_r_p_area
 WHERE p.part_i_d IS NOT NULL AND p.mvmt_usage IS NOT NULL
   AND coalesce(l.start_date, p.export_date_to - 365) <= p.mvmt_creation_date_time
@@ -439,7 +447,8 @@ WITH j AS (
   SELECT s.*, p.min_period_date, p.consumption_periodic,
          p.number_of_movements_postings_periodic, p.avg_stock_periodic
   FROM ({MOVEMENT_SNAPSHOTS_SQL}) s LEFT JOIN ({PERIODIC_CONSUMPTION_SQL}) p
-    ON s.company = p.company AND s.part_i_d = p.part_i_d AND s.mvmt_m_r_p_area = p.mvmt_m_r_p_area),
+    ON s.company = p.company AND s.part_i_d = p.part_i_d
+   AND s.mvmt_m_r_p_area IS NOT DISTINCT FROM p.mvmt_m_r_p_area),
 g AS (
   SELECT {_ITEM_KEYS},
          last(pur_order_doc_open ORDER BY {_ORDER_KEY}) AS pur_order_doc_open,
@@ -532,14 +541,7 @@ def _order_policy_sql(rounding: str) -> str:
         f"WHEN {eoq} > {moq} AND {eoq} > {whole} THEN {m} * ({_trunc(f'{eoq} / NULLIF({m}, 0)')} + 1) "
         f"WHEN {eoq} > {moq} AND {eoq} <= {whole} THEN {whole} END"
     )
-    if rounding == "multiple":
-        q, periodic_target, periodic_value = "q_multiple", "target", "unit_value"
-    else:
-        q = "q_min"
-        periodic_target = (
-            "q_multiple + consumption_periodic / 30.0 * (3 * stddev_replenishment_time) + last_safety_stock"
-        )
-        periodic_value = "last_unit_price + (order_process_costs + delivery_costs) / NULLIF(q_multiple, 0)"
+    q = "q_multiple" if rounding == "multiple" else "q_min"
     return f"""
 WITH i AS ({SELECT_DEMAND_SQL}),
 a AS (
@@ -570,7 +572,7 @@ SELECT company, part_i_d, mvmt_m_r_p_area, part_group, part_type, part_desc1,
        {eoq}, q AS opt_order_qty, order_interval,
        {_half_up('target', 0)} AS recommended_min_stock_value,
        {_half_up('(last_stock_amount - target) * unit_value', 2)} AS optimization_value,
-       {_half_up(f'(avg_stock_periodic - ({periodic_target})) * ({periodic_value})', 2)}
+       {_half_up('(avg_stock_periodic - target) * unit_value', 2)}
          AS periodic_optimization_value,
        {_half_up(f"""CASE WHEN avg_general_replenishment_time <= order_interval
                  THEN base - {_trunc('avg_general_replenishment_time / NULLIF(order_interval, 0)')}
@@ -600,25 +602,31 @@ _POLICY_COLS = (
 )
 _ATTR_COLS = "part_desc1, part_group, part_group_desc, part_type, part_type_description, export_date_to"
 _SAVINGS_EXTRA_COLS = (
-    "part_desc2, part_selection, s_artikel_sb_produktmanager, part_replenishment_time, "
-    "mvmt_average_costs_total_corp_cur"
+    "part_desc2, part_selection, s_artikel_sb_produktmanager, part_replenishment_time"
 )
 
 
 def _next_order_date_sql(rounding: str, extra: str = "") -> str:
-    """DuckDB: policy rows joined to the item attributes, next order date."""
+    """DuckDB: policy rows with the attributes of the variant's latest movement, next order date."""
     attrs = f"{_ATTR_COLS}, {extra}" if extra else _ATTR_COLS
     pol_cols = ", ".join(f"p.{c.strip()}" for c in _POLICY_COLS.split(","))
     attr_cols = ", ".join(f"a.{c.strip()}" for c in attrs.split(","))
+    others = [c.strip() for c in f"part_group_desc, part_type_description, {extra}".split(",") if c.strip()]
+    latest = ", ".join(
+        f"{c} DESC NULLS LAST"
+        for c in ("export_date_to", "mvmt_creation_date_time", "mvmt_object_i_d", *others)
+    )
+    variant = ("company", "part_i_d", "mvmt_m_r_p_area", "part_desc1", "part_group", "part_type")
+    same = " AND ".join(f"p.{c} IS NOT DISTINCT FROM a.{c}" for c in variant)
     return f"""
-SELECT DISTINCT p.company, p.part_i_d, p.mvmt_m_r_p_area, {attr_cols}, {pol_cols},
+SELECT p.company, p.part_i_d, p.mvmt_m_r_p_area, {attr_cols}, {pol_cols},
        a.export_date_to + CAST(CASE WHEN p.time_to_next_order IS NULL THEN NULL
                                     ELSE least(p.time_to_next_order, 5000.0) END AS INTEGER)
          AS next_order_date
 FROM ({_order_policy_sql(rounding)}) p
-JOIN (SELECT DISTINCT company, part_i_d, mvmt_m_r_p_area, {attrs}
-      FROM pa_export WHERE part_i_d IS NOT NULL AND part_desc1 IS NOT NULL) a
-  ON p.company = a.company AND p.part_i_d = a.part_i_d AND p.mvmt_m_r_p_area = a.mvmt_m_r_p_area
+JOIN (SELECT * FROM ({PLACED_LEDGER_SQL}) WHERE part_desc1 IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY {", ".join(variant)} ORDER BY {latest}) = 1) a
+  ON {same}
 """
 
 
@@ -633,7 +641,7 @@ def _date_text_sql(x: str) -> str:
 def _stock_model_sql(rounding: str) -> str:
     """DuckDB: the 34-column stock model."""
     return f"""
-SELECT DISTINCT company, part_i_d, mvmt_m_r_p_area, part_desc1, part_group, part_group_desc,
+SELECT company, part_i_d, mvmt_m_r_p_area, part_desc1, part_group, part_group_desc,
        part_type, part_type_description, mvmt_m_r_p_group, consumption_per_month,
        som_base_indicator, min_period_date, consumption_periodic,
        number_of_movements_postings_periodic, last_safety_stock, delivery_costs,
@@ -660,43 +668,45 @@ STOCK_MODEL_MIN_ORDER_POLICY_SQL = _stock_model_sql("min_order")
 
 # DuckDB: lead-time delta, multiple minus minimum quantity and potential savings.
 STOCK_SAVINGS_REPORT_SQL = f"""
-SELECT company, part_i_d, part_type, part_selection, part_desc1, part_desc2, mvmt_m_r_p_group,
-       mvmt_m_r_p_group_desc, s_artikel_sb_produktmanager, part_replenishment_time,
+SELECT company, part_i_d, mvmt_m_r_p_area, part_group, part_type, part_selection, part_desc1,
+       part_desc2, mvmt_m_r_p_group, mvmt_m_r_p_group_desc, s_artikel_sb_produktmanager, part_replenishment_time,
        avg_general_replenishment_time,
        avg_general_replenishment_time - part_replenishment_time AS diff_replenishment_time,
        part_supp_min_order_qty, part_supp_order_multiple,
        part_supp_order_multiple - part_supp_min_order_qty AS diff_moq,
        (part_supp_order_multiple - part_supp_min_order_qty)
-         * CAST(mvmt_average_costs_total_corp_cur AS DOUBLE) AS potential_savings
+         * last_unit_price AS potential_savings
 FROM ({_next_order_date_sql("multiple", _SAVINGS_EXTRA_COLS)})
 """
 
 
 def _delta_sql(extra: str = "") -> str:
-    """DuckDB: the stock model joined to the part-master summary on part."""
-    summary_keys = "company, part_i_d, part_type, part_selection, part_desc1, part_desc2"
-    keys = f"{summary_keys}, {extra}, part_replenishment_time" if extra else (
-        f"{summary_keys}, part_replenishment_time"
-    )
+    """DuckDB: the stock model with the part-master row of the longest planned lead time."""
     extra_sel = f"s.{extra}, " if extra else ""
+    keys = f"part_selection, part_desc2, {extra}" if extra else "part_selection, part_desc2"
+    others = ["part_replenishment_time", "part_selection", "part_desc2", "mvmt_m_r_p_group_desc"]
+    longest = ", ".join(f"{c} DESC NULLS LAST" for c in (*others, *([extra] if extra else [])))
     return f"""
-WITH s AS (
-  SELECT p.*, q.part_supp_min_order_qty
-  FROM (SELECT {keys}, max(mvmt_m_r_p_group) AS mvmt_m_r_p_group,
-               max(mvmt_m_r_p_group_desc) AS mvmt_m_r_p_group_desc
-        FROM pa_export WHERE part_i_d IS NOT NULL GROUP BY ALL) p
-  JOIN (SELECT company, part_i_d, max(part_supp_min_order_qty) AS part_supp_min_order_qty
-        FROM part_supplier WHERE part_i_d IS NOT NULL GROUP BY ALL) q
-    ON p.company = q.company AND p.part_i_d = q.part_i_d)
-SELECT m.company, m.part_i_d, s.part_type, s.part_selection, s.part_desc1, s.part_desc2,
-       s.mvmt_m_r_p_group, s.mvmt_m_r_p_group_desc, {extra_sel}s.part_replenishment_time,
+WITH g AS (
+  SELECT company, part_i_d, part_type, part_desc1, {keys}, part_replenishment_time,
+         max(mvmt_m_r_p_group_desc) AS mvmt_m_r_p_group_desc
+  FROM pa_export WHERE part_i_d IS NOT NULL GROUP BY ALL),
+s AS (
+  SELECT g.*, q.moq
+  FROM g JOIN (SELECT company, part_i_d, max(part_supp_min_order_qty) AS moq
+               FROM part_supplier WHERE part_i_d IS NOT NULL GROUP BY ALL) q
+    ON g.company = q.company AND g.part_i_d = q.part_i_d
+  QUALIFY row_number() OVER (PARTITION BY g.company, g.part_i_d, part_type, part_desc1 ORDER BY {longest}) = 1)
+SELECT m.company, m.part_i_d, m.mvmt_m_r_p_area, m.part_group, m.part_type, s.part_selection,
+       m.part_desc1, s.part_desc2, m.mvmt_m_r_p_group, s.mvmt_m_r_p_group_desc, {extra_sel}s.part_replenishment_time,
        m.avg_general_replenishment_time,
        m.avg_general_replenishment_time - s.part_replenishment_time AS delta_part_replenishment_time,
-       s.part_supp_min_order_qty, m.part_supp_order_multiple,
-       m.part_supp_order_multiple - CAST(s.part_supp_min_order_qty AS DOUBLE)
-         AS delta_part_supp_order_multiple,
+       s.moq AS part_supp_min_order_qty, m.part_supp_order_multiple,
+       m.part_supp_order_multiple - CAST(s.moq AS DOUBLE) AS delta_part_supp_order_multiple,
        m.optimization_value
-FROM ({STOCK_OPTIMIZATION_MODEL_SQL}) m JOIN s ON m.company = s.company AND m.part_i_d = s.part_i_d
+FROM ({STOCK_OPTIMIZATION_MODEL_SQL}) m JOIN s
+  ON m.company = s.company AND m.part_i_d = s.part_i_d AND m.part_desc1 = s.part_desc1
+ AND m.part_type IS NOT DISTINCT FROM s.part_type
 """
 
 
@@ -709,10 +719,11 @@ PART_DRILLDOWN_SQL = (
     f"WHERE company = '{DRILLDOWN_COMPANY}' AND part_i_d = '{DRILLDOWN_PART}'"
 )
 
+_ITEM = "struct_pack(part := part_i_d, area := mvmt_m_r_p_area)"
 # DuckDB: the stock model's excess capital per company, part group and MRP group.
 EXCESS_CAPITAL_BY_GROUP_SQL = f"""
-SELECT company, part_group, mvmt_m_r_p_group, count(*)::BIGINT AS items,
-       count(*) FILTER (WHERE optimization_value > 0)::BIGINT AS items_with_excess,
+SELECT company, part_group, mvmt_m_r_p_group, count(DISTINCT {_ITEM})::BIGINT AS items,
+       count(DISTINCT {_ITEM}) FILTER (WHERE optimization_value > 0)::BIGINT AS items_with_excess,
        sum(optimization_value)::DOUBLE AS excess_capital,
        sum(periodic_optimization_value)::DOUBLE AS periodic_excess_capital
 FROM ({STOCK_OPTIMIZATION_MODEL_SQL})

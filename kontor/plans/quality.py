@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kontor.operators import quality as dq
-from kontor.operators.joins import broadcast_if_small
 from kontor.sources.tables import CUSTOMER_STAGING_COLUMNS, read_table
 
 
@@ -15,7 +14,7 @@ def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     # a lookup of stored checks; broadcast once its size is checked
-    return broadcast_if_small(read_table(spark, tables_dir, "verdicts"))
+    return read_table(spark, tables_dir, "verdicts")
 
 
 def check_mandatory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,8 +61,8 @@ ITEM = (
     [
         (policy.MULTIPLE, 10, 400, 40, 480, 5252.00, 3232.00, 180, 82, 52),
         (policy.MULTIPLE, 90, 400, 40, 480, 5252.00, 3232.00, 180, 2, 132),
-        (policy.MIN_ORDER, 10, 500, 50, 580, 4233.60, 2929.00, 180, 82, 62),
-        (policy.MIN_ORDER, 90, 500, 50, 580, 4233.60, 2929.00, 480, 2, 142),
+        (policy.MIN_ORDER, 10, 500, 50, 580, 4233.60, 2217.60, 180, 82, 62),
+        (policy.MIN_ORDER, 90, 500, 50, 580, 4233.60, 2217.60, 480, 2, 142),
     ],
 )
 def test_order_policy_worked_example(spark, policy_name, lead, q, i, rec, opt, periodic, reorder, t, horizon):
@@ -309,3 +309,51 @@ def test_periodic_consumption_counts_each_movement_once(spark):
     got = demand.periodic_consumption(moves, windows).collect()
     counts = {r["mvmt_m_r_p_area"]: r["number_of_movements_postings_periodic"] for r in got}
     assert counts == {"a": 1, "b": 1, None: 1, "c": 1}
+
+
+def test_reports_have_one_row_per_described_item_variant(spark):
+    from kontor.operators.inventory import reports
+    from kontor.sources.tables import read_table
+
+    d = tables_dir("sf0.01")
+    ledger, supp, fc, val = [
+        read_table(spark, d, t) for t in ("pa_export", "part_supplier", "forecast", "forecast_validation")
+    ]
+    stages = jobs._stages(spark, d)
+    items = policy.order_policy(stages.items).where(F.col("part_desc1").isNotNull()).cache()
+    model = reports.stock_model(ledger, supp, fc, val, stages=stages).cache()
+    assert model.count() == items.count()
+    groups = reports.excess_capital_by_group(model)
+    excess = items.select(F.sum(F.greatest("optimization_value", F.lit(0.0))
+                                + F.col("optimization_value") * 0)).collect()[0][0]
+    assert groups.select(F.sum("excess_capital")).collect()[0][0] == pytest.approx(excess)
+    savings = reports.savings_report(ledger, supp, fc, val, stages=stages)
+    delta = reports.master_data_delta_report(model, reports.part_master_summary(ledger, supp))
+    for report in (savings, delta):
+        rows = [tuple(r) for r in report.collect()]
+        assert len(rows) == len(set(rows)) <= items.count()
+
+
+def test_movements_take_the_lead_time_of_their_own_area_and_part_type(spark):
+    """One part with two part types; the movement without an area belongs to the part's default area."""
+    names = ("company string, part_i_d string, mvmt_m_r_p_area string, part_type int, part_group string, "
+             "part_desc1 string, mvmt_m_r_p_group string, mvmt_m_r_p_group_desc string, mvmt_object_i_d bigint, "
+             "mvmt_creation_date_time string, pur_order_doc_open boolean, pur_order_doc_date string, "
+             "mvmt_average_costs_total_corp_cur double, mvmt_on_hand double, delivery_costs double, "
+             "mvmt_m_l_m_safety_stock double, mvmt_usage double, dio_days_weighted double, "
+             "order_multiple double, min_order_qty double")
+    rest = ("g", "d", "m", "md")
+    line = (True, "2024-01-01", 2.0, 3.0, 1.0, 0.0, 5.0, 1.0, 1.0, 1.0)
+    moves = spark.createDataFrame(
+        [("1", "p", "a", 5, *rest, 1, "2024-01-01", *line), ("1", "p", None, 12, *rest, 2, "2024-01-02", *line)],
+        names,
+    )
+    placed = demand.place_movements(moves, demand.default_planning_area(moves))
+    stats = spark.createDataFrame(
+        [("1", "p", "a", 5, 7.0, 1.0), ("1", "p", "a", 12, 30.0, 2.0)],
+        "company string, part_i_d string, area string, part_type int, avg_lead_days double, stddev_lead_days double",
+    )
+    got = position.movement_snapshots(placed, stats).collect()
+    found = {(r["mvmt_object_i_d"], r["mvmt_m_r_p_area"], r["avg_lead_days"], r["part_consumption"]) for r in got}
+    assert len(got) == 2
+    assert found == {(1, "a", 7.0, 5.0), (2, "a", 30.0, 5.0)}

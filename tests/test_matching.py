@@ -252,3 +252,25 @@ def test_normalize_parties_and_blocking_keys_add_columns(spark):
     assert out[1]["address_norm"] == "hauptstrasse 5"
     assert out[1]["block_key"] == "muellerl"
     assert (out[2]["name_norm"], out[2]["address_norm"], out[2]["block_key"]) == ("", "", "")
+
+
+@pytest.mark.parametrize("left,right", [(1, 10**9), (10**9, 1), (30_000, 40_000), (600, 5_000_000)])
+def test_a_cell_of_a_hot_key_stays_near_the_bound(spark, left, right):
+    from kontor.operators.joins import _salts
+
+    counts = [spark.createDataFrame([("k", n)], f"key string, {name} bigint") for n, name in ((left, "nl"), (right, "nr"))]
+    row = _salts(*counts, "key", 250_000).collect()[0]
+    assert left * right / (row["_a"] * row["_b"]) <= 250_000
+    assert row["_a"] <= left and row["_b"] <= right
+
+
+def test_each_score_is_computed_once(spark):
+    from kontor.operators import matching as er
+
+    names = "left_id int, right_id int, left_name_norm string, right_name_norm string, " \
+            "left_address_norm string, right_address_norm string"
+    pairs = spark.createDataFrame([(1, 2, "a b", "a b", "x", "x"), (1, 3, "a b", "q", "x", "x")], names)
+    matches = er.fuzzy_matches(er.score_pairs(pairs, er.name_cutoff(0.85)))
+    plan = matches._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2
+    assert [(r["left_id"], r["right_id"]) for r in matches.collect()] == [(1, 2)]
