@@ -99,9 +99,9 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: perplexity under the model of trusted text, its language's limit, and the verdict."""
-    documents = read_table(spark, tables_dir, "documents")
-    judge = language_model.train_judge(documents, read_table(spark, tables_dir, "labels"))
-    return language_model.judged(documents, judge)
+    return language_model.judged(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    )
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
