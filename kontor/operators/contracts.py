@@ -9,6 +9,7 @@ NULL index ranks after every number.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -94,3 +95,34 @@ def customer_contract_value(contracts: DataFrame) -> DataFrame:
         F.sum("jahreswert").alias("annual_value"),
         F.count(F.when(F.col("gueltig_bis").isNull(), F.lit(1))).alias("open_ended_rows"),
     )
+
+
+def contract_renewal_outlook(contracts: DataFrame, as_of: dt.date, months: int = 12) -> DataFrame:
+    """What expires in each of the next ``months`` calendar months, per company and currency,
+    and the annual value still under contract after each month.
+
+    Only latest contract versions count, repeated rows once. A contract without
+    a start date has begun, and one without an end date never ends; a missing
+    annual value counts as 0. Every company and currency has a row for every month.
+    Each task sums its own contracts first, so only sums per month are shuffled.
+    """
+    first = F.trunc(F.lit(as_of), "month")
+    month = F.explode(F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda n: F.add_months(first, n)))
+    last_day = F.last_day("month")
+    ends, begins = F.col("gueltig_bis"), F.col("gueltig_ab")
+    expires = F.coalesce(ends.between(F.col("month"), last_day), F.lit(False))
+    remains = F.coalesce(begins <= last_day, F.lit(True)) & F.coalesce(ends > last_day, F.lit(True))
+    value = F.coalesce("jahreswert", F.lit(0).cast("decimal(18,2)"))
+    nothing = F.lit(0).cast("decimal(18,2)")
+    return (
+        latest_contracts(contracts)
+        .distinct()
+        .withColumn("currency", F.upper(F.btrim("waehrung", F.lit(" \t\n\r\x0b\x0c"))))
+        .withColumn("month", month)
+        .groupBy(F.col("firma_vertrag").alias("company"), "currency", "month")
+        .agg(
+            F.count_distinct(F.when(expires, F.col("vertrag_nr"))).alias("expiring_contracts"),
+            F.sum(F.when(expires, value).otherwise(nothing)).cast("decimal(38,2)").alias("expiring_value"),
+            F.sum(F.when(remains, value).otherwise(nothing)).cast("decimal(38,2)").alias("remaining_value"),
+        )
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +89,35 @@ GROUP BY 1, 2, 3
 """
 
 
+def contract_renewal_outlook(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 1, 1)
+) -> DataFrame:
+    """Annual contract value that expires in each of the next twelve months, and what stays."""
+    return con.contract_renewal_outlook(_all_contracts(spark, tables_dir), as_of)
+
+
+# DuckDB: distinct latest contracts against the twelve months of 2025.
+CONTRACT_RENEWAL_OUTLOOK_SQL = f"""
+WITH latest AS (
+  SELECT DISTINCT *, upper(trim(waehrung, E' \\t\\n\\r')) AS currency FROM ({LATEST_CONTRACTS_SQL})
+),
+months AS (
+  SELECT CAST(m AS DATE) AS month, last_day(CAST(m AS DATE)) AS last
+  FROM unnest(generate_series(DATE '2025-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS t(m)
+),
+pairs AS (SELECT DISTINCT firma_vertrag AS company, currency FROM latest)
+SELECT company, p.currency, month,
+  (SELECT COUNT(DISTINCT vertrag_nr) FROM latest l WHERE l.firma_vertrag = company
+    AND l.currency IS NOT DISTINCT FROM p.currency AND gueltig_bis BETWEEN month AND last)::BIGINT AS expiring_contracts,
+  COALESCE((SELECT SUM(jahreswert) FROM latest l WHERE l.firma_vertrag = company
+    AND l.currency IS NOT DISTINCT FROM p.currency AND gueltig_bis BETWEEN month AND last), 0)::DECIMAL(38,2) AS expiring_value,
+  COALESCE((SELECT SUM(jahreswert) FROM latest l WHERE l.firma_vertrag = company
+    AND l.currency IS NOT DISTINCT FROM p.currency AND (gueltig_ab IS NULL OR gueltig_ab <= last)
+    AND (gueltig_bis IS NULL OR gueltig_bis > last)), 0)::DECIMAL(38,2) AS remaining_value
+FROM pairs p CROSS JOIN months
+"""
+
+
 def latest_contracts_merge(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None
 ) -> DataFrame:

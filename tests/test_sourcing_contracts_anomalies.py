@@ -20,6 +20,7 @@ CASES = [
     (con_jobs.latest_contracts, con_jobs.LATEST_CONTRACTS_SQL),
     (con_jobs.contracts_with_customers, con_jobs.CONTRACTS_WITH_CUSTOMERS_SQL),
     (con_jobs.customer_contract_value, con_jobs.CUSTOMER_CONTRACT_VALUE_SQL),
+    (con_jobs.contract_renewal_outlook, con_jobs.CONTRACT_RENEWAL_OUTLOOK_SQL),
     (an_jobs.revenue_series, an_jobs.REVENUE_SERIES_SQL),
     (an_jobs.isolated_anomalies, an_jobs.ISOLATED_ANOMALIES_SQL),
     (an_jobs.revenue_anomaly_report, an_jobs.REVENUE_ANOMALY_REPORT_SQL),
@@ -178,3 +179,26 @@ def test_single_source_history_window_is_bounded_on_both_sides(spark):
     assert got[(" ", dt.date(2023, 2, 28))] == (1, None)  # a blank part is never flagged
     assert min(a for _, a in got) == dt.date(2023, 1, 31)
     assert max(a for _, a in got) == dt.date(2024, 2, 29)
+
+
+def test_renewal_outlook_by_hand(spark):
+    """Made-up contracts: an end inside and at the edge of a month, open dates, a repeat, no value."""
+    day = lambda text: text and dt.date.fromisoformat(text)
+    rows = [
+        ("A", day("2024-01-01"), day("2025-01-31"), 10, "EUR"), ("A", day("2024-01-01"), day("2025-01-31"), 10, "EUR"),
+        ("B", None, day("2025-02-01"), 5, " eur"), ("C", day("2025-02-15"), None, 7, "EUR"),
+        ("D", None, None, None, "EUR"), ("E", None, None, 3, None),
+    ]
+    contracts = spark.createDataFrame(
+        [("1", "k", 1, nr, begin, end, value, currency) for nr, begin, end, value, currency in rows],
+        "firma_vertrag string, kunde string, x_index int, vertrag_nr string, gueltig_ab date, "
+        "gueltig_bis date, jahreswert int, waehrung string",
+    ).withColumn("jahreswert", F.col("jahreswert").cast("decimal(18,2)"))
+    found = {
+        (r.currency, r.month.month): (r.expiring_contracts, int(r.expiring_value), int(r.remaining_value))
+        for r in con.contract_renewal_outlook(contracts, dt.date(2025, 1, 1), months=3).collect()
+    }
+    assert found == {
+        ("EUR", 1): (1, 10, 5), ("EUR", 2): (1, 5, 7), ("EUR", 3): (0, 0, 7),
+        (None, 1): (0, 0, 3), (None, 2): (0, 0, 3), (None, 3): (0, 0, 3),
+    }
