@@ -133,3 +133,54 @@ def revenue_anomaly_report(
     return flagged.where("is_anomaly").select(
         *row_cols, *identity_cols, "bp", "previous", "actual", "next"
     )
+
+
+def recurring_revenue_bridge(
+    wide: DataFrame, group_cols: list[str], period_cols: list[str],
+    customer_col: str = "customer_id", row_col: str = "row_id",
+) -> DataFrame:
+    """Per group and month from the second on: opening revenue, new, expanded, reduced and lost
+    revenue, and closing revenue.
+
+    Cells are rounded half up to cents and summed per customer; a row without a
+    customer id is a customer of its own. A customer with an unknown cell in the month or the
+    one before only counts in ``unknown_customers``. The months stay side by side until
+    each customer is summed, so the first shuffle carries one row per customer.
+    """
+    own_row = F.when(F.col(customer_col).isNull(), F.col(row_col))
+    cells = wide.select(
+        *group_cols, F.col(customer_col).alias("_customer"), own_row.alias("_row"),
+        *[
+            F.round(parse_revenue_cell(name).try_cast("decimal(28,8)"), 2).alias(f"_v{i}")
+            for i, name in enumerate(period_cols)
+        ],
+    )
+    # A sum is known only if every cell of the customer is.
+    sums = cells.groupBy(*group_cols, "_customer", "_row").agg(
+        *[
+            F.when(F.count(f"_v{i}") == F.count(F.lit(1)), F.sum(f"_v{i}")).alias(f"_v{i}")
+            for i in range(len(period_cols))
+        ]
+    )
+    pairs = F.array(
+        *[
+            F.struct(F.lit(name).alias("period"), F.col(f"_v{i - 1}").alias("p"), F.col(f"_v{i}").alias("c"))
+            for i, name in enumerate(period_cols) if i
+        ]
+    )
+    p, c = F.col("p"), F.col("c")
+    known = p.isNotNull() & c.isNotNull()
+
+    def total(condition: Column, value: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(known & condition, value)), F.lit(0)).cast("decimal(38,2)").alias(name)
+
+    always, stays = F.lit(True), (p != 0) & (c != 0)
+    return sums.select(*group_cols, F.inline(pairs)).groupBy(*group_cols, "period").agg(
+        total(always, p, "opening"),
+        total(p == 0, c - p, "new_revenue"),
+        total(stays & (c > p), c - p, "expansion"),
+        total(stays & (c < p), c - p, "contraction"),
+        total((c == 0) & (p != 0), c - p, "churned"),
+        total(always, c, "closing"),
+        F.count_if(~known).alias("unknown_customers"),
+    )

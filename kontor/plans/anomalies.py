@@ -94,3 +94,38 @@ SELECT row_id, sheet, {_IDS}, period AS bp, previous, value AS actual, next
 FROM ({_NEIGHBOURS_SQL})
 WHERE pos BETWEEN 2 AND {len(REVENUE_MONTH_COLUMNS) - 1} AND {_ANOMALY}
 """
+
+
+BRIDGE_GROUP = ["sheet", "version_type", "revenue_stream"]
+
+
+def recurring_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue bridge per sheet, version type and revenue stream."""
+    wide = read_table(spark, tables_dir, "revenue_sheet")
+    return an.recurring_revenue_bridge(wide, BRIDGE_GROUP, REVENUE_MONTH_COLUMNS)
+
+
+# DuckDB: customers' months in long form, each joined to the month before.
+RECURRING_REVENUE_BRIDGE_SQL = f"""
+WITH series AS ({_series_sql("version_type, revenue_stream, customer_id, ")}),
+sums AS (
+  SELECT sheet, version_type, revenue_stream, customer_id, own_row, pos, period,
+         CASE WHEN COUNT(value) = COUNT(*) THEN SUM(ROUND(CAST(value AS DECIMAL(28,8)), 2)) END AS c
+  FROM (SELECT *, CASE WHEN customer_id IS NULL THEN row_id END AS own_row FROM series)
+  GROUP BY sheet, version_type, revenue_stream, customer_id, own_row, pos, period
+),
+pairs AS (
+  SELECT *, LAG(c) OVER (PARTITION BY sheet, version_type, revenue_stream, customer_id, own_row ORDER BY pos) AS p
+  FROM sums
+)
+SELECT sheet, version_type, revenue_stream, period,
+  COALESCE(SUM(p) FILTER (c IS NOT NULL), 0)::DECIMAL(38,2) AS opening,
+  COALESCE(SUM(c - p) FILTER (p = 0), 0)::DECIMAL(38,2) AS new_revenue,
+  COALESCE(SUM(c - p) FILTER (p <> 0 AND c <> 0 AND c > p), 0)::DECIMAL(38,2) AS expansion,
+  COALESCE(SUM(c - p) FILTER (p <> 0 AND c <> 0 AND c < p), 0)::DECIMAL(38,2) AS contraction,
+  COALESCE(SUM(c - p) FILTER (p <> 0 AND c = 0), 0)::DECIMAL(38,2) AS churned,
+  COALESCE(SUM(c) FILTER (p IS NOT NULL), 0)::DECIMAL(38,2) AS closing,
+  (COUNT(*) FILTER (p IS NULL OR c IS NULL))::BIGINT AS unknown_customers
+FROM pairs WHERE pos > 1
+GROUP BY sheet, version_type, revenue_stream, period
+"""

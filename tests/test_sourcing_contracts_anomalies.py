@@ -24,6 +24,7 @@ CASES = [
     (an_jobs.revenue_series, an_jobs.REVENUE_SERIES_SQL),
     (an_jobs.isolated_anomalies, an_jobs.ISOLATED_ANOMALIES_SQL),
     (an_jobs.revenue_anomaly_report, an_jobs.REVENUE_ANOMALY_REPORT_SQL),
+    (an_jobs.recurring_revenue_bridge, an_jobs.RECURRING_REVENUE_BRIDGE_SQL),
 ]
 
 
@@ -202,3 +203,15 @@ def test_renewal_outlook_by_hand(spark):
         ("EUR", 1): (1, 10, 5), ("EUR", 2): (1, 5, 7), ("EUR", 3): (0, 0, 7),
         (None, 1): (0, 0, 3), (None, 2): (0, 0, 3), (None, 3): (0, 0, 3),
     }
+
+
+def test_revenue_bridge_by_hand(spark):
+    """Made-up customers: one in two rows, two without an id, one with an unknown cell."""
+    rows = [
+        (1, "a", "10", "15.005"), (2, "a", "5", ""), (3, None, "", "7"), (4, None, "8", None),
+        (5, "b", "n/a", "3"), (6, "c", "4", "1"),
+    ]
+    wide = spark.createDataFrame([("S", *row) for row in rows], "sheet string, row_id long, customer_id string, m1 string, m2 string")
+    got = an.recurring_revenue_bridge(wide, ["sheet"], ["m1", "m2"]).collect()
+    want = ("S", "m2", *map(Decimal, ("27", "7", "0.01", "-3", "-8", "23.01")), 1)
+    assert [tuple(row) for row in got] == [want]
