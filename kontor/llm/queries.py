@@ -75,7 +75,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_line_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the passages of several lines that occurred earlier in the corpus."""
+    """Documents without the passages (several lines, or a long one) that occurred earlier in the corpus."""
     return line_chunks.remove_repeated_chunks(read_table(spark, tables_dir, "documents"))
 
 
