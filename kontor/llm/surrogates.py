@@ -1,7 +1,9 @@
 """Replace personal data by made-up data of the same kind.
 
 E-mail addresses, telephone numbers, payment card numbers, IP addresses and
-titled names are found by their form. Each distinct entity gets one surrogate,
+titled names are found by their form. Given and family names are entities of
+their own, without the title, and are also replaced where they stand without one
+in the same text. Each distinct entity gets one surrogate,
 derived from a secret key, so it is replaced alike in the whole corpus. The
 surrogate keeps the form: separators, number of digits, letter case, a card's
 check digit, a name's gender and script. Two entities never share a surrogate,
@@ -31,6 +33,8 @@ KINDS = {
     "name": rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}\p{{L}}++(?:[ -]\p{{Lu}}\p{{L}}++)?+",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
+# The same with every capitalized word by itself, which may be part of a name.
+ANY_WORD = "|".join(f"(?:{pattern})" for pattern in [*list(KINDS.values())[:-1], r"(?<!\p{L})\p{Lu}\p{L}++"])
 # A character that marks the ends of an entity while a text is taken apart.
 EDGE = "\x01"
 # Given names by gender and script, and syllables of family names by script.
@@ -50,14 +54,14 @@ SYLLABLES = {
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 
 
-def pieces(text: F.Column) -> F.Column:
+def pieces(text: F.Column, pattern: str = ANY) -> F.Column:
     """A text taken apart: entities at odd places (from 0), what lies between them at even ones.
 
     An edge character of the text itself also stands at an odd place, as a
     character that is put back by ``joined``.
     """
     escaped = F.replace(text, F.lit(EDGE), F.lit(f"{EDGE}\x02{EDGE}"))
-    return F.split(F.regexp_replace(escaped, ANY, f"{EDGE}$0{EDGE}"), EDGE, -1)
+    return F.split(F.regexp_replace(escaped, pattern, f"{EDGE}$0{EDGE}"), EDGE, -1)
 
 
 def joined(parts: str, surrogates: str) -> F.Column:
@@ -84,6 +88,18 @@ def kind_of(value: str) -> F.Column:
     )
 
 
+def entities_of() -> F.Column:
+    """The entities in a matched ``value``: its given and family names, or else the value itself."""
+    names = F.regexp_replace("value", r"^\p{L}++\.? ", "")
+    given = F.when(F.col("value").rlike(rf"^(?:{_FEMALE})(?!\p{{L}})"), "female").otherwise("male")
+    return F.when(
+        F.col("kind") == "name",
+        F.transform(F.split(names, "[ -]"), lambda x, i: F.struct(
+            F.when((i == 0) & F.contains(names, F.lit(" ")), given).otherwise("family").alias("kind"), x.alias("value")
+        )),
+    ).otherwise(F.array(F.struct("kind", "value")))
+
+
 def identity() -> F.Column:
     """What makes two ways of writing an entity one: a number's digits, an address without case."""
     return (
@@ -118,28 +134,25 @@ def surrogate() -> F.Column:
     ip = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: _draw(i, 254) + 1), ".")
     # A number keeps its first digit (the country or the card's network).
     number = F.array_join(F.transform(chars, lambda c, i: F.when(i == 0, c).otherwise(digit(i))), "")
-    female = F.col("identity").rlike(rf"^(?:{_FEMALE})\b")
     script = (
         F.when(F.col("identity").rlike(r"\p{IsCyrillic}"), "cyrillic")
         .when(F.col("identity").rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
     )
     given = reduce(
         lambda other, item: F.when(
-            (script == item[0][1]) & (female == (item[0][0] == "female")), F.lit(item[1])
+            (script == item[0][1]) & (F.col("kind") == item[0][0]), F.lit(item[1])
         ).otherwise(other), GIVEN.items(), F.lit(None).cast("string"),
     )
     syllables = reduce(
         lambda other, item: F.when(script == item[0], F.lit(item[1])).otherwise(other),
         SYLLABLES.items(), F.lit(None).cast("string"),
     )
-    family = F.initcap(F.concat(*[_pick(syllables, place) for place in range(2, 8)]))
-    two_names = F.size(F.split("identity", "[ -]")) > 2
-    name = F.concat_ws(
-        " ", F.substring_index("identity", " ", 1), F.when(two_names, _pick(given, 1)), family
-    )
+    # A given name begins like a common one; there are more to tell apart than common ones.
+    start = F.when(F.col("kind") == "family", F.initcap(_pick(syllables, 2))).otherwise(_pick(given, 1))
+    name = F.concat(start, *[_pick(syllables, place) for place in range(3, 8)])
     return (
         F.when(F.col("kind") == "email", email).when(F.col("kind") == "ip", ip)
-        .when(F.col("kind") == "name", name).when(F.col("kind") == "card", _with_check_digit(number))
+        .when(F.col("kind").isin("family", "female", "male"), name).when(F.col("kind") == "card", _with_check_digit(number))
         .otherwise(number)
     )
 
@@ -225,7 +238,7 @@ def replace_personal_data(
     """Texts with every detected entity replaced by its surrogate.
 
     Returns one row per input row: the id column as it is, ``text`` and
-    ``n_replaced``. Null texts stay null; texts without entities stay as they
+    ``n_replaced``, where each word of a name counts. Null texts stay null; texts without entities stay as they
     are. Repeated rows and null ids stay. The same ``key`` gives the same
     surrogates for the same corpus. Other columns are not read.
     """
@@ -239,24 +252,34 @@ def replace_personal_data(
         .select("key", pieces(F.col("text")).alias("parts"))
         .select("key", F.explode(F.array_distinct(F.filter("parts", lambda x, i: (i % 2 == 1) & (x != "\x02")))).alias("value"))
         .withColumn("kind", kind_of("value"))
+        .select("key", F.explode(entities_of()).alias("entity"))
+        .select("key", "entity.*")
+        .distinct()
         .withColumn("identity", identity())
     )
     values = cut_lineage(values)
     drawn = draw_surrogates(values.select("kind", "identity").distinct(), key)
     own = (
         values.join(drawn, ["kind", "identity"])
-        .select("key", "value", written_like().alias("surrogate"))
+        .select("key", "value", "kind", written_like().alias("surrogate"))
+        # A word that is a family name and a given one in a text is replaced as the family name.
+        .groupBy("key", "value")
+        .agg(F.min(F.struct("kind", "surrogate")).alias("chosen"))
         .groupBy("key")
-        .agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("surrogates"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("value", "chosen.surrogate"))).alias("surrogates"),
+            F.bool_or(F.col("chosen.kind").isin("family", "female", "male")).alias("named"),
+        )
     )
     return (
         attach(texts, own)
-        .withColumn("parts", F.when(F.col("surrogates").isNotNull(), pieces(F.col("text"))))
+        .withColumn("parts", F.when(F.col("named"), pieces(F.col("text"), ANY_WORD))
+                    .when(F.col("surrogates").isNotNull(), pieces(F.col("text"))))
         .select(
             F.col("id").alias(id_column),
             F.when(F.col("parts").isNull(), F.col("text")).otherwise(joined("parts", "surrogates")).alias("text"),
             F.coalesce(
-                F.size(F.filter("parts", lambda x, i: (i % 2 == 1) & (x != "\x02"))), F.lit(0)
+                F.size(F.filter("parts", lambda x, i: (i % 2 == 1) & F.map_contains_key("surrogates", x))), F.lit(0)
             ).cast("long").alias("n_replaced"),
         )
     )
