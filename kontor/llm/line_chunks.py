@@ -7,7 +7,9 @@ stands next to it. Within lines that always occur together, a chunk starts where
 the rolling hash (over a line and the one before) is lower than its neighbours'.
 A short line that is a chunk of its own is compared together with the line
 before and the line after it. Chunks with equal hashes are compared by a
-SHA-256 digest of their text; of equal ones the first stays.
+SHA-256 digest of their text; of equal ones the first stays. Neighbouring
+repeated chunks count as one passage, and a passage of few words always stays:
+closing braces and other short lines belong to the text around them.
 
 Blank lines belong to the line before them.
 """
@@ -99,12 +101,27 @@ def passages(places: DataFrame) -> DataFrame:
     )
 
 
+def _long_runs(least_words: int) -> F.Column:
+    """The places in ``gone`` that lie in unbroken runs of so many words of the ``lines``."""
+    at = lambda i: F.get("gone", i)
+    cuts = F.filter(F.sequence(F.lit(0), F.size("gone") - 1), lambda i: F.coalesce(at(i - 1) != at(i) - 1, F.lit(True)))
+    # Each run ends where the next one starts.
+    ends = F.concat(F.slice(cuts, 2, F.size("gone")), F.array(F.size("gone")))
+    runs = F.zip_with(cuts, ends, lambda first, end: F.slice("gone", first + 1, end - first))
+    words = lambda run: F.size(F.filter(
+        F.split(F.array_join(F.slice("lines", F.get(run, F.lit(0)) + 1, F.size(run)), " "), r"\s+"), lambda x: x != ""
+    ))
+    return F.when(F.size("gone") > 0, F.flatten(F.filter(runs, lambda run: words(run) >= least_words)))
+
+
 def remove_repeated_chunks(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    carried: Sequence[str] = (),
+    carried: Sequence[str] = (), least_words: int = 40,
 ) -> DataFrame:
     """Texts without the passages that occurred earlier in the corpus: several lines, or one of over 50 words.
 
+    Passages of fewer than ``least_words`` words stay.
+
     Returns one row per input row: the id column as it is, ``text``, ``n_lines``
     and ``n_removed`` (lines). "Earlier" means a lower id, then a lower place in
     the text; null ids come first. A short line is only removed along with a
@@ -149,7 +166,8 @@ def remove_repeated_chunks(
     found = (
         attach(texts, removed)
         .withColumn("lines", F.when(F.col("removed").isNotNull(), _lines()))
-        .withColumn("gone", gone)
+        .withColumn("gone", F.array_sort(gone))
+        .withColumn("gone", _long_runs(least_words))
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     return found.select(
