@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from kontor.plans import anomalies, contracts, inventory, io, matching, payments, quality, sourcing
+from kontor.plans import anomalies, contracts, inventory, io, matching, payments, quality, sourcing, stock_history
 
-MODULES = (anomalies, contracts, inventory, io, matching, payments, quality, sourcing)
+MODULES = (anomalies, contracts, inventory, io, matching, payments, quality, sourcing, stock_history)
 
 
 def jobs() -> dict[str, object]:

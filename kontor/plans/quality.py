@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kontor.operators import migration
 from kontor.operators import quality as dq
+from kontor.sources.reports import write_table
 from kontor.sources.tables import CUSTOMER_STAGING_COLUMNS, read_table
 
 
@@ -17,6 +19,23 @@ def _verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "verdicts")
 
 
+def customer_migration_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the customers to release and those in quarantine as two tables; returns both read back.
+
+    The records are judged once and stored, so both tables rest on the same verdicts.
+    """
+    judged = write_table(
+        migration.judge_records(_staging(spark, tables_dir), _verdicts(spark, tables_dir)), "judged_customers"
+    )
+    released, held = migration.split_released(judged)
+    return write_table(released, "released_customers"), write_table(held, "quarantined_customers")
+
+
+def customer_migration_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged customers that are fit for the target system, one record per customer number."""
+    return customer_migration_tables(spark, tables_dir)[0]
+
+
 def check_mandatory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mandatory customer fields that are NULL or empty."""
     return dq.check_mandatory(_staging(spark, tables_dir))
@@ -204,3 +223,10 @@ def _deficiency_sql() -> str:
 
 # DuckDB: failing records under business labels.
 CUSTOMER_DEFICIENCY_REPORT_SQL = _deficiency_sql()
+
+# DuckDB: distinct records without a fired rule whose customer number no other such record has.
+CUSTOMER_MIGRATION_LOAD_SQL = f"""
+WITH fit AS (
+  SELECT DISTINCT {', '.join(CUSTOMER_STAGING_COLUMNS)} FROM ({CUSTOMER_VALIDATION_STATUS_SQL}) WHERE status = 'ok')
+SELECT * FROM fit QUALIFY count(*) OVER (PARTITION BY s_kunde_kunde__001_) = 1
+"""
