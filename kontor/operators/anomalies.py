@@ -151,7 +151,7 @@ def recurring_revenue_bridge(
     cells = wide.select(
         *group_cols, F.col(customer_col).alias("_customer"), own_row.alias("_row"),
         *[
-            F.round(parse_revenue_cell(name).try_cast("decimal(28,8)"), 2).alias(f"_v{i}")
+            F.round(parse_revenue_cell(name).try_cast("decimal(38,18)"), 2).alias(f"_v{i}")
             for i, name in enumerate(period_cols)
         ],
     )

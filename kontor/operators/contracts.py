@@ -84,10 +84,10 @@ def customer_contract_value(contracts: DataFrame) -> DataFrame:
     the number of contract rows and of distinct contract numbers, the summed
     annual value and the number of rows without an end date.
 
-    Currency codes are compared trimmed and in upper case, so ``'eur'`` and
+    Rows that were delivered twice count once. Currency codes are compared trimmed and in upper case, so ``'eur'`` and
     ``'EUR'`` add up; a NULL currency is a group of its own.
     """
-    latest = latest_contracts(contracts)
+    latest = latest_contracts(contracts.distinct())
     currency = F.upper(F.trim(F.col("waehrung")))
     return latest.groupBy(*GROUP, currency.alias("currency")).agg(
         F.count(F.lit(1)).alias("contract_rows"),

@@ -136,14 +136,18 @@ def history_months(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def stock_position(snapshots: DataFrame, periodic: DataFrame) -> DataFrame:
+def stock_position(
+    snapshots: DataFrame, periodic: DataFrame, keys: tuple[str, ...] = ITEM_ATTRIBUTES
+) -> DataFrame:
     """Per item and attributes: latest order status and date, mean lead time
     and deviation, latest stock, value, price, safety stock and delivery cost,
     historic monthly use (usage / history months of the part id), posting
     count, the periodic figures and the largest order multiple and minimum
     quantity.
 
-    A tie on the latest order date goes to the highest movement id.
+    A tie on the latest order date goes to the highest movement id. With
+    ``keys=ITEM`` there is one row per item, whatever its description and groups
+    were over time; it carries those of its latest movement.
 
     The history length of a part id spans all its items (every company and
     area). It is taken from the first and last movement time of each item,
@@ -161,14 +165,14 @@ def stock_position(snapshots: DataFrame, periodic: DataFrame) -> DataFrame:
         "avg_stock_periodic",
     )
     joined = join_null_safe(snapshots, per, ITEM)
-    order_key = F.struct(
-        "last_order_date", "mvmt_object_i_d", "mvmt_creation_date_time", "avg_lead_days", "stddev_lead_days"
-    )
-    id_key = F.struct("mvmt_object_i_d", "mvmt_creation_date_time", "avg_lead_days", "stddev_lead_days")
+    changing = [c for c in ITEM_ATTRIBUTES if c not in keys]
+    movement = ("mvmt_object_i_d", "mvmt_creation_date_time", "avg_lead_days", "stddev_lead_days", *changing)
+    order_key = F.struct("last_order_date", *movement)
+    id_key = F.struct(*movement)
     latest = F.struct(
-        "last_stock_value", "last_safety_stock", "last_stock_amount", "unit_price", "last_delivery_costs"
+        "last_stock_value", "last_safety_stock", "last_stock_amount", "unit_price", "last_delivery_costs", *changing
     )
-    agg = joined.groupBy(*ITEM_ATTRIBUTES).agg(
+    agg = joined.groupBy(*keys).agg(
         F.max_by("pur_order_doc_open", order_key).alias("pur_order_doc_open"),
         F.max("last_order_date").alias("last_order_date"),
         # The lead times are already rounded (0 and 2 places); averaged as
@@ -199,7 +203,7 @@ def stock_position(snapshots: DataFrame, periodic: DataFrame) -> DataFrame:
     )
     per_month = F.when(F.col("_months") != 0, F.col("_consumption").cast("double") / F.col("_months"))
     return with_months.select(
-        *ITEM_ATTRIBUTES,
+        *[F.col(f"_l.{c}").alias(c) if c in changing else c for c in ITEM_ATTRIBUTES],
         "pur_order_doc_open",
         "last_order_date",
         "avg_general_replenishment_time",
@@ -241,9 +245,10 @@ def select_demand(
 ) -> DataFrame:
     """The model's inputs per item.
 
-    Monthly demand ``C`` is the secure forecast of the part (every area gets
-    the part's whole forecast) or else the historic monthly use, rounded to 1
-    place; the basis names which. Lead time ``L`` is rounded to 0 places, its
+    Monthly demand ``C`` is the item's share of the part's secure forecast, or
+    else its historic monthly use, rounded to 1 place; the basis names which. The
+    areas of a part share its forecast in proportion to their past use, and evenly
+    if none of them has used it. Lead time ``L`` is rounded to 0 places, its
     deviation ``sigma``, the stock value and safety stock ``SS`` to 2, stock
     ``S`` to 1. ``K``, ``Imin`` and ``r`` come from the parameters.
     """
@@ -251,9 +256,13 @@ def select_demand(
         "company",
         "part_i_d",
         F.col("pred_consumption_per_month_secure").alias("_secure"),
-        F.col("r2_score").alias("_r2"),
     )
-    joined = position.join(fc, ["company", "part_i_d"], "left")
+    # A part has few areas, however many movements it holds.
+    areas = Window.partitionBy("company", "part_i_d")
+    used = F.greatest(F.coalesce("consumption_per_month", F.lit(0.0)), F.lit(0.0))
+    total = F.sum(used).over(areas)
+    share = F.when(total > 0, used / F.nullif(total, F.lit(0.0))).otherwise(1 / F.count("*").over(areas))
+    joined = position.withColumn("_share", share).join(fc, ["company", "part_i_d"], "left")
     return joined.select(
         *ITEM_ATTRIBUTES,
         "pur_order_doc_open",
@@ -266,10 +275,10 @@ def select_demand(
         round_half_up("last_stock_amount", 1).alias("last_stock_amount"),
         round_half_up("last_safety_stock", 2).alias("last_safety_stock"),
         "number_of_consumption_postings",
-        round_half_up(F.coalesce(F.col("_secure"), F.col("consumption_per_month")), 1).alias(
+        round_half_up(F.coalesce(F.col("_secure") * F.col("_share"), F.col("consumption_per_month")), 1).alias(
             "consumption_per_month"
         ),
-        F.when(F.col("_r2").isNotNull(), F.lit(BASIS_FORECAST))
+        F.when(F.col("_secure").isNotNull(), F.lit(BASIS_FORECAST))
         .otherwise(F.lit(BASIS_HISTORY))
         .alias("som_base_indicator"),
         "min_period_date",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kontor.functions.expr import least_keep_null
 from kontor.operators.inventory import demand, policy, position
+from kontor.operators.inventory.demand import ITEM
 from kontor.operators.inventory.params import DEFAULT_PARAMS, StockParams
 from kontor.operators.joins import join_null_safe
 
@@ -32,8 +33,6 @@ SAVINGS_EXTRAS = (
     "s_artikel_sb_produktmanager",
     "part_replenishment_time",
 )
-# What tells the described variants of an item apart.
-VARIANT = ("company", "part_i_d", "mvmt_m_r_p_area", "part_desc1", "part_group", "part_type")
 
 MODEL_COLUMNS = (
     "company",
@@ -146,7 +145,7 @@ def stock_stages(
     snaps = position.movement_snapshots(moves, stats)
     months = position.history_months(snaps)
     pos = position.impute_delivery_costs(
-        keep(position.stock_position(snaps, periodic), "stock_position")
+        keep(position.stock_position(snaps, periodic, ITEM), "stock_position")
     )
     items = position.select_demand(pos, fc, params)
     return StockStages(moves, fc, stats, snaps, months, periodic, pos, items)
@@ -163,15 +162,15 @@ def part_attributes(movements: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
 
 
 def latest_descriptions(movements: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per described variant of an item: the attributes that its latest
-    movement gives (latest export date, then time, then movement id)."""
-    shown = [c for c in (*ATTRIBUTES, *extra) if c not in (*VARIANT, "export_date_to")]
+    """One row per item that has a description: the attributes of its latest described
+    movement (latest export date, then time, then movement id)."""
+    shown = [c for c in (*ATTRIBUTES, *extra) if c not in (*ITEM, "export_date_to")]
     latest = F.struct("export_date_to", "mvmt_creation_date_time", "mvmt_object_i_d", *shown)
     return (
         movements.where(F.col("part_desc1").isNotNull())
-        .groupBy(*VARIANT)
+        .groupBy(*ITEM)
         .agg(F.max(latest).alias("_latest"))
-        .select(*VARIANT, *[F.col(f"_latest.{c}").alias(c) for c in (*shown, "export_date_to")])
+        .select(*ITEM, *[F.col(f"_latest.{c}").alias(c) for c in (*shown, "export_date_to")])
     )
 
 
@@ -180,12 +179,12 @@ def next_order_date(
     descriptions: DataFrame,
     params: StockParams = DEFAULT_PARAMS,
 ) -> DataFrame:
-    """Every described policy row, once, with its own attributes and the next order date
+    """Every described item, once, with its policy, latest attributes and the next order date
     ``export date + least(T, max_date_delta)`` (NULL when ``T`` is)."""
     further = [c for c in descriptions.columns if c not in ATTRIBUTES]
-    rows = policy_df.select(*VARIANT, *_POLICY_COLUMNS)
+    rows = policy_df.select(*ITEM, *_POLICY_COLUMNS)
     days = least_keep_null(F.col("time_to_next_order"), F.lit(float(params.max_date_delta)))
-    return join_null_safe(rows, descriptions, VARIANT, "inner").select(
+    return join_null_safe(rows, descriptions, ITEM, "inner").select(
         *ATTRIBUTES,
         *further,
         *_POLICY_COLUMNS,
@@ -335,7 +334,10 @@ def master_data_delta_report(
         .select(*keys, "_master.*", "_moq")
     )
     rows = model.select(
-        *VARIANT,
+        *ITEM,
+        "part_desc1",
+        "part_group",
+        "part_type",
         "mvmt_m_r_p_group",
         "avg_general_replenishment_time",
         "part_supp_order_multiple",

@@ -110,7 +110,7 @@ RECURRING_REVENUE_BRIDGE_SQL = f"""
 WITH series AS ({_series_sql("version_type, revenue_stream, customer_id, ")}),
 sums AS (
   SELECT sheet, version_type, revenue_stream, customer_id, own_row, pos, period,
-         CASE WHEN COUNT(value) = COUNT(*) THEN SUM(ROUND(CAST(value AS DECIMAL(28,8)), 2)) END AS c
+         CASE WHEN COUNT(value) = COUNT(*) THEN SUM(ROUND(CAST(CAST(value AS VARCHAR) AS DECIMAL(38,18)), 2)) END AS c
   FROM (SELECT *, CASE WHEN customer_id IS NULL THEN row_id END AS own_row FROM series)
   GROUP BY sheet, version_type, revenue_stream, customer_id, own_row, pos, period
 ),

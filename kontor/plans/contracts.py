@@ -84,7 +84,7 @@ SELECT firma_vertrag, kunde, upper(trim(waehrung)) AS currency,
        COUNT(*)::BIGINT AS contract_rows, COUNT(DISTINCT vertrag_nr)::BIGINT AS contracts,
        SUM(jahreswert)::DECIMAL(28,2) AS annual_value,
        COUNT(*) FILTER (WHERE gueltig_bis IS NULL)::BIGINT AS open_ended_rows
-FROM ({LATEST_CONTRACTS_SQL})
+FROM (SELECT DISTINCT * FROM ({LATEST_CONTRACTS_SQL}))
 GROUP BY 1, 2, 3
 """
 

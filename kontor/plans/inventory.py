@@ -440,9 +440,17 @@ _ID_KEY = (
     "avg_lead_days NULLS FIRST, stddev_lead_days NULLS FIRST"
 )
 
-# DuckDB: per item, the latest order status, stock and price, mean lead
-# times, monthly use over the part id's whole history and periodic figures.
-STOCK_POSITION_SQL = f"""
+_CHANGING = ("part_group", "part_type", "part_desc1", "mvmt_m_r_p_group", "mvmt_m_r_p_group_desc")
+
+
+def _stock_position_sql(per_item: bool) -> str:
+    """DuckDB: per item (and its attributes, unless ``per_item``), the latest order status,
+    stock and price, mean lead times, monthly use over the part id's whole history and periodic figures."""
+    further = "".join(f", {c} NULLS FIRST" for c in _CHANGING) if per_item else ""
+    order_key, id_key = _ORDER_KEY + further, _ID_KEY + further
+    keys = "company, part_i_d, mvmt_m_r_p_area" if per_item else _ITEM_KEYS
+    current = "".join(f"last({c} ORDER BY {id_key}) AS {c}, " for c in _CHANGING) if per_item else ""
+    return f"""
 WITH j AS (
   SELECT s.*, p.min_period_date, p.consumption_periodic,
          p.number_of_movements_postings_periodic, p.avg_stock_periodic
@@ -450,16 +458,16 @@ WITH j AS (
     ON s.company = p.company AND s.part_i_d = p.part_i_d
    AND s.mvmt_m_r_p_area IS NOT DISTINCT FROM p.mvmt_m_r_p_area),
 g AS (
-  SELECT {_ITEM_KEYS},
-         last(pur_order_doc_open ORDER BY {_ORDER_KEY}) AS pur_order_doc_open,
+  SELECT {keys}, {current}
+         last(pur_order_doc_open ORDER BY {order_key}) AS pur_order_doc_open,
          max(last_order_date) AS last_order_date,
          avg(CAST(avg_lead_days AS DECIMAL(30,10)))::DOUBLE AS avg_general_replenishment_time,
          avg(CAST(stddev_lead_days AS DECIMAL(30,10)))::DOUBLE AS stddev_repl_time,
-         last(last_stock_value ORDER BY {_ID_KEY})::DECIMAL(37,8) AS last_stock_value,
-         last(last_safety_stock ORDER BY {_ID_KEY}) AS last_safety_stock,
-         last(last_stock_amount ORDER BY {_ID_KEY}) AS last_stock_amount,
-         last(unit_price ORDER BY {_ID_KEY}) AS last_unit_price,
-         last(last_delivery_costs ORDER BY {_ID_KEY}) AS last_delivery_costs,
+         last(last_stock_value ORDER BY {id_key})::DECIMAL(37,8) AS last_stock_value,
+         last(last_safety_stock ORDER BY {id_key}) AS last_safety_stock,
+         last(last_stock_amount ORDER BY {id_key}) AS last_stock_amount,
+         last(unit_price ORDER BY {id_key}) AS last_unit_price,
+         last(last_delivery_costs ORDER BY {id_key}) AS last_delivery_costs,
          sum(part_consumption) AS consumption,
          min(mvmt_creation_date_time) AS first_t, max(mvmt_creation_date_time) AS last_t,
          count(mvmt_usage)::BIGINT AS number_of_consumption_postings,
@@ -469,7 +477,7 @@ g AS (
          min(avg_stock_periodic) AS avg_stock_periodic,
          max(part_supp_order_multiple) AS part_supp_order_multiple,
          max(part_supp_min_order_qty) AS part_supp_min_order_qty
-  FROM j GROUP BY {_ITEM_KEYS}),
+  FROM j GROUP BY {keys}),
 t AS (SELECT part_i_d, min(first_t) AS f, max(last_t) AS l FROM g GROUP BY part_i_d),
 mo AS (
   SELECT part_i_d,
@@ -486,9 +494,15 @@ SELECT {_ITEM_KEYS}, pur_order_doc_open, last_order_date, avg_general_replenishm
 FROM g LEFT JOIN mo USING (part_i_d)
 """
 
+
+# DuckDB: the stock position per item and attributes.
+STOCK_POSITION_SQL = _stock_position_sql(per_item=False)
+# DuckDB: the stock position per item, which the stock model uses.
+_ITEM_POSITION_SQL = _stock_position_sql(per_item=True)
+
 # DuckDB: the item's own delivery cost (2 places), else the mean over all items.
 IMPUTE_DELIVERY_COSTS_SQL = f"""
-WITH p AS ({STOCK_POSITION_SQL})
+WITH p AS ({_ITEM_POSITION_SQL})
 SELECT {_ITEM_KEYS}, last_delivery_costs,
        CASE WHEN last_delivery_costs IS NOT NULL THEN {_half_up('last_delivery_costs', 2)}
             ELSE (SELECT avg(CAST(last_delivery_costs AS DOUBLE)) FROM p) END AS delivery_costs
@@ -499,10 +513,14 @@ FROM p
 SELECT_DEMAND_SQL = f"""
 WITH p AS (
   SELECT *, CASE WHEN last_delivery_costs IS NOT NULL THEN {_half_up('last_delivery_costs', 2)}
-                 ELSE (SELECT avg(CAST(last_delivery_costs AS DOUBLE)) FROM ({STOCK_POSITION_SQL})) END
-              AS delivery_costs
-  FROM ({STOCK_POSITION_SQL})),
-f AS (SELECT company, part_i_d, pred_consumption_per_month_secure, r2_score FROM ({FORECAST_DEMAND_SQL}))
+                 ELSE (SELECT avg(CAST(last_delivery_costs AS DOUBLE)) FROM ({_ITEM_POSITION_SQL})) END
+              AS delivery_costs,
+         greatest(coalesce(consumption_per_month, 0), 0) AS used,
+         sum(used) OVER (PARTITION BY company, part_i_d) AS part_used,
+         CASE WHEN part_used > 0 THEN used / part_used
+              ELSE 1.0 / count(*) OVER (PARTITION BY company, part_i_d) END AS share
+  FROM ({_ITEM_POSITION_SQL})),
+f AS (SELECT company, part_i_d, pred_consumption_per_month_secure AS secure FROM ({FORECAST_DEMAND_SQL}))
 SELECT p.company, p.part_i_d, mvmt_m_r_p_area, part_group, part_type, part_desc1,
        mvmt_m_r_p_group, mvmt_m_r_p_group_desc, pur_order_doc_open, last_order_date,
        CAST(last_unit_price AS DOUBLE) AS last_unit_price, CAST(delivery_costs AS DOUBLE) AS delivery_costs,
@@ -512,9 +530,9 @@ SELECT p.company, p.part_i_d, mvmt_m_r_p_area, part_group, part_type, part_desc1
        {_half_up('last_stock_amount', 1)} AS last_stock_amount,
        {_half_up('last_safety_stock', 2)} AS last_safety_stock,
        number_of_consumption_postings,
-       {_half_up('coalesce(f.pred_consumption_per_month_secure, p.consumption_per_month)', 1)}
+       {_half_up('coalesce(f.secure * p.share, p.consumption_per_month)', 1)}
          AS consumption_per_month,
-       CASE WHEN f.r2_score IS NOT NULL THEN 'Zukunft' ELSE 'Vergangenheit' END AS som_base_indicator,
+       CASE WHEN f.secure IS NOT NULL THEN 'Zukunft' ELSE 'Vergangenheit' END AS som_base_indicator,
        min_period_date, CAST(consumption_periodic AS DOUBLE) AS consumption_periodic,
        number_of_movements_postings_periodic, CAST(avg_stock_periodic AS DOUBLE) AS avg_stock_periodic,
        34.5::DOUBLE AS order_process_costs, 5 AS min_order_interval, 0.1::DOUBLE AS annual_return,
@@ -607,17 +625,18 @@ _SAVINGS_EXTRA_COLS = (
 
 
 def _next_order_date_sql(rounding: str, extra: str = "") -> str:
-    """DuckDB: policy rows with the attributes of the variant's latest movement, next order date."""
+    """DuckDB: policy rows with the attributes of the item's latest described movement, next order date."""
     attrs = f"{_ATTR_COLS}, {extra}" if extra else _ATTR_COLS
     pol_cols = ", ".join(f"p.{c.strip()}" for c in _POLICY_COLS.split(","))
     attr_cols = ", ".join(f"a.{c.strip()}" for c in attrs.split(","))
-    others = [c.strip() for c in f"part_group_desc, part_type_description, {extra}".split(",") if c.strip()]
+    shown = f"part_desc1, part_group, part_group_desc, part_type, part_type_description, {extra}"
+    others = [c.strip() for c in shown.split(",") if c.strip()]
     latest = ", ".join(
         f"{c} DESC NULLS LAST"
         for c in ("export_date_to", "mvmt_creation_date_time", "mvmt_object_i_d", *others)
     )
-    variant = ("company", "part_i_d", "mvmt_m_r_p_area", "part_desc1", "part_group", "part_type")
-    same = " AND ".join(f"p.{c} IS NOT DISTINCT FROM a.{c}" for c in variant)
+    item = ("company", "part_i_d", "mvmt_m_r_p_area")
+    same = " AND ".join(f"p.{c} IS NOT DISTINCT FROM a.{c}" for c in item)
     return f"""
 SELECT p.company, p.part_i_d, p.mvmt_m_r_p_area, {attr_cols}, {pol_cols},
        a.export_date_to + CAST(CASE WHEN p.time_to_next_order IS NULL THEN NULL
@@ -625,7 +644,7 @@ SELECT p.company, p.part_i_d, p.mvmt_m_r_p_area, {attr_cols}, {pol_cols},
          AS next_order_date
 FROM ({_order_policy_sql(rounding)}) p
 JOIN (SELECT * FROM ({PLACED_LEDGER_SQL}) WHERE part_desc1 IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY {", ".join(variant)} ORDER BY {latest}) = 1) a
+      QUALIFY row_number() OVER (PARTITION BY {", ".join(item)} ORDER BY {latest}) = 1) a
   ON {same}
 """
 

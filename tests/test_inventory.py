@@ -311,7 +311,7 @@ def test_periodic_consumption_counts_each_movement_once(spark):
     assert counts == {"a": 1, "b": 1, None: 1, "c": 1}
 
 
-def test_reports_have_one_row_per_described_item_variant(spark):
+def test_reports_have_one_row_per_described_item(spark):
     from kontor.operators.inventory import reports
     from kontor.sources.tables import read_table
 
@@ -322,7 +322,11 @@ def test_reports_have_one_row_per_described_item_variant(spark):
     stages = jobs._stages(spark, d)
     items = policy.order_policy(stages.items).where(F.col("part_desc1").isNotNull()).cache()
     model = reports.stock_model(ledger, supp, fc, val, stages=stages).cache()
-    assert model.count() == items.count()
+    assert model.count() == items.count() == model.select(*demand.ITEM).distinct().count()
+    latest = position.stock_position(stages.snapshots, stages.periodic, demand.ITEM)
+    assert items.select(F.sum("last_stock_value")).first()[0] == pytest.approx(
+        latest.where("part_desc1 IS NOT NULL").select(F.sum("last_stock_value").cast("double")).first()[0], abs=1
+    )
     groups = reports.excess_capital_by_group(model)
     excess = items.select(F.sum(F.greatest("optimization_value", F.lit(0.0))
                                 + F.col("optimization_value") * 0)).collect()[0][0]
@@ -357,3 +361,55 @@ def test_movements_take_the_lead_time_of_their_own_area_and_part_type(spark):
     found = {(r["mvmt_object_i_d"], r["mvmt_m_r_p_area"], r["avg_lead_days"], r["part_consumption"]) for r in got}
     assert len(got) == 2
     assert found == {(1, "a", 7.0, 5.0), (2, "a", 30.0, 5.0)}
+
+
+def _positions(spark, rows):
+    """Item positions as the demand step reads them: area and monthly use vary, the rest is equal."""
+    schema = (
+        "company string, part_i_d string, mvmt_m_r_p_area string, consumption_per_month double, part_group string, "
+        "part_type int, part_desc1 string, mvmt_m_r_p_group string, mvmt_m_r_p_group_desc string"
+    )
+    numbers = ("last_unit_price", "delivery_costs", "avg_general_replenishment_time", "stddev_repl_time", "last_stock_value",
+               "last_stock_amount", "last_safety_stock", "consumption_periodic", "avg_stock_periodic",
+               "part_supp_order_multiple", "part_supp_min_order_qty")
+    items = spark.createDataFrame([("1", part, area, used, "g", 1, "d", "m", "md") for part, area, used in rows], schema)
+    return items.selectExpr(
+        "*", *[f"1.0D AS {n}" for n in numbers], "true AS pur_order_doc_open", "date'2024-01-01' AS last_order_date",
+        "date'2024-01-01' AS min_period_date", "1L AS number_of_consumption_postings",
+        "1L AS number_of_movements_postings_periodic",
+    )
+
+
+def test_the_areas_of_a_part_share_its_forecast(spark):
+    rows = [("p", "a", 60.0), ("p", "b", 30.0), ("p", None, 10.0), ("q", "a", None), ("q", "b", 0.0), ("r", "a", 5.0), ("r", "b", -5.0),
+            ("s", "a", 7.0)]
+    forecast = spark.createDataFrame(
+        [("1", "p", 200.0, None), ("1", "q", 8.0, 0.9), ("1", "r", 4.0, 0.9), ("1", "s", None, 0.9)],
+        "company string, part_i_d string, pred_consumption_per_month_secure double, r2_score double",
+    )
+    found = {(r.part_i_d, r.mvmt_m_r_p_area): (r.consumption_per_month, r.som_base_indicator)
+             for r in position.select_demand(_positions(spark, rows), forecast).collect()}
+    ahead, back = "Zukunft", "Vergangenheit"
+    assert found == {
+        ("p", "a"): (120.0, ahead), ("p", "b"): (60.0, ahead), ("p", None): (20.0, ahead), ("q", "a"): (4.0, ahead),
+        ("q", "b"): (4.0, ahead), ("r", "a"): (4.0, ahead), ("r", "b"): (0.0, ahead), ("s", "a"): (7.0, back),
+    }
+
+
+def test_an_item_keeps_one_position_when_its_description_changes(spark):
+    snapshot = ("company string, part_i_d string, mvmt_m_r_p_area string, part_group string, part_type int, part_desc1 string, "
+                "mvmt_m_r_p_group string, mvmt_m_r_p_group_desc string, mvmt_object_i_d long, mvmt_creation_date_time timestamp_ntz, "
+                "last_stock_value double, last_stock_amount double, part_consumption double")
+    time = lambda month: dt.datetime(2024, month, 1)
+    rows = [("1", "p", "a", "g1", 1, "old name", "m", "md", 1, time(1), 500.0, 50.0, 8.0),
+            ("1", "p", "a", "g2", 1, "new name", "m", "md", 2, time(5), 90.0, 9.0, 4.0)]
+    zeros = ("avg_lead_days", "stddev_lead_days", "last_safety_stock", "unit_price", "last_delivery_costs", "mvmt_usage",
+             "part_supp_order_multiple", "part_supp_min_order_qty")
+    snapshots = spark.createDataFrame(rows, snapshot).selectExpr(
+        "*", *[f"0.0D AS {n}" for n in zeros], "true AS pur_order_doc_open", "date'2024-01-01' AS last_order_date"
+    )
+    periodic = spark.createDataFrame([], "company string, part_i_d string, mvmt_m_r_p_area string, min_period_date date, "
+                                     "consumption_periodic double, number_of_movements_postings_periodic long, avg_stock_periodic double")
+    found = position.stock_position(snapshots, periodic, demand.ITEM).collect()
+    assert [(r.part_desc1, r.part_group, r.last_stock_value, r.consumption_per_month) for r in found] == [("new name", "g2", 90.0, 3.0)]
+    assert position.stock_position(snapshots, periodic).count() == 2

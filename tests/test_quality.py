@@ -122,7 +122,7 @@ def test_lookup_rule_uses_stored_message_and_keeps_others(spark):
     out = dq.validate_records(_records(spark, rec), _verdicts(spark, verdicts)).collect()
     assert len(out) == 1
     assert out[0]["deficiency_message"].split("\n") == [
-        "S_Adresse.Staat (004) exceeds field length (max 3 digits)",
+        "S_Adresse.Staat (004) is longer than 3 characters",
         dq.VERDICT_PREFIX,
     ]
 
