@@ -11,7 +11,7 @@ from kontor.operators import contracts as con
 from kontor.session import new_output_path
 from kontor.sources.reports import write_table
 from kontor.sources.tables import read_table
-from kontor.streaming.contracts import run_contract_merge
+from kontor.streaming.contracts import merge_history, run_contract_merge, version_history
 
 # Shard codes of the stored contract table, in append order.
 SHARDS = ("vk", "sv", "wv", "mv")
@@ -130,5 +130,33 @@ def latest_contracts_merge(
     return run_contract_merge(spark, _all_contracts(spark, tables_dir), work)
 
 
+def contract_version_history(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Which contract version of each customer was current when, kept while contract rows arrive year by year.
+
+    A later call with the same ``work_dir`` resumes or takes in further contracts."""
+    work = work_dir or new_output_path(spark, "contract_version_history")
+    merged = run_contract_merge(spark, _all_contracts(spark, tables_dir), work, merge=merge_history)
+    return version_history(merged)
+
+
+# DuckDB: every distinct row with the start of its version and the earliest start of a higher one.
+CONTRACT_VERSION_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT {_CONTRACT_COLS} FROM ({UNION_CONTRACT_SHARDS_SQL})),
+v AS (
+  SELECT firma_vertrag, kunde, coalesce(x_index, -2147483648) AS version,
+         min(coalesce(gueltig_ab, DATE '0001-01-01')) AS start
+  FROM r GROUP BY ALL),
+p AS (
+  SELECT *, (SELECT min(h.start) FROM v h WHERE h.firma_vertrag IS NOT DISTINCT FROM v.firma_vertrag
+             AND h.kunde IS NOT DISTINCT FROM v.kunde AND h.version > v.version) AS until
+  FROM v)
+SELECT r.*, nullif(p.start, DATE '0001-01-01') AS current_from, (p.until - 1)::DATE AS current_to
+FROM r JOIN p ON p.firma_vertrag IS NOT DISTINCT FROM r.firma_vertrag AND p.kunde IS NOT DISTINCT FROM r.kunde
+ AND p.version = coalesce(r.x_index, -2147483648)
+WHERE p.until IS NULL OR p.start < p.until
+"""
+
 # DuckDB: the merged target equals the latest contracts without the rank.
 LATEST_CONTRACTS_MERGE_SQL = f"SELECT {_CONTRACT_COLS} FROM ({LATEST_CONTRACTS_SQL})"

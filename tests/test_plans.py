@@ -9,7 +9,7 @@ from helpers import tables_dir
 from kontor.__main__ import jobs
 
 # Jobs that run a stream or a batch loop to completion before returning.
-INCREMENTAL = {"payment_rates_stream", "latest_contracts_merge"}
+INCREMENTAL = {"payment_rates_stream", "latest_contracts_merge", "contract_version_history", "live_stock_position"}
 JOBS = [
     (fn.__module__.rsplit(".", 1)[1], name, fn)
     for name, fn in sorted(jobs().items())

@@ -12,7 +12,7 @@ from kontor.operators import payments as pay
 from kontor.plans import contracts as contract_jobs
 from kontor.plans import payments as payment_jobs
 from kontor.sources.tables import PA_EXPORT, read_table
-from kontor.streaming.contracts import merge_latest, run_contract_merge
+from kontor.streaming.contracts import merge_history, merge_latest, run_contract_merge, version_periods
 from kontor.streaming.payments import current_payment_rates, start_payment_rates_stream
 
 START, END = payment_jobs.LEDGER_START, payment_jobs.LEDGER_END
@@ -143,3 +143,64 @@ def test_stream_job_reads_a_ledger_stored_as_a_folder(spark, scratch):
     got = payment_jobs.payment_rates_stream(spark, scratch)
     expected = pay.payment_rates(ledger, START, END)
     assert_same_rows(got.collect(), expected.select(*got.columns).collect(), got.columns, "folder")
+
+
+def _bucket_files(work):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
+            for d, _, files in os.walk(os.path.join(work, "table")) for f in files if f.endswith(".parquet")}
+
+
+@pytest.mark.parametrize("merge", [merge_latest, merge_history])
+def test_a_batch_for_one_customer_rewrites_one_bucket(spark, scratch, merge):
+    contracts = contract_jobs._all_contracts(spark, tables_dir("sf0.001"))
+    run_contract_merge(spark, contracts, scratch, merge=merge)
+    before = _bucket_files(scratch)
+    one = contracts.where("kunde IS NOT NULL").limit(1).withColumn("x_index", F.lit(99)).withColumn("gueltig_ab", F.lit(None).cast("date"))
+    row = one.first()
+    after_merge = run_contract_merge(spark, spark.createDataFrame([row], contracts.schema), scratch, merge=merge)
+    after = _bucket_files(scratch)
+    gone = {os.path.dirname(f) for f in before.keys() - after.keys()}
+    assert len(before) > 5 and len(gone) == 1 and {os.path.dirname(f) for f in after.keys() - before.keys()} == gone
+    expected = merge(None, contracts.unionByName(spark.createDataFrame([row], contracts.schema)))
+    assert after_merge.exceptAll(expected).isEmpty() and expected.exceptAll(after_merge).isEmpty()
+
+
+def test_an_unfinished_replacement_is_repeated(spark, scratch, monkeypatch):
+    """Stop right after a batch is recorded and before its buckets are replaced."""
+    contracts = contract_jobs._all_contracts(spark, tables_dir("sf0.001"))
+    run_contract_merge(spark, contracts, scratch, stop_after=2)
+    reader = type(spark.read)
+    parquet = reader.parquet
+
+    def stop(self, *paths, **options):
+        if "/merged/" in str(paths[0]):
+            raise KeyboardInterrupt
+        return parquet(self, *paths, **options)
+
+    monkeypatch.setattr(reader, "parquet", stop)
+    with pytest.raises(KeyboardInterrupt):
+        run_contract_merge(spark, contracts, scratch)
+    monkeypatch.undo()
+    found = run_contract_merge(spark, contracts, scratch)
+    expected = merge_latest(None, contracts)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_version_history_matches_duckdb_sql(spark, folder):
+    found = contract_jobs.contract_version_history(spark, tables_dir(folder))
+    assert_matches_sql(found, contract_jobs.CONTRACT_VERSION_HISTORY_SQL, tables_dir(folder), folder)
+
+
+def test_versions_that_start_late_are_never_current(spark):
+    day = lambda text: text and dt.date.fromisoformat(text)
+    rows = [("c", None, "2020-01-01"), ("c", 1, None), ("c", 2, "2022-01-01"), ("c", 3, "2021-06-01"), ("c", 3, "2023-01-01"),
+            (None, 1, "2020-01-01"), (None, 1, "2020-01-01")]
+    table = spark.createDataFrame([("1", k, x, day(d)) for k, x, d in rows], "firma_vertrag string, kunde string, x_index int, gueltig_ab date")
+    found = {(r.kunde, r.x_index, r.gueltig_ab): (r.current_from, r.current_to, r.ever_current) for r in version_periods(table).collect()}
+    last = (day("2021-06-01"), None, True)
+    assert found == {
+        ("c", None, day("2020-01-01")): (day("2020-01-01"), None, False), ("c", 1, None): (None, day("2021-05-31"), True),
+        ("c", 2, day("2022-01-01")): (day("2022-01-01"), None, False), ("c", 3, day("2021-06-01")): last,
+        ("c", 3, day("2023-01-01")): last, (None, 1, day("2020-01-01")): (day("2020-01-01"), None, True),
+    }
