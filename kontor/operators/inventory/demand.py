@@ -10,7 +10,7 @@ skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.expr import round_half_up
@@ -138,7 +138,8 @@ def lead_time_observations(movements: DataFrame, default_area: DataFrame) -> Dat
     """Movements with a complete purchase or production date pair, with the
     planning area filled from the part's default and the observed days
     (+1, so same-day counts 1): receipt minus order line for part types
-    10-19, production end minus start for 0-9, otherwise NULL."""
+    10-19, production end minus start for 0-9, otherwise NULL. ``finished`` is
+    the receipt or the production end."""
     pur = F.col("pur_order_line_creation_date").isNotNull() & F.col(
         "pur_stock_rec_line_creation_date"
     ).isNotNull()
@@ -160,6 +161,7 @@ def lead_time_observations(movements: DataFrame, default_area: DataFrame) -> Dat
         F.coalesce(F.col("mvmt_m_r_p_area"), F.col("default_area")).alias("area"),
         "part_type",
         days.cast("int").alias("lead_days"),
+        F.when(t > 9, F.col("pur_stock_rec_line_creation_date")).otherwise(F.col("prod_order_end_date")).alias("finished"),
         "export_date_to",
         "part_replenishment_time",
     )
@@ -177,6 +179,31 @@ def lead_time_stats(observations: DataFrame) -> DataFrame:
     )
 
 
+def lead_time_quantiles(observations: DataFrame, accuracy: int = 800) -> DataFrame:
+    """Per item and month with a receipt: how many days half and 95% of the cases of the past year took.
+
+    Each month of an item is reduced to a quantile sketch of bounded size, and the
+    sketches of the twelve months up to it are merged. So no observation is read
+    more than once, and no task holds all those of a part. ``accuracy`` is the
+    number of values that a sketch keeps in full; at 800, the share of values
+    below a quantile is off by less than 0.01.
+    """
+    month = F.trunc("finished", "month")
+    monthly = observations.where("lead_days IS NOT NULL").groupBy(*PART, "area", month.alias("month")).agg(
+        F.kll_sketch_agg_bigint(F.col("lead_days").cast("long"), accuracy).alias("sketch")
+    )
+    number = F.year("month") * 12 + F.month("month")
+    year = Window.partitionBy(*PART, "area").orderBy("number").rangeBetween(-11, 0)
+    merged = monthly.withColumn("number", number).select(
+        *PART, "area", "month", F.kll_merge_agg_bigint("sketch", accuracy).over(year).alias("sketch")
+    )
+    quantile = lambda share: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("int")
+    return merged.select(
+        *PART, "area", "month", F.kll_sketch_get_n_bigint("sketch").alias("observations"),
+        quantile(0.5).alias("lead_p50"), quantile(0.95).alias("lead_p95"),
+    )
+
+
 def lookback_start(lead_stats: DataFrame, params: StockParams = DEFAULT_PARAMS) -> DataFrame:
     """Per item: the start of the consumption look-back window, the earliest
     ``export date - min(factor x lead time, cap)`` over its part types.

@@ -87,6 +87,11 @@ def lead_time_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.lead_time_stats(_observations(spark, tables_dir))
 
 
+def lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that half and 95% of an item's replenishments of the past year took, month by month."""
+    return demand.lead_time_quantiles(_observations(spark, tables_dir))
+
+
 def lookback_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start of the consumption look-back window per item."""
     return demand.lookback_start(demand.lead_time_stats(_observations(spark, tables_dir)))

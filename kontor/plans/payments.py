@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kontor.operators import payments as pay
-from kontor.session import is_local_path, local_path, new_output_path
+from kontor.session import new_output_path
 from kontor.sources.reports import write_table
-from kontor.sources.tables import read_table, table_path
+from kontor.sources.tables import read_table, stream_source
 from kontor.streaming.payments import current_payment_rates, start_payment_rates_stream
 
 # Invoice-date window of the daily report, both ends included.
@@ -124,16 +123,10 @@ def payment_rates_stream(
     files; runs until every file present is processed, then returns the
     current rates.
 
-    A ledger stored as a folder of files is streamed from that folder. A
-    ledger stored as one local file is streamed from its parent folder,
-    filtered to that file name, since a file stream reads folders. A later call
+    A later call
     with the same ``work_dir`` resumes and reads only new files.
     """
-    path = table_path(tables_dir, "pa_export")
-    if is_local_path(path) and os.path.isfile(local_path(path)):
-        source, only = tables_dir, os.path.basename(local_path(path))
-    else:
-        source, only = path, None
+    source, only = stream_source(tables_dir, "pa_export")
     work = work_dir or new_output_path(spark, "payment_rates_stream")
     query = start_payment_rates_stream(
         spark, source, work, LEDGER_START, LEDGER_END, file_glob=only

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kontor.operators.inventory import history
+from kontor.session import new_output_path
 from kontor.sources.reports import write_table
-from kontor.sources.tables import read_table
+from kontor.sources.tables import read_table, stream_source
+from kontor.streaming.stock import current_positions, start_stock_stream
 
 
 def month_end_stock_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,6 +28,31 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def live_stock_position(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each item's stock position, kept by a stream over the ledger files, to see what falls below its safety stock.
+
+    Runs until every file present is taken in. A later call with the same ``work_dir`` reads only new files."""
+    work = work_dir or new_output_path(spark, "live_stock_position")
+    source, only = stream_source(tables_dir, "pa_export")
+    start_stock_stream(spark, source, work, file_glob=only).awaitTermination()
+    return current_positions(spark, work)
+
+
+# DuckDB: the latest row of every item and its usage over all rows.
+LIVE_STOCK_POSITION_SQL = """
+WITH r AS (
+  SELECT company, part_i_d, mvmt_m_r_p_area, mvmt_object_i_d, mvmt_on_hand AS on_hand,
+         mvmt_average_costs_total_corp_cur AS unit_cost, mvmt_m_l_m_safety_stock AS safety_stock,
+         sum(mvmt_usage) OVER (PARTITION BY company, part_i_d, mvmt_m_r_p_area)::DECIMAL(38,4) AS total_usage,
+         row_number() OVER (PARTITION BY company, part_i_d, mvmt_m_r_p_area
+           ORDER BY mvmt_object_i_d DESC NULLS LAST, mvmt_creation_date_time DESC NULLS LAST, mvmt_on_hand DESC NULLS LAST,
+                    mvmt_average_costs_total_corp_cur DESC NULLS LAST, mvmt_m_l_m_safety_stock DESC NULLS LAST) AS rk
+  FROM pa_export WHERE part_i_d IS NOT NULL)
+SELECT company, part_i_d, mvmt_m_r_p_area, mvmt_object_i_d, on_hand, unit_cost, safety_stock,
+       (on_hand * unit_cost)::DOUBLE AS stock_value, on_hand < safety_stock AS below_safety, total_usage
+FROM r WHERE rk = 1
+"""
+
 # DuckDB: for every month end and item, the value of the latest row up to then.
 MONTH_END_STOCK_VALUE_SQL = """
 WITH m AS (

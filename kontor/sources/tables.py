@@ -7,9 +7,13 @@ Parquet reader.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from kontor.session import is_local_path, local_path
+
 _S = T.StringType()
 _I = T.IntegerType()
 _L = T.LongType()
@@ -193,6 +197,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(tables_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder from which a table can be streamed, and the file name to keep to, if any.
+
+    A table stored as a folder of files is streamed from that folder. One stored
+    as a single local file is streamed from its parent folder, filtered to that
+    file name, since a file stream reads folders.
+    """
+    path = table_path(tables_dir, name)
+    if is_local_path(path) and os.path.isfile(local_path(path)):
+        return tables_dir, os.path.basename(local_path(path))
+    return path, None
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of a tables folder with its declared schema."""
     reader = spark.read

@@ -6,9 +6,11 @@ import random
 import pytest
 
 from helpers import assert_matches_sql, tables_dir
+from kontor.functions.similarity import token_set_similarity
 from kontor.operators.groups import connected_groups, party_groups
-from kontor.operators.matching import find_duplicates
+from kontor.operators.matching import find_duplicates, prepare_parties
 from kontor.operators.party_lists import REPORT_COLUMNS, load_party_lists, match_party_lists
+from kontor.operators.typos import near_names
 from kontor.plans import matching as jobs
 from kontor.sources.reports import write_table
 
@@ -72,3 +74,58 @@ def test_lists_with_their_own_headers_give_the_same_pairs(spark, scratch, caplog
         loaded = load_party_lists({"a": left.drop("BVD Code"), "b": right})
     assert "no registry_code column found in a" in caplog.text and "registry_code of b not found in a" in caplog.text
     assert loaded.where("source = 'a' AND registry_code IS NULL").count() == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merged_customers_match_duckdb_sql(spark, folder):
+    merged, mapping = jobs.merged_customer_tables(spark, tables_dir(folder))
+    assert_matches_sql(merged, jobs.MERGED_CUSTOMERS_SQL, tables_dir(folder), folder)
+    parties = spark.read.parquet(f"{tables_dir(folder)}/party_records.parquet")
+    assert mapping.count() == parties.count() == merged.selectExpr("sum(records)").first()[0]
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_typo_tolerant_search_misses_no_pair(spark):
+    """Names of one to thirty letters, with up to three random edits or swapped words, against all pairs."""
+    rng = random.Random(12)
+    letters = "abcdeoß "
+    names = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 30))) for _ in range(60)] + ["aaaaaaaa", "ab", "gmbh meier"]
+    def changed(name):
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(name) + 1)
+            name = name[:at] + rng.choice(["", *letters]) + name[at + rng.randint(0, 1):]
+        words = name.split()
+        rng.shuffle(words)
+        return " ".join(words)
+    left = {" ".join(n.split()) for n in names} - {""}
+    right = {changed(n) for n in names * 3} - {""}
+    frame = lambda values: spark.createDataFrame([(v,) for v in values], "name string")
+    found = {(r.left_name, r.right_name): r.edits for r in near_names(frame(left), frame(right)).collect()}
+    in_order = lambda name: " ".join(sorted(name.split()))
+    expected = {(a, b): min(_edits(a, b), _edits(in_order(a), in_order(b))) for a in left for b in right}
+    assert found == {pair: edits for pair, edits in expected.items() if edits <= 2} and len(found) > 60
+
+
+def test_typo_tolerant_matches_equal_all_pairs(spark):
+    folder = tables_dir("sf0.001")
+    parties = [r for r in prepare_parties(spark.read.parquet(f"{folder}/party_records.parquet")).collect() if r.name_norm]
+    in_order = lambda name: " ".join(sorted(name.split()))
+    expected = set()
+    for a in (r for r in parties if r.source == "crm"):
+        for b in (r for r in parties if r.source == "erp"):
+            name, address = token_set_similarity(a.name_norm, b.name_norm), token_set_similarity(a.address_norm, b.address_norm)
+            if 0.7 * name + 0.3 * address < 0.85:
+                continue
+            edits = min(_edits(a.name_norm, b.name_norm), _edits(in_order(a.name_norm), in_order(b.name_norm)))
+            if edits <= 2:
+                expected.add((a.record_id, b.record_id, edits, name, address, a.block_key == b.block_key))
+    found = [tuple(r) for r in jobs.typo_tolerant_matches(spark, folder).collect()]
+    assert set(found) == expected and len(found) == len(expected) > 5

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from helpers import assert_matches_sql, tables_dir
-from kontor.operators.inventory import history
+from kontor.operators.inventory import demand, history
 from kontor.plans import quality
 from kontor.plans import stock_history as jobs
 from kontor.sources.reports import write_table
@@ -121,3 +121,22 @@ def test_released_and_quarantined_customers_are_the_distinct_staged_ones(spark):
     assert held.where("reason IS NULL OR reason = ''").isEmpty() and not held.isEmpty()
     number = "s_kunde_kunde__001_"
     assert released.groupBy(number).count().where("count > 1").isEmpty()
+
+
+def test_lead_time_quantiles_stay_within_the_stated_error(spark):
+    rng = random.Random(6)
+    start = dt.date(2022, 1, 1)
+    rows = [("1", "p", None, int(rng.paretovariate(1.2) * 5), start + dt.timedelta(days=rng.randint(0, 900))) for _ in range(60_000)]
+    rows += [("1", "q", "A", days, dt.date(2023, month, 3)) for month, days in ((1, 4), (1, 9), (1, 9), (6, 30), (12, 5))]
+    rows += [("1", "q", "A", None, start), ("1", "q", "A", 7, dt.date(2024, 1, 1)), ("1", "q", "A", 8, dt.date(2024, 12, 31))]
+    table = spark.createDataFrame(rows, "company string, part_i_d string, area string, lead_days int, finished date")
+    found = demand.lead_time_quantiles(table).collect()
+    number = lambda day: day.year * 12 + day.month
+    assert len(found) == len({(r[1], number(r[4])) for r in rows if r[3] is not None})
+    for row in found:
+        days = [r[3] for r in rows if r[1] == row.part_i_d and r[3] is not None and 0 <= number(row.month) - number(r[4]) < 12]
+        assert row.observations == len(days) and row.lead_p50 <= row.lead_p95
+        for share, value in ((0.5, row.lead_p50), (0.95, row.lead_p95)):
+            assert value in days
+            assert sum(d < value for d in days) <= (share + 0.01) * len(days)
+            assert sum(d <= value for d in days) >= (share - 0.01) * len(days)

@@ -11,9 +11,11 @@ from kontor.operators import contracts as con
 from kontor.operators import payments as pay
 from kontor.plans import contracts as contract_jobs
 from kontor.plans import payments as payment_jobs
+from kontor.plans import stock_history as history_jobs
 from kontor.sources.tables import PA_EXPORT, read_table
 from kontor.streaming.contracts import merge_history, merge_latest, run_contract_merge, version_periods
 from kontor.streaming.payments import current_payment_rates, start_payment_rates_stream
+from kontor.streaming.stock import current_positions, item_totals, positions, start_stock_stream
 
 START, END = payment_jobs.LEDGER_START, payment_jobs.LEDGER_END
 
@@ -204,3 +206,26 @@ def test_versions_that_start_late_are_never_current(spark):
         ("c", 2, day("2022-01-01")): (day("2022-01-01"), None, False), ("c", 3, day("2021-06-01")): last,
         ("c", 3, day("2023-01-01")): last, (None, 1, day("2020-01-01")): (day("2020-01-01"), None, True),
     }
+
+
+def test_live_stock_is_right_for_any_arrival_and_after_a_restart(spark, scratch):
+    ledger, paths = _split_ledger(spark, "sf0.01", scratch, 4)
+    expected = positions(item_totals(ledger))
+    for order in ([0, 1, 2, 3], [3, 1, 0, 2]):
+        source, work = os.path.join(scratch, f"source{order[0]}"), os.path.join(scratch, f"work{order[0]}")
+        os.makedirs(source)
+        for n, i in enumerate(order):
+            for f in os.listdir(paths[i]):
+                if f.endswith(".parquet"):
+                    os.link(os.path.join(paths[i], f), os.path.join(source, f"{n}-{f}"))
+            if n in (1, 3):  # two files at a time, with a stop between
+                start_stock_stream(spark, source, work, max_files_per_trigger=1).awaitTermination()
+        start_stock_stream(spark, source, work).awaitTermination()
+        found = current_positions(spark, work)
+        assert_same_rows(found.collect(), expected.collect(), found.columns, str(order))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_live_stock_matches_duckdb_sql(spark, folder):
+    found = history_jobs.live_stock_position(spark, tables_dir(folder))
+    assert_matches_sql(found, history_jobs.LIVE_STOCK_POSITION_SQL, tables_dir(folder), folder)
