@@ -1,10 +1,13 @@
 """Count the tokens of whole texts, huge ones included.
 
-A huge text is encoded in overlapping chunks. The token offsets of two
-neighbouring chunks are spliced at a boundary that both of them have and that
-no text around it can move: a space before a character that isn't white space.
-A byte-level pre-tokenizer starts a new unit there whatever stands before. If
-the overlap holds no such boundary, it is widened until it does.
+A huge text is encoded in overlapping chunks, which are spliced where both have
+the same token. That is safe for byte-pair encodings: tokens are the encoding of
+their text if every two neighbours are the encoding of theirs. Up to the shared
+token all neighbours come from the one chunk and from there on from the other.
+If an overlap holds no shared token, it is widened until it does.
+
+Short texts are taken apart at spaces, where a byte-level pre-tokenizer starts a
+new unit whatever stands before, and every distinct unit is encoded once.
 """
 
 from __future__ import annotations
@@ -12,19 +15,21 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.processors import ByteLevel
 
 from kontor.llm.texts import field, groups, map_rows, ship, text_buffer
 
 # A boundary that stays whatever surrounds it; the space belongs to what follows.
 _STABLE = re.compile(r" (?=\S)")
-# Entries a task keeps before it starts its table anew; the counts don't depend on it.
-TABLE_UNITS = 1_000_000
+# Bytes that a task's tables of units may take before they start anew; the counts don't depend on it.
+TABLE_BYTES = 64 << 20
+# What an entry takes besides its characters.
+ENTRY_BYTES = 100
 
 
 def stable_at_spaces(definition: bytes) -> bool:
@@ -52,16 +57,22 @@ class TokenCounter:
         self.tokenizer.no_padding()
         self.cuts = stable_at_spaces(definition)
         self.chunk = chunk
-        self.overlap = overlap
+        # A special string is one token, so an overlap must hold it whole.
+        special = [len(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.overlap = max(overlap, *[size + 1 for size in special])
+        if self.cuts:
+            # Offsets then cover the spaces as well.
+            self.tokenizer.post_processor = ByteLevel(trim_offsets=False)
         self.sizes: dict[str, int] = {}
         self.first_sizes: dict[str, int] = {}
+        self.held = 0
 
     def learn(self, texts: list[list[str]]) -> None:
         """Encode the units that are not in the tables yet."""
-        if len(self.sizes) > TABLE_UNITS:
+        if self.held > TABLE_BYTES:
             self.sizes.clear()
-        if len(self.first_sizes) > TABLE_UNITS:
             self.first_sizes.clear()
+            self.held = 0
         first = {units[0] for units in texts}.difference(self.first_sizes)
         rest = set().union(*(units[1:] for units in texts)).difference(self.sizes)
         for table, new, lead in ((self.first_sizes, list(first), ""), (self.sizes, list(rest), " ")):
@@ -69,41 +80,44 @@ class TokenCounter:
                 [lead + unit for unit in new], add_special_tokens=False
             )
             table.update(zip(new, map(len, coded), strict=True))
+            self.held += sum(ENTRY_BYTES + len(unit) for unit in new)
 
     def total(self, units: list[str]) -> int:
         return self.first_sizes[units[0]] + sum(map(self.sizes.__getitem__, units[1:]))
 
-    def encode(self, text: str, start: int, end: int) -> dict[int, int]:
-        """Token counts of one chunk by the offset in the text at which each unit starts."""
-        units = _STABLE.split(text[start:end])
-        self.learn([units])
-        offsets = accumulate((len(unit) + 1 for unit in units[1:-1]), initial=start + len(units[0]))
-        found = {start: self.first_sizes[units[0]]} if units[0] else {}
-        if len(units) > 1:
-            found.update(zip(offsets, map(self.sizes.__getitem__, units[1:]), strict=True))
-        return found
+    def encode(self, text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each token of one chunk ends in the text, and its id; -1 if it ends within a character."""
+        coded = self.tokenizer.encode(text[start:end], add_special_tokens=False)
+        offsets = np.array(coded.offsets, np.int64).reshape(-1, 2) + start
+        ids = np.array(coded.ids, np.int64)
+        ids[:-1][offsets[:-1, 1] > offsets[1:, 0]] = -1
+        return offsets[:, 1], ids
 
     def count_long(self, text: str) -> int:
         """Tokens of a text that is encoded in overlapping chunks."""
-        total, begin, end = 0, 0, min(self.chunk, len(text))
-        left = self.encode(text, begin, end)
+        total, end = 0, min(self.chunk, len(text))
+        ends, ids = self.encode(text, 0, end)
         while end < len(text):
-            overlap = self.overlap
+            overlap, right_end = self.overlap, min(len(text), end + self.chunk)
             while True:
-                start = max(begin, end - overlap)
-                right_end = min(len(text), end + self.chunk)
-                right = self.encode(text, start, right_end)
-                # The first unit of the right chunk may begin in the middle of a word, unless
-                # the chunk starts at a boundary that is proven already.
-                common = [x for x in right if begin < x < end - 1 and x > start and x in left]
-                if common or start == begin:
+                # The next chunk starts where a token does, so that even a monotonous text meets soon.
+                before = np.flatnonzero((ends <= end - overlap) & (ids >= 0))
+                if not len(before):
+                    # Not even the whole chunk will do.
+                    return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+                next_ends, next_ids = self.encode(text, int(ends[before[-1]]), right_end)
+                # Tokens with equal ids and ends are as long as each other.
+                own, other = (e[i >= 0] << 32 | i[i >= 0] for e, i in ((ends, ids), (next_ends, next_ids)))
+                shared = np.intersect1d(own, other)
+                if len(shared):
                     break
                 overlap *= 2
-            splice = common[0] if common else begin
-            total += sum(size for at, size in left.items() if begin <= at < splice)
-            left = {at: size for at, size in right.items() if at >= splice}
-            begin, end = splice, right_end
-        return total + sum(left.values())
+            splice = shared[0] >> 32
+            # The last token that ends here is the shared one.
+            total += int(np.searchsorted(ends, splice, "right"))
+            rest = int(np.searchsorted(next_ends, splice, "right"))
+            ends, ids, end = next_ends[rest:], next_ids[rest:], right_end
+        return total + len(ids)
 
     def count(self, texts: list[str]) -> list[int]:
         if not self.cuts:
