@@ -22,19 +22,28 @@ from kontor.llm.rows import attach, row_key
 from kontor.llm.texts import cut_lineage
 
 _MALE = "Mr|Herr|Herrn|Monsieur|Señor|Sr|Don|Господин|Κύριος"
+# Titles that are borne by anyone, also after another title.
+_ANYONE = "Dr|Prof|Professor|Doctor|Doktor"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Doña|Госпожа|Κυρία"
+# One word of a name, which may have an apostrophe; several can be joined by hyphens.
+_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{L}++"
+# What may stand between the words of a name and is kept: initials and small words.
+_BETWEEN = r"(?:\p{Lu}\.|von|van|der|den|de|del|la|di|da|zu)"
+_TITLES = rf"(?:(?:{_MALE}|{_FEMALE}|{_ANYONE})\.? )+"
 # What the patterns of the kinds match, in the order in which they are tried.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*\.[A-Za-z]{2,}+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
+    "ip6": r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+           r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
     "card": r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d]|\.\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{2,5})[ .-]\d{3,4}(?:[ .-]\d{2,5}){1,3}(?!\w|\.\d)"
-             r"|(?<![\w.])\+\d{8,15}(?!\w)",
-    "name": rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}\p{{L}}++(?:[ -]\p{{Lu}}\p{{L}}++)?+",
+             r"|(?<![\w.])\+\d{8,15}(?!\w)|(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "name": rf"(?<!\p{{L}}){_TITLES}(?:{_BETWEEN} )*+{_WORD}(?:-{_WORD})*+(?:(?: {_BETWEEN})*+ {_WORD}(?:-{_WORD})*+)*+",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 # The same with every capitalized word by itself, which may be part of a name.
-ANY_WORD = "|".join(f"(?:{pattern})" for pattern in [*list(KINDS.values())[:-1], r"(?<!\p{L})\p{Lu}\p{L}++"])
+ANY_WORD = "|".join(f"(?:{pattern})" for pattern in [*list(KINDS.values())[:-1], rf"(?<!\p{{L}}){_WORD}"])
 # A character that marks the ends of an entity while a text is taken apart.
 EDGE = "\x01"
 # Given names by gender and script, and syllables of family names by script.
@@ -82,6 +91,7 @@ def kind_of(value: str) -> F.Column:
     return (
         F.when(F.contains(F.col(value), F.lit("@")), "email")
         .when(F.col(value).rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
+        .when(F.col(value).rlike(r"^[0-9A-Fa-f]*:"), "ip6")
         .when(F.col(value).rlike(r"^\p{L}"), "name")
         .when(F.col(value).rlike(r"^\d(?:[ -]?\d){12,18}$"), "card")
         .otherwise("phone")
@@ -90,21 +100,25 @@ def kind_of(value: str) -> F.Column:
 
 def entities_of() -> F.Column:
     """The entities in a matched ``value``: its given and family names, or else the value itself."""
-    names = F.regexp_replace("value", r"^\p{L}++\.? ", "")
+    names = F.filter(
+        F.split(F.regexp_replace("value", f"^{_TITLES}", ""), " "), lambda x: x.rlike(f"^{_WORD}")
+    )
     given = F.when(F.col("value").rlike(rf"^(?:{_FEMALE})(?!\p{{L}})"), "female").otherwise("male")
+    # The last word is the family name, and so are all words that hyphens join with it.
     return F.when(
         F.col("kind") == "name",
-        F.transform(F.split(names, "[ -]"), lambda x, i: F.struct(
-            F.when((i == 0) & F.contains(names, F.lit(" ")), given).otherwise("family").alias("kind"), x.alias("value")
-        )),
+        F.flatten(F.transform(names, lambda name, i: F.transform(F.split(name, "-"), lambda x: F.struct(
+            F.when(i < F.size(names) - 1, given).otherwise("family").alias("kind"), x.alias("value")
+        )))),
     ).otherwise(F.array(F.struct("kind", "value")))
 
 
 def identity() -> F.Column:
-    """What makes two ways of writing an entity one: a number's digits, an address without case."""
+    """What makes two ways of writing an entity one: a number's digits, an address or a name without case."""
     return (
         F.when(F.col("kind").isin("card", "phone"), F.regexp_replace("value", r"\D", ""))
-        .when(F.col("kind") == "email", F.lower("value"))
+        .when(F.col("kind").isin("email", "ip6"), F.lower("value"))
+        .when(F.col("kind").isin("family", "female", "male"), F.initcap("value"))
         .otherwise(F.col("value"))
     )
 
@@ -147,11 +161,17 @@ def surrogate() -> F.Column:
         lambda other, item: F.when(script == item[0], F.lit(item[1])).otherwise(other),
         SYLLABLES.items(), F.lit(None).cast("string"),
     )
+    hexadecimal = F.array_join(F.transform(
+        chars, lambda c, i: F.when(c == ":", c).otherwise(F.lower(F.hex(_draw(i, 15) + 1)))
+    ), "")
     # A given name begins like a common one; there are more to tell apart than common ones.
     start = F.when(F.col("kind") == "family", F.initcap(_pick(syllables, 2))).otherwise(_pick(given, 1))
-    name = F.concat(start, *[_pick(syllables, place) for place in range(3, 8)])
+    # Names have a natural length; only those that would collide grow, by a syllable each time.
+    name = F.concat(start, _pick(syllables, 3), *[
+        F.when(F.col("tries") > tries, _pick(syllables, 4 + tries)).otherwise("") for tries in range(6)
+    ])
     return (
-        F.when(F.col("kind") == "email", email).when(F.col("kind") == "ip", ip)
+        F.when(F.col("kind") == "email", email).when(F.col("kind") == "ip", ip).when(F.col("kind") == "ip6", hexadecimal)
         .when(F.col("kind").isin("family", "female", "male"), name).when(F.col("kind") == "card", _with_check_digit(number))
         .otherwise(number)
     )
@@ -228,7 +248,9 @@ def written_like() -> F.Column:
     )
     return (
         F.when(F.col("kind").isin("card", "phone"), spaced)
-        .when(F.col("kind") == "email", cased).otherwise(F.col("surrogate"))
+        .when(F.col("kind").isin("email", "ip6"), cased)
+        .when(F.col("kind").isin("family", "female", "male") & F.col("value").rlike(r"^[^\p{Ll}]{2,}$"), F.upper("surrogate"))
+        .otherwise(F.col("surrogate"))
     )
 
 
@@ -248,7 +270,7 @@ def replace_personal_data(
         F.col(text_column).alias("text"),
     )
     values = (
-        texts.filter(F.col("text").rlike(r"@|\d|\p{L}\.? \p{Lu}"))
+        texts.filter(F.col("text").rlike(r"@|\d|::|\p{L}\.? \p{Lu}"))
         .select("key", pieces(F.col("text")).alias("parts"))
         .select("key", F.explode(F.array_distinct(F.filter("parts", lambda x, i: (i % 2 == 1) & (x != "\x02")))).alias("value"))
         .withColumn("kind", kind_of("value"))
