@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ _STABLE = re.compile(r" (?=\S)")
 # Bytes that a task's tables of units may take before they start anew; the counts don't depend on it.
 TABLE_BYTES = 64 << 20
 # What an entry takes besides its characters.
-ENTRY_BYTES = 100
+ENTRY_BYTES = 170
 
 
 def stable_at_spaces(definition: bytes) -> bool:
@@ -129,6 +130,18 @@ class TokenCounter:
         return [next(sizes) if len(text) <= self.chunk else self.count_long(text) for text in texts]
 
 
+_counters: dict[tuple[str, int, int], TokenCounter] = {}
+
+
+def shared_counter(definition: bytes, chunk: int, overlap: int) -> TokenCounter:
+    """The counter of this worker process, which its tasks share; it holds one tokenizer at a time."""
+    key = (sha256(definition).hexdigest(), chunk, overlap)
+    if key not in _counters:
+        _counters.clear()
+        _counters[key] = TokenCounter(definition, chunk, overlap)
+    return _counters[key]
+
+
 def count_tokens(
     documents: DataFrame,
     tokenizer_path: str,
@@ -147,20 +160,18 @@ def count_tokens(
     characters or more. Other input columns are not read.
     """
     definition = ship(documents.sparkSession, tokenizer_path)
-    counters: list[TokenCounter] = []
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if not counters:
-            counters.append(TokenCounter(definition.value, chunk, overlap))
+        counter = shared_counter(definition.value, chunk, overlap)
         _, offsets = text_buffer(batch.column(1))
-        for first, last in groups(offsets, 8 << 20):
+        for first, last in groups(offsets, 1 << 20):
             part = batch.slice(first, last - first)
             texts = [text or "" for text in part.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0),
                     pa.array(np.diff(offsets[first : last + 1]), pa.int64()),
-                    pa.array(counters[0].count(texts), pa.int64()),
+                    pa.array(counter.count(texts), pa.int64()),
                 ],
                 names=[id_column, "n_bytes", "n_tokens"],
             )
