@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field as member
+from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,31 +39,70 @@ SCAN_CHARS = 8 << 20
 STRETCH = 2048
 
 
+def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` numbers from each ``first`` on."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
 @dataclass
+class Items:
+    """The words of all searched items: their text with one byte between two words, places in it, and hashes."""
+
+    ids: list[str | None]
+    text: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    # The first word of every item, and the end.
+    rows: np.ndarray
+
+
+def read_items(items: list[tuple[str | None, str | None]]) -> Items:
+    data, offsets = text_buffer(pa.array([text for _, text in items], pa.string()))
+    texts, parts, size, count = [], [], 0, 0
+    for first, last in groups(offsets):
+        own = offsets[first : last + 1] - offsets[first]
+        part = data[offsets[first] : offsets[last]]
+        starts, ends, hashes, rows = words(part, own, ALPHANUMERIC)
+        plain = ALPHANUMERIC[part]
+        # Of what separates two words the first byte stays.
+        stays = plain != 0
+        stays[ends[ends < len(part)]] = True
+        place = np.concatenate(([0], np.cumsum(stays))) + size
+        texts.append(plain[stays].tobytes())
+        parts.append((place[starts], place[ends], hashes, rows[:-1] + count))
+        size, count = size + len(texts[-1]), count + len(hashes)
+    starts, ends, hashes, rows = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return Items([item for item, _ in items], b"".join(texts), starts, ends, hashes, np.append(rows, count))
+
+
 class Strings:
-    """All searched strings of one length, by the hashes of their words."""
-
-    length: int
-    texts: list[bytes] = member(default_factory=list)
-    items: list[str | None] = member(default_factory=list)
-    hashes: list[np.ndarray] = member(default_factory=list)
-
-    def prepare(self) -> None:
-        """Build the shift table and the buckets by last block."""
-        self.block = min(2, self.length)
-        rows = np.stack(self.hashes)
-        blocks = np.stack(
-            [combine(row, self.block) for row in rows]
-        )
-        reach = self.length - self.block
-        keys, shifts = blocks.ravel(), np.tile(np.arange(reach, -1, -1), len(rows))
+    """All searched strings of one length: a shift table, and buckets of strings with the same hash."""
+
+    def __init__(self, items: Items, own: np.ndarray, length: int) -> None:
+        """``own``: the numbers of the items whose strings have this length."""
+        self.items, self.length, self.block = items, length, min(2, length)
+        reach = length - self.block
+        first, count = items.rows[own], items.rows[own + 1] - items.rows[own]
+        # A block ends some string after ``reach`` words of its item, and lies further from the end before.
+        blocks = count - self.block + 1
+        shifts = np.maximum(reach - spread(np.zeros_like(first), blocks), 0)
+        keys = combine(items.hashes, self.block)[spread(first, blocks)]
         order = np.lexsort((shifts, keys))
-        self.keys, first = np.unique(keys[order], return_index=True)
-        self.shifts = shifts[order][first]
-        # Strings in the bucket of a last block, told apart by the hash of all their words.
-        whole = np.concatenate([combine(row, self.length) for row in rows])
+        self.keys, lowest = np.unique(keys[order], return_index=True)
+        self.shifts = shifts[order][lowest]
+        places, item = spread(first, count - length + 1), np.repeat(own, count - length + 1)
+        whole = combine(items.hashes, length)[places]
         order = np.argsort(whole, kind="stable")
-        self.whole, self.whole_order = whole[order], order
+        self.whole, self.places, self.item = whole[order], places[order], item[order]
+
+    def same(self, low: int, high: int, text: bytes) -> list[str | None]:
+        """The ids of the items of those strings in a bucket that are this text."""
+        items = self.items
+        return [
+            items.ids[item] for place, item in zip(self.places[low:high], self.item[low:high], strict=True)
+            if items.text[items.starts[place] : items.ends[place + self.length - 1]] == text
+        ]
 
     def occurrences(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Positions at which some string may start. ``rows``: the first word of every row, and the end."""
@@ -91,22 +132,22 @@ class Strings:
 
 def searched_strings(items: list[tuple[str | None, str | None]], window: int) -> list[Strings]:
     """The strings of the items, grouped by length."""
-    by_length: dict[int, Strings] = {}
-    for item, text in items:
-        raw = np.frombuffer((text or "").encode(), np.uint8)
-        starts, ends, hashes, _ = words(raw, np.array([0, len(raw)]), ALPHANUMERIC)
-        if not len(hashes):
-            continue
-        length = min(window, len(hashes))
-        strings = by_length.setdefault(length, Strings(length))
-        plain = plain_words(raw, starts, ends)
-        for at in range(len(hashes) - length + 1):
-            strings.texts.append(b" ".join(plain[at : at + length]))
-            strings.items.append(item)
-            strings.hashes.append(hashes[at : at + length])
-    for strings in by_length.values():
-        strings.prepare()
-    return list(by_length.values())
+    if not items:
+        return []
+    found = read_items(items)
+    lengths = np.minimum(np.diff(found.rows), window)
+    return [Strings(found, np.flatnonzero(lengths == x), int(x)) for x in np.unique(lengths[lengths > 0])]
+
+
+_tables: dict[tuple[str, int], list[Strings]] = {}
+
+
+def shared_strings(scan: str, items: Broadcast, window: int) -> list[Strings]:
+    """The search tables of this worker process, which its tasks share; it holds those of one scan at a time."""
+    if (scan, window) not in _tables:
+        _tables.clear()
+        _tables[scan, window] = searched_strings(items.value, window)
+    return _tables[scan, window]
 
 
 def plain_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
@@ -135,12 +176,12 @@ def search(
         row = np.searchsorted(rows, places, "right") - 1
         for at in np.flatnonzero(high > low):
             span = slice(int(places[at]), int(places[at]) + group.length)
-            text = b" ".join(plain_words(data, starts[span], ends[span]))
-            same = [x for x in group.whole_order[low[at] : high[at]] if group.texts[x] == text]
+            text = b"\0".join(plain_words(data, starts[span], ends[span]))
+            same = group.same(low[at], high[at], text)
             if same:
                 change[span.start] += 1
                 change[span.stop] -= 1
-                found[int(row[at])].update(group.items[x] for x in same)
+                found[int(row[at])].update(same)
     return rows, np.cumsum(change[:-1]) > 0, found
 
 
@@ -217,13 +258,10 @@ def _scan(
 ) -> DataFrame:
     """Search all texts for some items and add them to what earlier scans found."""
     shipped = found.sparkSession.sparkContext.broadcast(items)
-    strings: list[Strings] = []
-    ready: list[bool] = []
+    name = uuid4().hex
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if not ready:
-            strings.extend(searched_strings(shipped.value, window))
-            ready.append(True)
+        strings = shared_strings(name, shipped, window)
         data, offsets = text_buffer(batch.column(1))
         for first, end in groups(offsets):
             part = batch.slice(first, end - first)
