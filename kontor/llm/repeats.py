@@ -30,8 +30,9 @@ ANCHOR = 32
 # Window starts that are looked at together.
 STEP = 1 << 19
 PLACE = np.uint64(0xFFFFFF)
-# Stretches of one anchor that one search takes; windows of a more frequent anchor are dealt by content.
-TOGETHER = 30_000
+# Strings of one anchor that one search takes. The stretches of a more frequent anchor are cut into windows,
+# which are dealt by content to searches of that size.
+TOGETHER = 15_000
 # Bytes whose transform is built at once, if they aren't all of one anchor.
 SEARCHED = 1 << 20
 
@@ -176,11 +177,18 @@ def _search(length: int):
         while first < len(anchors):
             fits = ends[(ends > first) & (size[ends - 1] <= size[first] + SEARCHED)]
             last = int(fits[-1]) if len(fits) else int(ends[ends > first][0])
-            part = table.slice(first, last - first)
-            common = repeated_windows([x.as_py() for x in part.column("bytes")], length)
-            for row, flags in enumerate(common):
-                edge = np.flatnonzero(np.diff(np.concatenate(([0], flags, [0]))))
-                out.extend((first + row, a, b) for a, b in edge.reshape(-1, 2).tolist())
+            same = table.column("bytes").slice(first, last - first).combine_chunks().dictionary_encode()
+            place = same.indices.to_numpy()
+            strings = same.dictionary.to_pylist()
+            # Two copies of a string tell as much as many.
+            twice = np.flatnonzero(np.bincount(place, minlength=len(strings)) > 1)
+            common = repeated_windows(strings + [strings[i] for i in twice], length)
+            runs = [
+                np.flatnonzero(np.diff(np.concatenate(([0], flags, [0])))).reshape(-1, 2).tolist()
+                for flags in common[: len(strings)]
+            ]
+            for row, string in enumerate(place.tolist(), first):
+                out.extend((row, a, b) for a, b in runs[string])
             first = last
         rows, begin, end = (np.array(x, np.int64) for x in (zip(*out, strict=True) if out else ([], [], [])))
         found = table.take(pa.array(rows))
@@ -193,6 +201,12 @@ def _search(length: int):
     return search
 
 
+def search_parts(contents: DataFrame, together: int) -> DataFrame:
+    """Per anchor, the number of searches that its ``contents`` need: one, or one for so many of their windows."""
+    windows = F.ceil(F.sum("place.windows") / together)
+    return contents.groupBy("anchor").agg(F.when(F.count("*") > together, windows).otherwise(1).cast("int").alias("parts"))
+
+
 def find_repeats(texts: DataFrame, length: int, together: int = TOGETHER) -> DataFrame:
     """Per id, the spans (from, to) of bytes in windows that occur more than once. They may overlap."""
     found = find_stretches(texts, length)
@@ -207,8 +221,7 @@ def find_repeats(texts: DataFrame, length: int, together: int = TOGETHER) -> Dat
         "anchor", "content", F.lit(0).cast("long").alias("first"), F.col("place.windows").cast("long").alias("last")
     )
     unlike = contents.filter("differ")
-    parts = unlike.groupBy("anchor").agg(F.ceil(F.count("*") / together).cast("int").alias("parts"))
-    wanted = unlike.join(parts, "anchor").groupBy(F.col("place.id").alias("id")).agg(
+    wanted = unlike.join(search_parts(unlike, together), "anchor").groupBy(F.col("place.id").alias("id")).agg(
         F.collect_list(F.struct("anchor", "content", "place.start", "place.windows", "parts")).alias("wanted")
     )
 
