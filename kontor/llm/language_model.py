@@ -37,6 +37,8 @@ MOST_COUNTS = 4_000_000
 # A stretch of so many symbols is improbable if its negative log-probability is over the bound.
 STRETCH = 8
 IMPROBABLE = 24
+# Up to so many ids of trusted documents are sent to the tasks; more are joined by a shuffle.
+SENT_IDS = 1_000_000
 _SPREAD = 0x9E3779B1
 
 
@@ -383,24 +385,22 @@ def perplexities(
     return scored.mapInArrow(total, kind).select("row.*", "perplexity", "improbable")
 
 
-def trusted_ids(labels: DataFrame, id_column: str, most: int) -> DataFrame:
-    """Ids that every label calls good and none toxic: all of them, or an even sample of ``most``."""
-    return (
+def trusted_ids(labels: DataFrame, id_column: str) -> DataFrame:
+    """The ids of all documents that every label calls good and none toxic."""
+    found = cut_lineage(
         labels.filter(F.col(id_column).isNotNull())
         .groupBy(id_column)
         .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
         .filter("quality = 1 and coalesce(toxic, 0) = 0")
-        .orderBy(F.xxhash64(id_column), id_column)
-        .limit(most)
         .select(id_column)
     )
+    return F.broadcast(found) if found.count() <= SENT_IDS else found
 
 
 def judged(
     documents: DataFrame,
     labels: DataFrame,
     quantile: float = 0.995,
-    most_labels: int = 1_000_000,
     least_texts: int = 50,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -416,15 +416,14 @@ def judged(
     The model is trained on the documents that ``labels`` calls trusted, but for
     a fifth of them, which is held out. The limits of a language are
     the ``quantile`` of its held-out documents' scores. A language with fewer than
-    ``least_texts`` of those uses the limits over all languages.
-    ``most_labels`` bounds the labelled documents that take part, and so the ids
-    sent to the tasks and the number of languages with limits.
+    ``least_texts`` of those uses the limits over all languages. All labelled
+    documents take part, however many there are.
 
     Texts without a perplexity (null, or under five bytes) are kept, and so is
     everything where no document is trusted. Repeated rows and null ids stay.
     Other columns are not read.
     """
-    ids = F.broadcast(cut_lineage(trusted_ids(labels, id_column, most_labels)))
+    ids = trusted_ids(labels, id_column)
     held_out = F.coalesce(F.pmod(F.xxhash64(id_column), F.lit(HELD_OUT)) == 0, F.lit(False))
     trusted = documents.select(id_column, text_column).filter(~held_out).join(ids, id_column, "left_semi")
     chosen = documents.select(id_column, *carried, F.col(language_column).alias("lang"), text_column)
