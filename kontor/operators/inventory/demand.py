@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.expr import round_half_up
-from kontor.operators.joins import join_null_safe
+from kontor.operators.joins import join_null_safe, look_up
 from kontor.operators.inventory.params import DEFAULT_PARAMS, StockParams
 
 PART = ("company", "part_i_d")
@@ -50,7 +50,7 @@ def prepare_movements(ledger: DataFrame, constraints: DataFrame) -> DataFrame:
         }
     )
     one = F.lit(1).cast("decimal(18,4)")
-    joined = moves.join(constraints, list(PART), "left")
+    joined = look_up(moves, constraints, PART)
     return joined.withColumns(
         {
             "order_multiple": F.coalesce(F.col("order_multiple"), one),
@@ -128,7 +128,7 @@ def place_movements(movements: DataFrame, default_area: DataFrame) -> DataFrame:
     so that each belongs to an item. It stays NULL for parts without any area."""
     area = F.coalesce(F.col("mvmt_m_r_p_area"), F.col("default_area"))
     return (
-        movements.join(default_area, list(PART), "left")
+        look_up(movements, default_area, PART)
         .withColumn("mvmt_m_r_p_area", area)
         .drop("default_area")
     )
@@ -154,7 +154,7 @@ def lead_time_observations(movements: DataFrame, default_area: DataFrame) -> Dat
         )
         + 1
     )
-    obs = movements.where(pur | prod).join(default_area, list(PART), "left")
+    obs = look_up(movements.where(pur | prod), default_area, PART)
     return obs.select(
         "mvmt_object_i_d",
         *PART,

@@ -20,7 +20,7 @@ from kontor.operators.inventory.params import (
     OUTSTANDING_PART_TYPES,
     StockParams,
 )
-from kontor.operators.joins import join_null_safe
+from kontor.operators.joins import deal_rows, join_null_safe
 
 ITEM_ATTRIBUTES = (
     "company",
@@ -32,21 +32,17 @@ ITEM_ATTRIBUTES = (
     "mvmt_m_r_p_group",
     "mvmt_m_r_p_group_desc",
 )
-SNAPSHOT_KEYS = (
-    *ITEM_ATTRIBUTES,
-    "mvmt_object_i_d",
-    "mvmt_creation_date_time",
-    "avg_lead_days",
-    "stddev_lead_days",
-)
+MOVEMENT_KEYS = (*ITEM_ATTRIBUTES, "mvmt_object_i_d", "mvmt_creation_date_time")
+SNAPSHOT_KEYS = (*MOVEMENT_KEYS, "avg_lead_days", "stddev_lead_days")
 
 
-def movement_snapshots(movements: DataFrame, lead_stats: DataFrame) -> DataFrame:
+def movement_snapshots(movements: DataFrame, lead_stats: DataFrame, total: int = 0) -> DataFrame:
     """One row per item, attributes, movement and time, with lead-time statistics.
 
-    Movements with an MRP group take the lead-time statistics of their own
-    item and part type (at most one row, so no movement repeats) and are
-    aggregated; a group is kept when its summed cost is positive.
+    Movements with an MRP group are aggregated; a group is kept when its summed
+    cost is positive. It takes the lead-time statistics of its own item and part
+    type (at most one row, so no movement repeats). ``total`` is about the number
+    of movements, see :func:`kontor.operators.joins.deal_rows`.
     """
     stats = lead_stats.select(
         "company",
@@ -56,9 +52,7 @@ def movement_snapshots(movements: DataFrame, lead_stats: DataFrame) -> DataFrame
         "avg_lead_days",
         "stddev_lead_days",
     )
-    joined = join_null_safe(
-        movements.where(F.col("mvmt_m_r_p_group").isNotNull()), stats, (*ITEM, "part_type")
-    )
+    grouped = deal_rows(movements.where(F.col("mvmt_m_r_p_group").isNotNull()), "mvmt_object_i_d", total)
     cost = F.col("mvmt_average_costs_total_corp_cur")
     line_order = F.struct(
         "mvmt_object_i_d",
@@ -73,7 +67,7 @@ def movement_snapshots(movements: DataFrame, lead_stats: DataFrame) -> DataFrame
         F.col("delivery_costs").alias("delivery"),
         F.col("mvmt_m_l_m_safety_stock").alias("safety"),
     )
-    agg = joined.groupBy(*SNAPSHOT_KEYS).agg(
+    agg = grouped.groupBy(*MOVEMENT_KEYS).agg(
         F.max_by(
             "pur_order_doc_open", F.struct("pur_order_doc_date", "pur_order_doc_open")
         ).alias("pur_order_doc_open"),
@@ -87,7 +81,7 @@ def movement_snapshots(movements: DataFrame, lead_stats: DataFrame) -> DataFrame
         F.max("order_multiple").alias("part_supp_order_multiple"),
         F.max("min_order_qty").alias("part_supp_min_order_qty"),
     )
-    kept = agg.where(F.col("sum_cost") > 0)
+    kept = join_null_safe(agg.where(F.col("sum_cost") > 0), stats, (*ITEM, "part_type"))
     listed = F.col("part_type").isin(*OUTSTANDING_PART_TYPES)
     days_out = F.try_divide(F.col("sum_dio_days_weighted"), F.col("sum_cost").cast("double"))
     return kept.select(
@@ -137,7 +131,7 @@ def history_months(snapshots: DataFrame) -> DataFrame:
 
 
 def stock_position(
-    snapshots: DataFrame, periodic: DataFrame, keys: tuple[str, ...] = ITEM_ATTRIBUTES
+    snapshots: DataFrame, periodic: DataFrame, keys: tuple[str, ...] = ITEM_ATTRIBUTES, total: int = 0
 ) -> DataFrame:
     """Per item and attributes: latest order status and date, mean lead time
     and deviation, latest stock, value, price, safety stock and delivery cost,
@@ -153,7 +147,8 @@ def stock_position(
     area). It is taken from the first and last movement time of each item,
     reduced per part id over the item rows after the item aggregate, so the
     movement snapshots are computed once and no task ever holds all
-    movements of one part.
+    movements of one part. ``total`` is about the number of snapshots, see
+    :func:`kontor.operators.joins.deal_rows`.
     """
     per = periodic.select(
         "company",
@@ -164,7 +159,6 @@ def stock_position(
         "number_of_movements_postings_periodic",
         "avg_stock_periodic",
     )
-    joined = join_null_safe(snapshots, per, ITEM)
     changing = [c for c in ITEM_ATTRIBUTES if c not in keys]
     movement = ("mvmt_object_i_d", "mvmt_creation_date_time", "avg_lead_days", "stddev_lead_days", *changing)
     order_key = F.struct("last_order_date", *movement)
@@ -172,7 +166,7 @@ def stock_position(
     latest = F.struct(
         "last_stock_value", "last_safety_stock", "last_stock_amount", "unit_price", "last_delivery_costs", *changing
     )
-    agg = joined.groupBy(*keys).agg(
+    agg = deal_rows(snapshots, "mvmt_object_i_d", total).groupBy(*keys).agg(
         F.max_by("pur_order_doc_open", order_key).alias("pur_order_doc_open"),
         F.max("last_order_date").alias("last_order_date"),
         # The lead times are already rounded (0 and 2 places); averaged as
@@ -186,10 +180,6 @@ def stock_position(
         F.min("mvmt_creation_date_time").alias("_first"),
         F.max("mvmt_creation_date_time").alias("_last"),
         F.count("mvmt_usage").alias("number_of_consumption_postings"),
-        F.min("min_period_date").alias("min_period_date"),
-        F.min("consumption_periodic").alias("consumption_periodic"),
-        F.min("number_of_movements_postings_periodic").alias("number_of_movements_postings_periodic"),
-        F.min("avg_stock_periodic").alias("avg_stock_periodic"),
         F.max("part_supp_order_multiple").alias("part_supp_order_multiple"),
         F.max("part_supp_min_order_qty").alias("part_supp_min_order_qty"),
     )
@@ -197,7 +187,7 @@ def stock_position(
     # item aggregate is computed once, and a part has few items however many
     # movements it holds.
     part = Window.partitionBy("part_i_d")
-    with_months = agg.withColumn(
+    with_months = join_null_safe(agg, per, ITEM).withColumn(
         "_months",
         whole_months_between(F.min("_first").over(part), F.max("_last").over(part)),
     )

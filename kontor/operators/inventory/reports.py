@@ -13,7 +13,7 @@ from kontor.functions.expr import least_keep_null
 from kontor.operators.inventory import demand, policy, position
 from kontor.operators.inventory.demand import ITEM
 from kontor.operators.inventory.params import DEFAULT_PARAMS, StockParams
-from kontor.operators.joins import join_null_safe
+from kontor.operators.joins import deal_rows, join_null_safe
 
 # Descriptive attributes of an item, and the extras of the savings report.
 ATTRIBUTES = (
@@ -113,6 +113,7 @@ class StockStages:
     periodic: DataFrame
     position: DataFrame
     items: DataFrame
+    total: int
 
 
 def stock_stages(
@@ -133,6 +134,7 @@ def stock_stages(
     of from the ledger. Without ``store`` the whole model stays one lazy plan.
     """
     keep = store or (lambda df, name: df)
+    total = ledger.count()
     moves = demand.prepare_movements(ledger, demand.order_constraints(part_supplier))
     fc = demand.forecast_demand(forecast, validation, params)
     default_area = keep(demand.default_planning_area(moves), "default_planning_area")
@@ -142,13 +144,13 @@ def stock_stages(
     )
     moves = demand.place_movements(moves, default_area)
     periodic = demand.periodic_consumption(moves, demand.lookback_start(stats, params))
-    snaps = position.movement_snapshots(moves, stats)
+    snaps = position.movement_snapshots(moves, stats, total)
     months = position.history_months(snaps)
     pos = position.impute_delivery_costs(
-        keep(position.stock_position(snaps, periodic, ITEM), "stock_position")
+        keep(position.stock_position(snaps, periodic, ITEM, total), "stock_position")
     )
     items = position.select_demand(pos, fc, params)
-    return StockStages(moves, fc, stats, snaps, months, periodic, pos, items)
+    return StockStages(moves, fc, stats, snaps, months, periodic, pos, items, total)
 
 
 def part_attributes(movements: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -161,13 +163,14 @@ def part_attributes(movements: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def latest_descriptions(movements: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def latest_descriptions(movements: DataFrame, total: int = 0, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per item that has a description: the attributes of its latest described
-    movement (latest export date, then time, then movement id)."""
+    movement (latest export date, then time, then movement id). ``total`` is about
+    the number of movements, see :func:`kontor.operators.joins.deal_rows`."""
     shown = [c for c in (*ATTRIBUTES, *extra) if c not in (*ITEM, "export_date_to")]
     latest = F.struct("export_date_to", "mvmt_creation_date_time", "mvmt_object_i_d", *shown)
     return (
-        movements.where(F.col("part_desc1").isNotNull())
+        deal_rows(movements.where(F.col("part_desc1").isNotNull()), "mvmt_object_i_d", total)
         .groupBy(*ITEM)
         .agg(F.max(latest).alias("_latest"))
         .select(*ITEM, *[F.col(f"_latest.{c}").alias(c) for c in (*shown, "export_date_to")])
@@ -213,7 +216,7 @@ def stock_model(
     """
     st = stages or stock_stages(ledger, part_supplier, forecast, validation, params)
     pol = policy.order_policy(st.items, order_policy)
-    dated = next_order_date(pol, latest_descriptions(st.movements), params)
+    dated = next_order_date(pol, latest_descriptions(st.movements, st.total), params)
     raw = F.col("next_order_date")
     floored = F.when(raw < F.col("export_date_to"), F.col("export_date_to")).otherwise(raw)
 
@@ -247,7 +250,7 @@ def savings_report(
     minimum quantity and the potential savings ``(m - moq) * latest unit cost``."""
     st = stages or stock_stages(ledger, part_supplier, forecast, validation, params)
     pol = policy.order_policy(st.items, policy.MULTIPLE)
-    dated = next_order_date(pol, latest_descriptions(st.movements, SAVINGS_EXTRAS), params)
+    dated = next_order_date(pol, latest_descriptions(st.movements, st.total, SAVINGS_EXTRAS), params)
     m, moq = F.col("part_supp_order_multiple"), F.col("part_supp_min_order_qty")
     return dated.select(
         "company",

@@ -20,11 +20,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Rows that one task is to sort at once.
+TASK_ROWS = 500_000
+
+
+def deal_rows(df: DataFrame, key: str, total: int) -> DataFrame:
+    """Deal rows evenly by ``key``, a column of many values, before an aggregate that sorts them.
+
+    ``total`` is about the number of rows. Tasks then stay small however many
+    rows there are, and however many of them one group of the aggregate has.
+    """
+    tasks = -(-total // TASK_ROWS)
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(tasks, key)
+    return df.repartition(key)
+
+
+def look_up(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Left join to a table that has each key once and few rows per task.
+
+    Its rows are hashed and the left ones pass by unsorted, so no task holds all rows of a frequent key.
+    """
+    return left.join(right.hint("shuffle_hash"), list(keys), "left")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str = "left") -> DataFrame:
-    """Join on ``keys`` where NULL equals NULL; the keys appear once, from the left side."""
+    """Join on ``keys`` where NULL equals NULL; the keys appear once, from the left side.
+
+    The right side has each key once and is hashed, as in :func:`look_up`.
+    """
     other = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
     same = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys])
-    return left.join(other, same, how).drop(*[f"_right_{key}" for key in keys])
+    return left.join(other.hint("shuffle_hash"), same, how).drop(*[f"_right_{key}" for key in keys])
 
 
 def _salts(left_counts: DataFrame, right_counts: DataFrame, key: str, bound: int) -> DataFrame:

@@ -133,7 +133,7 @@ def periodic_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stock_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest stock, value, price, order status, lead time and monthly use per item."""
     st = _stages(spark, tables_dir, stored=False)
-    return position.stock_position(st.snapshots, st.periodic)
+    return position.stock_position(st.snapshots, st.periodic, total=st.total)
 
 
 def impute_delivery_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def next_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next order date per item, capped at the largest date offset."""
     st = _stages(spark, tables_dir)
     pol = policy.order_policy(st.items, policy.MULTIPLE)
-    return reports.next_order_date(pol, reports.latest_descriptions(st.movements), DEFAULT_PARAMS)
+    return reports.next_order_date(pol, reports.latest_descriptions(st.movements, st.total), DEFAULT_PARAMS)
 
 
 def stock_optimization_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, assert_same_rows, tables_dir
+from kontor.operators import joins
 from kontor.operators.inventory import demand, policy, position
 from kontor.plans import inventory as jobs
 
@@ -413,3 +414,11 @@ def test_an_item_keeps_one_position_when_its_description_changes(spark):
     found = position.stock_position(snapshots, periodic, demand.ITEM).collect()
     assert [(r.part_desc1, r.part_group, r.last_stock_value, r.consumption_per_month) for r in found] == [("new name", "g2", 90.0, 3.0)]
     assert position.stock_position(snapshots, periodic).count() == 2
+
+
+def test_tasks_stay_small_however_many_movements_there_are(spark):
+    """Movements of one item are dealt to several tasks, and their number follows that of the movements."""
+    moves = spark.range(2000).selectExpr("id AS mvmt_object_i_d", "'P' AS part_i_d")
+    dealt = joins.deal_rows(moves, "mvmt_object_i_d", 20 * joins.TASK_ROWS)
+    sizes = [row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 200
