@@ -1,12 +1,13 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, duckdb_rows, tables_dir
-from kontor.functions.similarity import lcs_length, token_set_similarity
+from kontor.functions.similarity import lcs_length, pair_similarities, token_set_similarity
 from kontor.operators import matching as er
 from kontor.operators.joins import pairs_on_key
 from kontor.plans import matching as jobs
@@ -274,3 +275,31 @@ def test_each_score_is_computed_once(spark):
     plan = matches._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 2
     assert [(r["left_id"], r["right_id"]) for r in matches.collect()] == [(1, 2)]
+
+
+def test_many_pairs_get_the_scores_of_single_ones():
+    rnd = random.Random(1)
+    words = ["a", "ab", "bc", "gmbh", "müller", "x1", "co", "kg", "meyer", "日本", "z" * 30, "q" * 70]
+    texts = [" ".join(rnd.choice(words) for _ in range(rnd.randint(0, 11))) for _ in range(60)] + [""]
+    i, j = (side.ravel() for side in np.indices((len(texts), len(texts))))
+    expected = [token_set_similarity(texts[a], texts[b]) for a, b in zip(i, j)]
+    assert pair_similarities(texts, texts, i, j).tolist() == expected
+
+
+def test_scored_candidates_give_each_record_to_a_task_once_per_cell_not_once_per_pair(spark):
+    # One block of 600 records has 180,000 pairs; its texts are dealt to cells of 100 by 100 records.
+    parties = spark.range(600).selectExpr(
+        "id AS record_id", "concat('meier gmbh ', id % 7) AS name_norm", "concat('weg ', id % 11) AS address_norm", "'meiergmb' AS block_key"
+    )
+    scored = er.scored_candidates(parties, parties, bound=10_000, once=True)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "ArrowEvalPython" not in plan
+    row = scored.selectExpr("count(*)", "count(DISTINCT left_id, right_id)", "count_if(left_id >= right_id)").first()
+    assert tuple(row) == (179_700, 179_700, 0)
+
+
+def test_the_least_name_score_loses_no_match(spark):
+    d = tables_dir("sf0.01")
+    left, right = jobs._sides(spark, d)
+    every = er.fuzzy_matches(er.score_pairs(er.candidate_pairs(left, right, keep_text=True)))
+    assert sorted(jobs.fuzzy_matches(spark, d).collect()) == sorted(every.collect())
