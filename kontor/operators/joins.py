@@ -28,12 +28,13 @@ def deal_rows(df: DataFrame, key: str, total: int) -> DataFrame:
     """Deal rows evenly by ``key``, a column of many values, before an aggregate that sorts them.
 
     ``total`` is about the number of rows. Tasks then stay small however many
-    rows there are, and however many of them one group of the aggregate has.
+    rows there are, and however many of them one group of the aggregate has. The
+    number of tasks is fixed: joined by their compressed size, they would hold
+    more rows the better these compress.
     """
-    tasks = -(-total // TASK_ROWS)
-    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartition(tasks, key)
-    return df.repartition(key)
+    if not total:
+        return df.repartition(key)
+    return df.repartition(max(-(-total // TASK_ROWS), df.sparkSession.sparkContext.defaultParallelism), key)
 
 
 def look_up(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -422,3 +422,10 @@ def test_tasks_stay_small_however_many_movements_there_are(spark):
     dealt = joins.deal_rows(moves, "mvmt_object_i_d", 20 * joins.TASK_ROWS)
     sizes = [row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 20 and max(sizes) < 200
+
+
+def test_rows_are_dealt_to_a_fixed_number_of_tasks(spark):
+    # Equal rows compress to almost nothing, which must not put them all into one task.
+    rows = spark.range(1000).selectExpr("id AS movement", "repeat('x', 50) AS text")
+    dealt = joins.deal_rows(rows, "movement", 40 * joins.TASK_ROWS)
+    assert dealt.groupBy("movement").count().select(F.spark_partition_id().alias("task")).distinct().count() == 40
