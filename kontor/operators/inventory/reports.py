@@ -290,7 +290,7 @@ SUMMARY_KEYS = (
 
 
 def part_master_summary(
-    ledger: DataFrame, part_supplier: DataFrame, extra: tuple[str, ...] = ()
+    ledger: DataFrame, part_supplier: DataFrame, extra: tuple[str, ...] = (), total: int = 0
 ) -> DataFrame:
     """For ledger parts present in the supplier master: per part and
     attributes, the largest MRP group, the largest MRP group description
@@ -298,11 +298,12 @@ def part_master_summary(
 
     Each side is aggregated before the join (maxima distribute over the
     inner join), so a part with many ledger rows and several suppliers is
-    never multiplied out.
+    never multiplied out. ``total`` is about the number of ledger rows, see
+    :func:`kontor.operators.joins.deal_rows`.
     """
     keys = (*SUMMARY_KEYS[:6], *extra, SUMMARY_KEYS[6])
     parts = (
-        ledger.where(F.col("part_i_d").isNotNull())
+        deal_rows(ledger.where(F.col("part_i_d").isNotNull()), "mvmt_object_i_d", total)
         .groupBy(*keys)
         .agg(
             F.max("mvmt_m_r_p_group").alias("mvmt_m_r_p_group"),
@@ -312,24 +313,28 @@ def part_master_summary(
     moq = part_supplier.where(F.col("part_i_d").isNotNull()).groupBy("company", "part_i_d").agg(
         F.max("part_supp_min_order_qty").alias("part_supp_min_order_qty")
     )
-    return parts.join(moq, ["company", "part_i_d"], "inner").select(
+    # Hashed, so that the rows of a frequent part pass by unsorted.
+    return parts.join(moq.hint("shuffle_hash"), ["company", "part_i_d"], "inner").select(
         *keys, "mvmt_m_r_p_group", "mvmt_m_r_p_group_desc", "part_supp_min_order_qty"
     )
 
 
 def master_data_delta_report(
-    model: DataFrame, summary: DataFrame, extra: tuple[str, ...] = ()
+    model: DataFrame, summary: DataFrame, extra: tuple[str, ...] = (), total: int = 0
 ) -> DataFrame:
     """The stock model compared with the part master, one row per model row:
     lead-time delta, order multiple minus minimum quantity, optimization value.
 
     Of several master rows with the same part, type and description, the one
-    with the longest planned lead time counts.
+    with the longest planned lead time counts. ``total`` is about the number of
+    master rows at most, see :func:`kontor.operators.joins.deal_rows`.
     """
     keys = ("company", "part_i_d", "part_type", "part_desc1")
     shown = ("part_selection", "part_desc2", "mvmt_m_r_p_group_desc", *extra)
+    # A part has as many master rows as its attributes had values over time.
     master = (
-        summary.groupBy(*keys)
+        deal_rows(summary, F.xxhash64(*summary.columns), total)
+        .groupBy(*keys)
         .agg(
             F.max(F.struct("part_replenishment_time", *shown)).alias("_master"),
             F.max("part_supp_min_order_qty").alias("_moq"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 TASK_ROWS = 500_000
 
 
-def deal_rows(df: DataFrame, key: str, total: int) -> DataFrame:
+def deal_rows(df: DataFrame, key: str | Column, total: int) -> DataFrame:
     """Deal rows evenly by ``key``, a column of many values, before an aggregate that sorts them.
 
     ``total`` is about the number of rows. Tasks then stay small however many

@@ -105,9 +105,8 @@ def part_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def part_master_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest MRP group, its description and minimum quantity per part."""
-    return reports.part_master_summary(
-        read_table(spark, tables_dir, "pa_export"), read_table(spark, tables_dir, "part_supplier")
-    )
+    ledger = read_table(spark, tables_dir, "pa_export")
+    return reports.part_master_summary(ledger, read_table(spark, tables_dir, "part_supplier"), total=ledger.count())
 
 
 def movement_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,19 +195,18 @@ def stock_savings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def master_data_delta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stock model compared with the part-master summary."""
     ledger, supp, fc, val = _inputs(spark, tables_dir)
-    model = reports.stock_model(
-        ledger, supp, fc, val, DEFAULT_PARAMS, stages=_stages(spark, tables_dir)
-    )
-    return reports.master_data_delta_report(model, reports.part_master_summary(ledger, supp))
+    st = _stages(spark, tables_dir)
+    model = reports.stock_model(ledger, supp, fc, val, DEFAULT_PARAMS, stages=st)
+    summary = reports.part_master_summary(ledger, supp, total=st.total)
+    return reports.master_data_delta_report(model, summary, total=st.total)
 
 
 def part_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The master-data delta report with product manager for one part."""
     ledger, supp, fc, val = _inputs(spark, tables_dir)
-    model = reports.stock_model(
-        ledger, supp, fc, val, DEFAULT_PARAMS, stages=_stages(spark, tables_dir)
-    )
-    summary = reports.part_master_summary(ledger, supp, extra=("s_artikel_sb_produktmanager",))
+    st = _stages(spark, tables_dir)
+    model = reports.stock_model(ledger, supp, fc, val, DEFAULT_PARAMS, stages=st)
+    summary = reports.part_master_summary(ledger, supp, ("s_artikel_sb_produktmanager",))
     return reports.part_drilldown(model, summary, DRILLDOWN_COMPANY, DRILLDOWN_PART)
 
 

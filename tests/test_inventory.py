@@ -429,3 +429,26 @@ def test_rows_are_dealt_to_a_fixed_number_of_tasks(spark):
     rows = spark.range(1000).selectExpr("id AS movement", "repeat('x', 50) AS text")
     dealt = joins.deal_rows(rows, "movement", 40 * joins.TASK_ROWS)
     assert dealt.groupBy("movement").count().select(F.spark_partition_id().alias("task")).distinct().count() == 40
+
+
+def test_master_rows_of_a_frequent_part_are_sorted_in_several_tasks(spark):
+    """Neither the movements nor the master rows of one part come to one task to be sorted."""
+    from kontor.operators.inventory import reports
+
+    ledger = spark.range(2000).selectExpr(
+        "id AS mvmt_object_i_d", "'1' AS company", "'P' AS part_i_d", "10 AS part_type", "'s' AS part_selection",
+        "'d' AS part_desc1", "concat('text ', id) AS part_desc2", "CAST(id AS INT) AS part_replenishment_time",
+        "'m' AS mvmt_m_r_p_group", "'md' AS mvmt_m_r_p_group_desc",
+    )
+    supplier = spark.createDataFrame([("1", "P", 5.0)], "company string, part_i_d string, part_supp_min_order_qty double")
+    model = spark.createDataFrame(
+        [("1", "P", "a", "d", "g", 10, "m", 4.0, 7.0, 1.0)],
+        "company string, part_i_d string, mvmt_m_r_p_area string, part_desc1 string, part_group string, part_type int, "
+        "mvmt_m_r_p_group string, avg_general_replenishment_time double, part_supp_order_multiple double, optimization_value double",
+    )
+    summary = reports.part_master_summary(ledger, supplier, total=20 * joins.TASK_ROWS)
+    report = reports.master_data_delta_report(model, summary, total=20 * joins.TASK_ROWS)
+    assert [(r.part_desc2, r.part_replenishment_time, r.delta_part_supp_order_multiple) for r in report.collect()] == [("text 1999", 1999, 2.0)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(mvmt_object_i_d" in plan and plan.count(", 20), REPARTITION_BY_NUM") >= 2
+    assert "SortMergeJoin" not in plan
