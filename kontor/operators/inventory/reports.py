@@ -378,7 +378,7 @@ def master_data_delta_report(
 
 
 def part_drilldown(
-    model: DataFrame, summary_with_manager: DataFrame, company: str, part_id: str
+    model: DataFrame, summary_with_manager: DataFrame, company: str, part_id: str, total: int = 0
 ) -> DataFrame:
     """The master-data delta report with the product manager, for one part.
 
@@ -386,7 +386,7 @@ def part_drilldown(
     history months and the mean delivery cost, which span all parts.
     """
     report = master_data_delta_report(
-        model, summary_with_manager, extra=("s_artikel_sb_produktmanager",)
+        model, summary_with_manager, extra=("s_artikel_sb_produktmanager",), total=total
     )
     return report.where((F.col("company") == company) & (F.col("part_i_d") == part_id))
 

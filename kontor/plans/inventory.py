@@ -206,8 +206,8 @@ def part_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, supp, fc, val = _inputs(spark, tables_dir)
     st = _stages(spark, tables_dir)
     model = reports.stock_model(ledger, supp, fc, val, DEFAULT_PARAMS, stages=st)
-    summary = reports.part_master_summary(ledger, supp, ("s_artikel_sb_produktmanager",))
-    return reports.part_drilldown(model, summary, DRILLDOWN_COMPANY, DRILLDOWN_PART)
+    summary = reports.part_master_summary(ledger, supp, ("s_artikel_sb_produktmanager",), st.total)
+    return reports.part_drilldown(model, summary, DRILLDOWN_COMPANY, DRILLDOWN_PART, st.total)
 
 
 # ---- DuckDB SQL stating what each job returns -------------------------------

@@ -438,7 +438,7 @@ def test_master_rows_of_a_frequent_part_are_sorted_in_several_tasks(spark):
     ledger = spark.range(2000).selectExpr(
         "id AS mvmt_object_i_d", "'1' AS company", "'P' AS part_i_d", "10 AS part_type", "'s' AS part_selection",
         "'d' AS part_desc1", "concat('text ', id) AS part_desc2", "CAST(id AS INT) AS part_replenishment_time",
-        "'m' AS mvmt_m_r_p_group", "'md' AS mvmt_m_r_p_group_desc",
+        "'m' AS mvmt_m_r_p_group", "'md' AS mvmt_m_r_p_group_desc", "concat('manager ', id) AS s_artikel_sb_produktmanager",
     )
     supplier = spark.createDataFrame([("1", "P", 5.0)], "company string, part_i_d string, part_supp_min_order_qty double")
     model = spark.createDataFrame(
@@ -452,3 +452,8 @@ def test_master_rows_of_a_frequent_part_are_sorted_in_several_tasks(spark):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(mvmt_object_i_d" in plan and plan.count(", 20), REPARTITION_BY_NUM") >= 2
     assert "SortMergeJoin" not in plan
+
+    managed = reports.part_master_summary(ledger, supplier, ("s_artikel_sb_produktmanager",), 20 * joins.TASK_ROWS)
+    drilldown = reports.part_drilldown(model, managed, "1", "P", 20 * joins.TASK_ROWS)
+    assert [r.s_artikel_sb_produktmanager for r in drilldown.collect()] == ["manager 1999"]
+    assert drilldown._jdf.queryExecution().executedPlan().toString().count(", 20), REPARTITION_BY_NUM") >= 2
